@@ -383,3 +383,37 @@ SELECT col_a, col_b, label, bin_a, bin_b, count(*) AS row_count FROM c GROUP BY
 def approx_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of each measurement for very large cohorts."""
     return dist.approx_quartiles(screenings(spark, data_dir), fx.CONTINUOUS_MEASUREMENTS)
+
+
+def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exploratory profile before training, as one long report table.
+
+    Sections: overview (rows, columns), missing (nulls per column),
+    duplicates (with and without the key), class_balance (share per label),
+    describe (moments and quartiles of numeric columns) and label_correlation
+    (Pearson r with the outcome).  Rows: (section, column_name, statistic, value).
+    """
+    df = screenings(spark, data_dir)
+
+    def long(frame: DataFrame, section: str, name_col, stats: list[str]) -> DataFrame:
+        name = name_col if not isinstance(name_col, str) else F.col(name_col).cast("string")
+        return frame.select(
+            F.lit(section).alias("section"),
+            name.alias("column_name"),
+            F.inline(F.array(*[F.struct(F.lit(s).alias("statistic"), F.col(s).cast("double").alias("value")) for s in stats])),
+        )
+
+    overview = prof.table_overview(df).where(F.col("position") == 1)
+    parts = [
+        long(overview, "overview", F.lit(None).cast("string"), ["row_count", "column_count"]),
+        long(prof.missing_profile(df), "missing", "column_name", ["null_count", "null_percent"]),
+        long(prof.duplicate_count(df), "duplicates", "scope", ["duplicate_rows"]),
+        long(prof.class_distribution(df), "class_balance", "label", ["row_count", "percent"]),
+        long(prof.describe_columns(df).where(F.col("mean").isNotNull()), "describe", "column_name",
+             ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]),
+        long(dist.target_trend(df, prof.numeric_columns(df, ("id", fx.LABEL))), "label_correlation", "column_name", ["n", "r"]),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -293,3 +293,13 @@ def prediction_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("site_code").cast("bigint").alias("sites"),
     )
 
+
+
+def approx_distinct_counts(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ distinct counts of request-log columns (relative std error ``rsd``)."""
+    from cardiorisk.operators.profile import distinct_counts
+
+    cols = ["request_id", "site_code", "client", "route", "body"]
+    return distinct_counts(score_requests(spark, data_dir), cols, approximate=True, rsd=rsd).select(
+        "column_name", F.col("distinct_count").alias("approx_distinct")
+    )
