@@ -1,0 +1,344 @@
+"""Boosted tree ensembles.
+
+``gbt_fitter`` wraps MLlib's gradient-boosted trees (log-loss, shrinkage,
+row subsampling).  AdaBoost stumps and the second-order ("Newton") booster
+are built here from Spark aggregates, and both train many models at once:
+every (grid point, fold) model keeps its own row weights or margins in one
+long state table ``(model, row, ...)``, and each boosting step is a single
+grouped aggregate over that table for all models together.  Rows held out of
+a model (its validation fold, or rows to score) ride along in the same state
+so their scores after 50, 100, ... rounds are read off without refitting:
+``n_estimators`` values of a grid are prefixes of the longest run.
+
+Features are cut once into quantile bins (``max_bins``); split candidates
+are bin edges, as in MLlib and histogram boosters.  State is checkpointed
+every few rounds to keep lineage short and survive executor loss.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass, field
+
+import numpy as np
+from pyspark.ml.classification import GBTClassifier
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from cardiorisk.operators.classifiers import _complete, _vectorised, mllib_scorer
+from cardiorisk.operators.splits import seeded_hash, uniform01
+
+CHECKPOINT_EVERY = 10
+
+
+def gbt_fitter(train: DataFrame, params: dict, seed: int = 42):
+    """Log-loss gradient boosting: ``n_estimators`` rounds of depth-limited
+    regression trees, each on a ``subsample`` share of rows, shrunk by
+    ``learning_rate``."""
+    gbt = GBTClassifier(
+        featuresCol="__vec", labelCol="label", predictionCol="__pred", probabilityCol="__prob", rawPredictionCol="__raw",
+        maxIter=int(params["n_estimators"]), stepSize=float(params["learning_rate"]), maxDepth=int(params["max_depth"]),
+        subsamplingRate=float(params["subsample"]), lossType="logistic", seed=seed, maxBins=64,
+    )
+    model = gbt.fit(_vectorised(train.where(_complete(train))))
+    scorer = mllib_scorer(model)
+    scorer.model = model
+    return scorer
+
+
+# ------------------------------------------------------------------ shared plumbing
+def bin_edges(rows: DataFrame, dim: int, max_bins: int = 32) -> list[list[float]]:
+    """Quantile cut points per feature (at most ``max_bins - 1``), from one aggregate."""
+    probs = [i / max_bins for i in range(1, max_bins)]
+    row = rows.agg(*[F.percentile_approx(F.col("features")[j], probs, 10000).alias(f"e{j}") for j in range(dim)]).first()
+    return [sorted(set(float(v) for v in (row[f"e{j}"] or []))) for j in range(dim)]
+
+
+def binned(features: Column, edges: list[list[float]]) -> Column:
+    """Bin index per feature: the number of cut points strictly below the value."""
+    out = []
+    for j, e in enumerate(edges):
+        x = features[j]
+        acc = F.lit(0)
+        for v in e:
+            acc = acc + F.when(x > F.lit(v), 1).otherwise(0)
+        out.append(acc)
+    return F.array(*out)
+
+
+@dataclass
+class Run:
+    """Models trained together: each with a fold it must not see (or -1)."""
+
+    holdout_fold: list[int]
+    params: list[dict]
+    feature_gain: dict[int, np.ndarray] = field(default_factory=dict)
+
+
+def _state(rows: DataFrame, run: Run, extra: DataFrame | None, edges) -> DataFrame:
+    """(m, rk, label, bins, train) for every model and row; a model's held-out
+    rows and the extra rows to score ride along with train false."""
+    models = F.array(*[F.struct(F.lit(m).alias("m"), F.lit(f).alias("hf")) for m, f in enumerate(run.holdout_fold)])
+    base = rows.select("rk", "label", "fold", binned(F.col("features"), edges).alias("bins"))
+    st = base.select("rk", "label", "fold", "bins", F.inline(models))
+    st = st.select("m", "rk", "label", "bins", (F.col("fold") != F.col("hf")).alias("train"))
+    if extra is not None:
+        ids = F.array(*[F.lit(m) for m in range(len(run.holdout_fold))])
+        ex = extra.select("rk", "label", binned(F.col("features"), edges).alias("bins"), F.explode(ids).alias("m"))
+        st = st.unionByName(ex.select("m", "rk", "label", "bins", F.lit(False).alias("train")))
+    return st
+
+
+# ------------------------------------------------------------------ AdaBoost
+def adaboost_run(rows: DataFrame, run: Run, n_rounds: int, edges, snapshots: list[int], extra: DataFrame | None = None, seed: int = 42) -> DataFrame:
+    """SAMME AdaBoost with decision stumps for every model of ``run``.
+
+    Returns (m, rk, label, train, rounds, prob) for each snapshot round count,
+    where prob is the alpha-weighted share of votes for label 1.
+    """
+    spark = rows.sparkSession
+    M = len(run.params)
+    lrs = [float(p["learning_rate"]) for p in run.params]
+    st = _state(rows, run, extra, edges).withColumn("w", F.lit(1.0)).withColumn("v1", F.lit(0.0)).withColumn("va", F.lit(0.0))
+    st = st.checkpoint()
+    active = [True] * M
+    out = []
+    for r in range(1, n_rounds + 1):
+        tr = st.where("train")
+        tot = {x["m"]: x["W"] for x in tr.groupBy("m").agg(F.sum("w").alias("W")).collect()}
+        hist = (
+            tr.select("m", "label", "w", F.posexplode("bins").alias("j", "b"))
+            .groupBy("m", "j", "b", "label").agg(F.sum("w").alias("sw")).collect()
+        )
+        stumps = _best_stumps(hist, M, tot)
+        rows_s = []
+        for m in range(M):
+            if not active[m] or m not in stumps:
+                active[m] = False
+                continue
+            j, t, left, right, err = stumps[m]
+            if err >= 0.5:
+                active[m] = False
+                continue
+            err = max(err, 1e-12)
+            alpha = lrs[m] * math.log((1 - err) / err)
+            rows_s.append((m, j, t, left, right, alpha))
+            run.feature_gain.setdefault(m, np.zeros(len(edges)))[j] += alpha * (0.5 - err)
+        if rows_s:
+            sdf = spark.createDataFrame(rows_s, "m int, j int, t int, left int, right int, alpha double")
+            pred = F.when(F.element_at("bins", F.col("j") + 1) <= F.col("t"), F.col("left")).otherwise(F.col("right"))
+            upd = st.join(F.broadcast(sdf), "m", "left")
+            has = F.col("alpha").isNotNull()
+            miss = has & (pred != F.col("label"))
+            # Weights are renormalised by this round's total so they stay bounded.
+            inv_tot = F.element_at(F.array(*[F.lit(1.0 / tot[m]) if tot.get(m) else F.lit(1.0) for m in range(M)]), F.col("m") + 1)
+            st = upd.select(
+                "m", "rk", "label", "bins", "train",
+                (F.col("w") * inv_tot * F.when(miss & F.col("train"), F.exp("alpha")).otherwise(F.lit(1.0))).alias("w"),
+                (F.col("v1") + F.when(has & (pred == 1), F.col("alpha")).otherwise(F.lit(0.0))).alias("v1"),
+                (F.col("va") + F.when(has, F.col("alpha")).otherwise(F.lit(0.0))).alias("va"),
+            )
+        if r % CHECKPOINT_EVERY == 0 or r in snapshots:
+            st = st.checkpoint()
+        if r in snapshots:
+            prob = F.when(F.col("va") > 0, F.col("v1") / F.col("va")).otherwise(F.lit(0.5))
+            out.append(st.select("m", "rk", "label", "train", F.lit(r).alias("rounds"), prob.alias("prob")).checkpoint())
+        if not any(active) and r < max(snapshots):
+            for s in [s for s in snapshots if s > r]:
+                prob = F.when(F.col("va") > 0, F.col("v1") / F.col("va")).otherwise(F.lit(0.5))
+                out.append(st.select("m", "rk", "label", "train", F.lit(s).alias("rounds"), prob.alias("prob")))
+            break
+    res = out[0]
+    for o in out[1:]:
+        res = res.unionByName(o)
+    return res
+
+
+def _best_stumps(hist, M: int, tot: dict) -> dict[int, tuple]:
+    """Per model: the (feature, cut bin, left class, right class, weighted error) with least error."""
+    by: dict[tuple[int, int], dict] = {}
+    for h in hist:
+        d = by.setdefault((h["m"], h["j"]), {})
+        d.setdefault(h["b"], [0.0, 0.0])[int(h["label"])] += h["sw"]
+    best: dict[int, tuple] = {}
+    for (m, j), bins in by.items():
+        W = tot[m]
+        keys = sorted(bins)
+        w0 = np.array([bins[k][0] for k in keys])
+        w1 = np.array([bins[k][1] for k in keys])
+        c0, c1 = np.cumsum(w0), np.cumsum(w1)
+        T0, T1 = c0[-1], c1[-1]
+        for i, t in enumerate(keys[:-1]):
+            # left predicts 0, right predicts 1: errors are left ones and right zeros.
+            e01 = (c1[i] + (T0 - c0[i])) / W
+            e10 = (c0[i] + (T1 - c1[i])) / W
+            for err, left, right in ((e01, 0, 1), (e10, 1, 0)):
+                cand = (err, j, t)
+                if m not in best or cand < (best[m][4], best[m][0], best[m][1]):
+                    best[m] = (j, t, left, right, err)
+        if len(keys) == 1 and m not in best:
+            err = min(T0, T1) / W
+            best[m] = (j, keys[0], int(T1 > T0), int(T1 > T0), err)
+    return best
+
+
+# ------------------------------------------------------------------ Newton boosting
+def newton_run(
+    rows: DataFrame, run: Run, n_rounds: int, edges, snapshots: list[int], extra: DataFrame | None = None,
+    reg_lambda: float = 1.0, seed: int = 42, second_order_gain: bool = True,
+) -> DataFrame:
+    """Second-order boosting of depth-limited trees for every model of ``run``.
+
+    Per tree level, one grouped aggregate sums gradients and Hessians per
+    (model, node, feature, bin); split gains and the best split per node are
+    computed on the executors (running sums over bins in a window) and only
+    the chosen splits reach the driver.  Leaves get -G / (H + lambda), shrunk
+    by the model's learning rate.  Row sampling (``subsample``) is a seeded
+    hash draw per (model, round, row); column sampling (``colsample_bytree``)
+    a seeded draw of features per (model, round).
+    """
+    spark = rows.sparkSession
+    M = len(run.params)
+    dim = len(edges)
+    depth = [int(p["max_depth"]) for p in run.params]
+    lr = [float(p["learning_rate"]) for p in run.params]
+    sub = [float(p.get("subsample", 1.0)) for p in run.params]
+    col = [float(p.get("colsample_bytree", 1.0)) for p in run.params]
+    params_df = spark.createDataFrame([(m, sub[m], lr[m]) for m in range(M)], "m int, sub double, lr double")
+    st = _state(rows, run, extra, edges).withColumn("margin", F.lit(0.0)).checkpoint()
+    run.feature_gain = {m: np.zeros(dim) for m in range(M)}
+    out = []
+    max_depth = max(depth)
+    for r in range(1, n_rounds + 1):
+        rng = np.random.default_rng([seed, r])
+        allowed = []
+        for m in range(M):
+            k = max(1, int(math.floor(col[m] * dim))) if col[m] < 1.0 else dim
+            feats = sorted(rng.permutation(dim)[:k].tolist()) if k < dim else list(range(dim))
+            allowed += [(m, j) for j in feats]
+        allowed_df = F.broadcast(spark.createDataFrame(allowed, "m int, j int"))
+        p = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("margin")))
+        cur = (
+            st.join(F.broadcast(params_df), "m")
+            .withColumn("g", p - F.col("label"))
+            .withColumn("h", p * (F.lit(1.0) - p))
+            .withColumn("inbag", F.col("train") & (uniform01(seed, F.col("m"), F.lit(r), F.col("rk")) < F.col("sub")))
+            .withColumn("node", F.lit(0))
+            .withColumn("leaf", F.lit(False))
+        )
+        for level in range(max_depth):
+            grow = cur.where(F.col("inbag") & ~F.col("leaf") & (F.lit(level) < F.element_at(F.array(*[F.lit(d) for d in depth]), F.col("m") + 1)))
+            hist = (
+                grow.select("m", "node", "g", "h", F.posexplode("bins").alias("j", "b"))
+                .join(allowed_df, ["m", "j"])
+                .groupBy("m", "node", "j", "b").agg(F.sum("g").alias("G"), F.sum("h").alias("H"), F.count(F.lit(1)).alias("N"))
+            )
+            splits = _best_splits(hist, reg_lambda, second_order_gain).collect()
+            if not splits:
+                break
+            for s in splits:
+                run.feature_gain[s["m"]][s["j"]] += s["gain"]
+            sdf = F.broadcast(spark.createDataFrame([(s["m"], s["node"], s["j"], s["b"]) for s in splits], "m int, node int, sj int, sb int"))
+            cur = cur.join(sdf, ["m", "node"], "left")
+            go_right = F.element_at("bins", F.col("sj") + 1) > F.col("sb")
+            cur = cur.select(
+                *[c for c in cur.columns if c not in ("node", "leaf", "sj", "sb")],
+                F.when(F.col("sj").isNull(), F.col("node")).otherwise(2 * F.col("node") + 1 + go_right.cast("int")).alias("node"),
+                (F.col("leaf") | F.col("sj").isNull()).alias("leaf"),
+            )
+        leaves = cur.where("inbag").groupBy("m", "node").agg(F.sum("g").alias("G"), F.sum("h").alias("H"))
+        leaves = leaves.select("m", "node", (-F.col("G") / (F.col("H") + F.lit(reg_lambda))).alias("value"))
+        st = cur.join(F.broadcast(leaves), ["m", "node"], "left").select(
+            "m", "rk", "label", "bins", "train",
+            (F.col("margin") + F.col("lr") * F.coalesce(F.col("value"), F.lit(0.0))).alias("margin"),
+        )
+        st = st.checkpoint()
+        if r in snapshots:
+            prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("margin")))
+            out.append(st.select("m", "rk", "label", "train", F.lit(r).alias("rounds"), prob.alias("prob")).checkpoint())
+    res = out[0]
+    for o in out[1:]:
+        res = res.unionByName(o)
+    return res
+
+
+def _best_splits(hist: DataFrame, reg_lambda: float, second_order_gain: bool) -> DataFrame:
+    """Best (feature, cut bin) per (model, node) by gain, on the executors."""
+    w = Window.partitionBy("m", "node", "j").orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    wt = Window.partitionBy("m", "node", "j")
+    c = hist.select(
+        "m", "node", "j", "b",
+        F.sum("G").over(w).alias("GL"), F.sum("H").over(w).alias("HL"), F.sum("N").over(w).alias("NL"),
+        F.sum("G").over(wt).alias("GT"), F.sum("H").over(wt).alias("HT"), F.sum("N").over(wt).alias("NT"),
+    )
+    lam = F.lit(reg_lambda)
+    if second_order_gain:
+        def score(g, h):
+            return g * g / (h + lam)
+    else:
+        def score(g, n):
+            return g * g / n
+    GR, HR, NR = F.col("GT") - F.col("GL"), F.col("HT") - F.col("HL"), F.col("NT") - F.col("NL")
+    if second_order_gain:
+        gain = score(F.col("GL"), F.col("HL")) + score(GR, HR) - score(F.col("GT"), F.col("HT"))
+    else:
+        gain = score(F.col("GL"), F.col("NL")) + score(GR, NR) - score(F.col("GT"), F.col("NT"))
+    valid = (F.col("NL") > 0) & (NR > 0)
+    cand = c.where(valid).withColumn("gain", gain).where(F.col("gain") > 1e-12)
+    best = cand.groupBy("m", "node").agg(F.max_by(F.struct("j", "b", "gain"), F.struct("gain", (-F.col("j")).alias("nj"), (-F.col("b")).alias("nb"))).alias("s"))
+    return best.select("m", "node", F.col("s.j").alias("j"), F.col("s.b").alias("b"), F.col("s.gain").alias("gain"))
+
+
+# ------------------------------------------------------------------ tuning
+def tune_boosted(
+    rows: DataFrame, scored: DataFrame, grid: dict, kind: str, k: int = 5, seed: int = 42, max_bins: int = 32,
+) -> tuple[dict, DataFrame, list, np.ndarray]:
+    """Grid search by mean k-fold AUC for a booster, then a refit on all rows.
+
+    ``rows``: (rk, label, features) complete training rows; ``scored``: (rk,
+    label, features) complete rows to score.  ``kind`` is ``adaboost`` or
+    ``newton``.  Returns (best params, (rk, prob) of scored rows, CV results,
+    normalised feature gains of the refit model).
+    """
+    from cardiorisk.operators import metrics as mx
+    from cardiorisk.operators.splits import assign_folds
+    from cardiorisk.operators.tuning import expand_grid
+
+    points = expand_grid(grid)
+    n_list = sorted(set(int(p["n_estimators"]) for p in points))
+    configs = []
+    for p in points:
+        c = {kk: v for kk, v in p.items() if kk != "n_estimators"}
+        if c not in configs:
+            configs.append(c)
+    dim = len(rows.select("features").first()[0])
+    edges = bin_edges(rows, dim, max_bins)
+    folded = assign_folds(rows, "rk", "label", k, seed).checkpoint()
+    run = Run(holdout_fold=[f for c in configs for f in range(k)], params=[c for c in configs for _ in range(k)])
+    go = adaboost_run if kind == "adaboost" else newton_run
+    cv = go(folded, run, max(n_list), edges, n_list, seed=seed)
+    held = cv.where(~F.col("train"))
+    aucs = {(r["m"], r["rounds"]): r["auc"] for r in mx.roc_auc(held, ["m", "rounds"]).collect()}
+    results = []
+    for p in points:
+        c = {kk: v for kk, v in p.items() if kk != "n_estimators"}
+        ci = configs.index(c)
+        vals = [aucs.get((ci * k + f, int(p["n_estimators"]))) for f in range(k)]
+        vals = [v for v in vals if v is not None]
+        mean = sum(vals) / len(vals) if vals else float("nan")
+        std = (sum((v - mean) ** 2 for v in vals) / len(vals)) ** 0.5 if vals else float("nan")
+        results.append((p, mean, std, vals))
+    best = max(range(len(results)), key=lambda i: (results[i][1], -i))
+    best_p = results[best][0]
+    final = Run(holdout_fold=[-1], params=[{kk: v for kk, v in best_p.items() if kk != "n_estimators"}])
+    all_rows = rows.withColumn("fold", F.lit(0))
+    n_best = int(best_p["n_estimators"])
+    out = go(all_rows, final, n_best, edges, [n_best], extra=scored, seed=seed)
+    probs = out.where(~F.col("train")).select("rk", "prob")
+    gains = final.feature_gain.get(0, np.zeros(dim)) if kind == "newton" else _stump_gains(final, dim)
+    total = float(np.sum(gains))
+    return best_p, probs, results, (gains / total if total > 0 else gains)
+
+
+def _stump_gains(run: Run, dim: int) -> np.ndarray:
+    return run.feature_gain.get(0, np.zeros(dim))

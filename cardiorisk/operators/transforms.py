@@ -210,11 +210,15 @@ def clipped_values(fences: dict, columns: list[str]) -> list[Column]:
 
 def fit_feature_prep(train_raw: DataFrame, key: str = "id") -> FeaturePrep:
     """Fit fills, fences, selection and scaling on raw training rows only."""
-    fills = fit_fill_values(train_raw)
-    cand = derived_features(apply_fill(train_raw, fills), key)
+    raw = train_raw.persist()
+    fills = fit_fill_values(raw)
+    # The candidates are read by four fitting aggregates: keep them in memory.
+    cand = derived_features(apply_fill(raw, fills), key).persist()
     fences, variances, max_abs, kept = fit_clip_and_select(cand)
     clipped = cand.select(*clipped_values(fences, kept))
     scaler = fit_scaler(clipped, kept)
+    cand.unpersist()
+    raw.unpersist()
     return FeaturePrep(fills, fences, variances, max_abs, kept, scaler)
 
 
