@@ -165,3 +165,88 @@ def screening_threshold_entry(spark: SparkSession, data_dir: str) -> DataFrame:
             r["precision"].alias("precision"), r["npv"].alias("npv"), "auc",
         )
     )
+
+
+def _nb_sql() -> str:
+    from cardiorisk.plans.features import DERIVED_SELECT_SQL
+
+    c = fx.CANDIDATE_FEATURES
+    long_rows = "\nUNION ALL ".join(
+        f"SELECT rid, split, label, '{f}' AS feature, {i + 1} AS pos, CAST({f} AS DOUBLE) AS x FROM d" for i, f in enumerate(c)
+    )
+    mode = lambda col: (  # most frequent training value, ties smallest
+        f"(SELECT v FROM (SELECT {col} AS v, count(*) AS k FROM s WHERE split = 'train' AND {col} IS NOT NULL GROUP BY 1) ORDER BY k DESC, v LIMIT 1)"
+    )
+    return f"""
+WITH a AS (SELECT id, min(split) AS split FROM holdout_scores GROUP BY id),
+s AS (SELECT row_number() OVER () AS rid, sc.*, coalesce(a.split, 'train') AS split FROM screenings sc LEFT JOIN a USING (id)),
+fv AS (SELECT (SELECT median(glucose) FROM s WHERE split = 'train') AS glucose,
+              (SELECT median(totChol) FROM s WHERE split = 'train') AS totChol,
+              (SELECT median(cigsPerDay) FROM s WHERE split = 'train') AS cigsPerDay,
+              (SELECT median(BMI) FROM s WHERE split = 'train') AS BMI,
+              (SELECT median(heartRate) FROM s WHERE split = 'train') AS heartRate,
+              {mode('education')} AS education, {mode('BPMeds')} AS BPMeds),
+filled AS (SELECT s.rid, s.split, s.TenYearCHD AS label, s.id, s.age, coalesce(s.education, fv.education) AS education, s.sex, s.is_smoking,
+                  coalesce(s.cigsPerDay, fv.cigsPerDay) AS cigsPerDay, coalesce(s.BPMeds, fv.BPMeds) AS BPMeds,
+                  s.prevalentStroke, s.prevalentHyp, s.diabetes, coalesce(s.totChol, fv.totChol) AS totChol, s.sysBP, s.diaBP,
+                  coalesce(s.BMI, fv.BMI) AS BMI, coalesce(s.heartRate, fv.heartRate) AS heartRate, coalesce(s.glucose, fv.glucose) AS glucose
+           FROM s, fv),
+d AS (SELECT s.rid, s.split, s.label, {DERIVED_SELECT_SQL.replace('s.id,', '', 1)} FROM filled s),
+l AS ({long_rows}),
+tr AS (SELECT * FROM l WHERE split = 'train'),
+q AS (SELECT feature, pos, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3, var_samp(x) AS v FROM tr GROUP BY feature, pos),
+sv AS (SELECT feature, pos FROM q WHERE coalesce(v >= 0.01, false)),
+tv AS (SELECT tr.* FROM tr JOIN sv USING (feature, pos)),
+pr AS (SELECT b.feature,
+              abs(CASE WHEN regr_sxx(b.x, a.x) * regr_syy(b.x, a.x) > 0
+                  THEN regr_sxy(b.x, a.x) / sqrt(regr_sxx(b.x, a.x) * regr_syy(b.x, a.x)) END) AS r
+       FROM tv a JOIN tv b ON a.rid = b.rid AND a.pos < b.pos GROUP BY a.feature, b.feature),
+kept AS (SELECT sv.feature, sv.pos FROM sv LEFT JOIN (SELECT feature, max(r) AS mr FROM pr GROUP BY feature) m USING (feature)
+         WHERE NOT coalesce(m.mr > 0.90, false)),
+cl AS (SELECT l.rid, l.split, l.label, l.feature, l.pos,
+              CASE WHEN l.x < q.q1 - 1.5 * (q.q3 - q.q1) THEN q.q1 - 1.5 * (q.q3 - q.q1)
+                   WHEN l.x > q.q3 + 1.5 * (q.q3 - q.q1) THEN q.q3 + 1.5 * (q.q3 - q.q1) ELSE l.x END AS x
+       FROM l JOIN kept USING (feature, pos) JOIN q USING (feature, pos)),
+sc AS (SELECT feature, avg(x) AS m, CASE WHEN coalesce(stddev_pop(x), 0) = 0 THEN 1 ELSE stddev_pop(x) END AS sd
+       FROM cl WHERE split = 'train' GROUP BY feature),
+z AS (SELECT cl.rid, cl.split, cl.label, cl.feature, (cl.x - sc.m) / sc.sd AS z FROM cl JOIN sc USING (feature)),
+ok AS (SELECT rid FROM z GROUP BY rid HAVING count(z) = count(*)),
+fit AS (SELECT z.* FROM z WHERE split = 'train' AND rid IN (SELECT rid FROM ok)),
+n AS (SELECT count(DISTINCT rid) AS n FROM fit),
+eps AS (SELECT 1e-9 * max(vp) AS e FROM (SELECT feature, var_pop(z) AS vp FROM fit GROUP BY feature)),
+pri AS (SELECT label, count(DISTINCT rid) * 1.0 / (SELECT n FROM n) AS prior FROM fit GROUP BY label),
+st AS (SELECT label, feature, avg(z) AS m, var_pop(z) + (SELECT e FROM eps) AS v FROM fit GROUP BY label, feature),
+ll AS (SELECT z.rid, st.label, ln(pri.prior) - 0.5 * sum(ln(2 * pi() * st.v) + (z.z - st.m) * (z.z - st.m) / st.v) AS ll
+       FROM z JOIN st USING (feature) JOIN pri ON pri.label = st.label
+       WHERE z.split IN ('validation', 'test') AND z.rid IN (SELECT rid FROM ok) GROUP BY z.rid, st.label, pri.prior),
+p AS (SELECT a.rid, 1 / (1 + exp(b.ll - a.ll)) AS prob FROM ll a JOIN ll b ON a.rid = b.rid AND a.label = 1 AND b.label = 0)
+SELECT s.id, s.split, s.TenYearCHD AS label, p.prob
+FROM s LEFT JOIN p USING (rid) WHERE s.split IN ('validation', 'test')
+"""
+
+
+GAUSSIAN_NB_SQL = _nb_sql()
+
+SCREENING_THRESHOLD_ENTRY_SQL = f"""
+WITH sc AS (SELECT 'NaiveBayes' AS model_name, * FROM ({GAUSSIAN_NB_SQL}) WHERE prob IS NOT NULL),
+g AS (SELECT range AS i, CAST(range AS DOUBLE) / 100.0 AS t FROM range(10, 91)),
+c AS (SELECT i, t, count(*) FILTER (WHERE prob >= t AND label = 1) AS tp, count(*) FILTER (WHERE prob >= t AND label <> 1) AS fp,
+             count(*) FILTER (WHERE prob < t AND label = 1) AS fn FROM sc, g WHERE split = 'validation' GROUP BY i, t),
+m AS (SELECT i, t, CASE WHEN 5 * tp + 4 * fn + fp > 0 THEN 5 * tp / (5 * tp + 4 * fn + fp) ELSE 0 END AS f2,
+             CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END AS precision FROM c),
+b AS (SELECT t FROM m WHERE precision >= 0.20 ORDER BY f2 DESC, i LIMIT 1),
+th AS (SELECT coalesce((SELECT t FROM b), 0.10) AS threshold, (SELECT count(*) FROM b) > 0 AS feasible),
+k AS (SELECT count(*) FILTER (WHERE prob >= threshold AND label = 1) AS tp, count(*) FILTER (WHERE prob >= threshold AND label <> 1) AS fp,
+             count(*) FILTER (WHERE prob < threshold AND label = 1) AS fn, count(*) FILTER (WHERE prob < threshold AND label <> 1) AS tn
+      FROM sc, th WHERE split = 'test'),
+te AS (SELECT * FROM sc WHERE split = 'test'),
+u AS (SELECT sum(CASE WHEN a.prob > b.prob THEN 1.0 WHEN a.prob = b.prob THEN 0.5 ELSE 0 END) AS u
+      FROM te a JOIN te b ON a.label = 1 AND b.label <> 1)
+SELECT threshold, feasible, tp, fp, fn, tn,
+       CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END AS sensitivity,
+       CASE WHEN tn + fp > 0 THEN tn / (tn + fp) ELSE 0 END AS specificity,
+       CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END AS precision,
+       CASE WHEN tn + fn > 0 THEN tn / (tn + fn) ELSE 0 END AS npv,
+       (SELECT u FROM u) / ((tp + fn) * (fp + tn)) AS auc
+FROM th, k
+"""
