@@ -78,12 +78,12 @@ class Run:
 def _state(rows: DataFrame, run: Run, extra: DataFrame | None, edges) -> DataFrame:
     """(m, rk, label, bins, train) for every model and row; a model's held-out
     rows and the extra rows to score ride along with train false."""
-    models = F.array(*[F.struct(F.lit(m).alias("m"), F.lit(f).alias("hf")) for m, f in enumerate(run.holdout_fold)])
+    hold = F.array(*[F.lit(f) for f in run.holdout_fold])
     base = rows.select("rk", "label", "fold", binned(F.col("features"), edges).alias("bins"))
-    st = base.select("rk", "label", "fold", "bins", F.inline(models))
-    st = st.select("m", "rk", "label", "bins", (F.col("fold") != F.col("hf")).alias("train"))
+    st = base.select("rk", "label", "fold", "bins", F.explode(F.sequence(F.lit(0), F.lit(len(run.holdout_fold) - 1))).alias("m"))
+    st = st.select("m", "rk", "label", "bins", (F.col("fold") != F.element_at(hold, F.col("m") + 1)).alias("train"))
     if extra is not None:
-        ids = F.array(*[F.lit(m) for m in range(len(run.holdout_fold))])
+        ids = F.sequence(F.lit(0), F.lit(len(run.holdout_fold) - 1))
         ex = extra.select("rk", "label", binned(F.col("features"), edges).alias("bins"), F.explode(ids).alias("m"))
         st = st.unionByName(ex.select("m", "rk", "label", "bins", F.lit(False).alias("train")))
     return st

@@ -131,19 +131,40 @@ def pearson(y: Column, x: Column) -> Column:
     return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
 
 
+def pairwise_pearson(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    """(col_a, col_b, r) for each pair, over rows where both are non-null.
+
+    Each row's values are spread into one (pair, x, y) record per pair (an
+    explode over pair positions, looking values up in the row's value array)
+    and reduced by a three-function grouped aggregate; map-side partial
+    aggregation collapses the spread to one row per pair and partition before
+    any shuffle, and the generated code stays small however many pairs.
+    """
+    cols = sorted({c for p in pairs for c in p}, key=lambda c: df.columns.index(c))
+    pos = {c: i + 1 for i, c in enumerate(cols)}
+    ia = F.array(*[F.lit(pos[a]) for a, _ in pairs])
+    ib = F.array(*[F.lit(pos[b]) for _, b in pairs])
+    vals = df.select(F.array(*[F.col(c).cast("double") for c in cols]).alias("__v"))
+    ex = vals.select("__v", F.explode(F.sequence(F.lit(1), F.lit(len(pairs)))).alias("__p"))
+    xy = ex.select(
+        "__p",
+        F.element_at("__v", F.element_at(ia, F.col("__p"))).alias("x"),
+        F.element_at("__v", F.element_at(ib, F.col("__p"))).alias("y"),
+    ).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    r = xy.groupBy("__p").agg(pearson(F.col("y"), F.col("x")).alias("r"))
+    names = df.sparkSession.createDataFrame([(i + 1, a, b) for i, (a, b) in enumerate(pairs)], "__p int, col_a string, col_b string")
+    return F.broadcast(names).join(r, "__p", "left").select("col_a", "col_b", "r")
+
+
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Pairwise-complete Pearson r for every ordered pair, in one aggregate."""
+    """Pairwise-complete Pearson r for every ordered pair (one pass over the table)."""
     n = len(columns)
-    aggs = []
-    for i in range(n):
-        for j in range(i, n):
-            aggs.append(pearson(F.col(columns[j]).cast("double"), F.col(columns[i]).cast("double")).alias(f"r_{i}_{j}"))
-    rows = []
-    for i in range(n):
-        for j in range(n):
-            a, b = min(i, j), max(i, j)
-            rows.append(F.struct(F.lit(columns[i]).alias("col_a"), F.lit(columns[j]).alias("col_b"), F.col(f"r_{a}_{b}").alias("r")))
-    return df.agg(*aggs).select(F.inline(F.array(*rows))).select("col_a", "col_b", "r", F.abs("r").alias("abs_r"))
+    upper = [(columns[i], columns[j]) for i in range(n) for j in range(i, n)]
+    r = pairwise_pearson(df, upper)
+    mirrored = r.where(F.col("col_a") != F.col("col_b")).select(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "r")
+    full = r.unionByName(mirrored)
+    grid = df.sparkSession.createDataFrame([(a, b) for a in columns for b in columns], "col_a string, col_b string")
+    return grid.join(full, ["col_a", "col_b"], "left").select("col_a", "col_b", "r", F.abs("r").alias("abs_r"))
 
 
 def target_trend(df: DataFrame, columns: list[str], label: str = "TenYearCHD") -> DataFrame:
@@ -333,31 +354,37 @@ def pair_density(df: DataFrame, columns: list[str], n_bins: int = 20, label: str
         ]
     ranges = df.agg(*aggs).first()
 
-    def bin_of(value: Column, lo, hi) -> Column:
-        if lo is None or hi is None or hi == lo:
-            return F.lit(1)
-        w = (hi - lo) / n_bins
-        return equal_width_bin(value, F.lit(lo), F.lit(w), n_bins)
-
-    cells = []
-    for (i, j) in pairs:
-        a, b = F.col(columns[i]).cast("double"), F.col(columns[j]).cast("double")
-        cells.append(
-            F.when(
-                both[(i, j)],
-                F.struct(
-                    F.lit(columns[i]).alias("col_a"),
-                    F.lit(columns[j]).alias("col_b"),
-                    bin_of(a, ranges[f"alo_{i}_{j}"], ranges[f"ahi_{i}_{j}"]).alias("bin_a"),
-                    bin_of(b, ranges[f"blo_{i}_{j}"], ranges[f"bhi_{i}_{j}"]).alias("bin_b"),
-                ),
-            )
-        )
-    exploded = df.select(F.col(label).alias("label"), F.explode(F.array(*cells)).alias("cell")).where(F.col("cell").isNotNull())
-    return exploded.groupBy(
-        F.col("cell.col_a").alias("col_a"), F.col("cell.col_b").alias("col_b"), "label",
-        F.col("cell.bin_a").cast("int").alias("bin_a"), F.col("cell.bin_b").cast("int").alias("bin_b"),
-    ).agg(F.count(F.lit(1)).alias("row_count"))
+    # Per-pair bin parameters as literal arrays indexed by pair position.
+    def params(prefix_lo: str, prefix_hi: str, i: int, j: int) -> tuple[float, float, bool]:
+        lo, hi = ranges[f"{prefix_lo}_{i}_{j}"], ranges[f"{prefix_hi}_{i}_{j}"]
+        const = lo is None or hi is None or hi == lo
+        return (0.0 if lo is None else float(lo)), (1.0 if const else (hi - lo) / n_bins), const
+
+    pa = [params("alo", "ahi", i, j) for i, j in pairs]
+    pb = [params("blo", "bhi", i, j) for i, j in pairs]
+    cols = columns
+    ia = F.array(*[F.lit(i + 1) for i, _ in pairs])
+    ib = F.array(*[F.lit(j + 1) for _, j in pairs])
+    arr = lambda xs: F.array(*[F.lit(x) for x in xs])  # literal lookup table
+    alo, aw, ac = arr([x[0] for x in pa]), arr([x[1] for x in pa]), arr([x[2] for x in pa])
+    blo, bw, bc = arr([x[0] for x in pb]), arr([x[1] for x in pb]), arr([x[2] for x in pb])
+    vals = df.select(F.col(label).alias("label"), F.array(*[F.col(c).cast("double") for c in cols]).alias("__v"))
+    ex = vals.select("label", "__v", F.explode(F.sequence(F.lit(1), F.lit(len(pairs)))).alias("__p"))
+    a = F.element_at("__v", F.element_at(ia, F.col("__p")))
+    b = F.element_at("__v", F.element_at(ib, F.col("__p")))
+
+    def bin_at(x, lo, w, const):
+        raw = F.floor((x - F.element_at(lo, F.col("__p"))) / F.element_at(w, F.col("__p"))).cast("int") + 1
+        return F.when(F.element_at(const, F.col("__p")), F.lit(1)).otherwise(F.least(F.greatest(raw, F.lit(1)), F.lit(n_bins)))
+
+    cells = ex.where(a.isNotNull() & b.isNotNull()).select(
+        "label", "__p", bin_at(a, alo, aw, ac).alias("bin_a"), bin_at(b, blo, bw, bc).alias("bin_b")
+    )
+    counts = cells.groupBy("__p", "label", "bin_a", "bin_b").agg(F.count(F.lit(1)).alias("row_count"))
+    names = df.sparkSession.createDataFrame(
+        [(k + 1, cols[i], cols[j]) for k, (i, j) in enumerate(pairs)], "__p int, col_a string, col_b string"
+    )
+    return counts.join(F.broadcast(names), "__p").select("col_a", "col_b", "label", "bin_a", "bin_b", "row_count")
 
 
 def approx_quartiles(df: DataFrame, columns: list[str], accuracy: int = 10000) -> DataFrame:

@@ -170,9 +170,7 @@ def describe_columns(df: DataFrame, exclude: tuple[str, ...] = ("id",)) -> DataF
         )
         parts.append(df.agg(*aggs).select(F.inline(rows)))
     if txt:
-        stacked = df.select(
-            F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in txt]))
-        )
+        stacked = spread(df, txt, [], "string")
         counts = stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("c"))
         per_col = counts.groupBy("column_name").agg(
             F.sum(F.when(F.col("value").isNotNull(), F.col("c"))).cast("bigint").alias("count"),
@@ -240,10 +238,7 @@ def infer_column_roles(df: DataFrame, key: str = "id", max_categorical: int = 5)
 
 def category_counts(df: DataFrame, columns: list[str], label: str = "TenYearCHD") -> DataFrame:
     """Per categorical column and value: rows with label 0 and with label 1."""
-    stacked = df.select(
-        F.col(label).alias("__y"),
-        F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns])),
-    ).where(F.col("value").isNotNull())
+    stacked = spread(df, columns, [F.col(label).alias("__y")], "string").where(F.col("value").isNotNull())
     return stacked.groupBy("column_name", "value").agg(
         F.count_if(F.col("__y") == 0).cast("bigint").alias("count_0"),
         F.count_if(F.col("__y") == 1).cast("bigint").alias("count_1"),
@@ -270,10 +265,24 @@ def crosstab_percent(df: DataFrame, category: str, label: str = "TenYearCHD") ->
     return counts.select("category", "label", pct.alias("percent"))
 
 
+def spread(df: DataFrame, columns: list[str], keep: list[Column] | None = None, value_type: str = "double") -> DataFrame:
+    """Unpivot ``columns`` into (keep..., column_name, value) rows.
+
+    One array of the row's values is exploded over a sequence of column
+    positions; names come from a literal array.  This keeps the generated
+    code small for any number of columns (building one struct per column
+    per row does not).
+    """
+    keep = keep or []
+    names = F.array(*[F.lit(c) for c in columns])
+    vals = F.array(*[F.col(c).cast(value_type) for c in columns])
+    base = df.select(*keep, vals.alias("__v"))
+    kept = [k for k in base.columns if k != "__v"]
+    ex = base.select(*kept, "__v", F.explode(F.sequence(F.lit(1), F.lit(len(columns)))).alias("__p"))
+    return ex.select(*kept, F.element_at(names, F.col("__p")).alias("column_name"), F.element_at("__v", F.col("__p")).alias("value"))
+
+
 def long_values(df: DataFrame, columns: list[str], label: str | None = "TenYearCHD") -> DataFrame:
     """(column_name, [label,] value) rows for the non-null values of ``columns``."""
     keep = [F.col(label).alias("label")] if label else []
-    return df.select(
-        *keep,
-        F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns])),
-    ).where(F.col("value").isNotNull())
+    return spread(df, columns, keep).where(F.col("value").isNotNull())

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardiorisk.functions import features as fx
-from cardiorisk.operators.distributions import pearson
 
 
 # ---------------------------------------------------------------- imputation
@@ -119,19 +118,16 @@ def variance_keep(variances: dict[str, float | None], threshold: float = 0.01) -
 
 
 def fit_max_abs_r_earlier(df: DataFrame, survivors: list[str]) -> dict[str, float | None]:
-    """For each survivor, the largest |r| with any earlier survivor (one aggregate)."""
+    """For each survivor, the largest |r| with any earlier survivor (one pass)."""
+    from cardiorisk.operators.distributions import pairwise_pearson
+
     if len(survivors) < 2:
         return {c: None for c in survivors}
-    aggs = []
-    for j in range(1, len(survivors)):
-        for i in range(j):
-            aggs.append(
-                F.abs(pearson(F.col(survivors[j]).cast("double"), F.col(survivors[i]).cast("double"))).alias(f"r_{i}_{j}")
-            )
-    row = df.agg(*aggs).first()
+    pairs = [(survivors[i], survivors[j]) for j in range(1, len(survivors)) for i in range(j)]
+    rs = {(r["col_a"], r["col_b"]): r["r"] for r in pairwise_pearson(df, pairs).collect()}
     out: dict[str, float | None] = {survivors[0]: None}
     for j in range(1, len(survivors)):
-        vals = [row[f"r_{i}_{j}"] for i in range(j) if row[f"r_{i}_{j}"] is not None]
+        vals = [abs(rs[(survivors[i], survivors[j])]) for i in range(j) if rs.get((survivors[i], survivors[j])) is not None]
         out[survivors[j]] = max(vals) if vals else None
     return out
 

@@ -263,8 +263,10 @@ def _drift(ref: DataFrame, new_means: DataFrame, keys: list[str], threshold: flo
 
 
 def _long_means(df: DataFrame, keys: list[str]) -> DataFrame:
-    longs = df.select(*keys, F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("v")) for c in DRIFT_FEATURES])))
-    return longs.groupBy(*keys, "feature").agg(F.avg("v").alias("new_mean")).where(F.col("new_mean").isNotNull())
+    from cardiorisk.operators.profile import spread
+
+    longs = spread(df, DRIFT_FEATURES, [F.col(k) for k in keys]).withColumnRenamed("column_name", "feature")
+    return longs.groupBy(*keys, "feature").agg(F.avg("value").alias("new_mean")).where(F.col("new_mean").isNotNull())
 
 
 def feature_drift(spark: SparkSession, data_dir: str, threshold: float = 0.2) -> DataFrame:
