@@ -48,13 +48,14 @@ def mllib_scorer(model, positive_index: int = 1):
 
 def logistic_fitter(train: DataFrame, params: dict):
     """C times the summed log-loss plus an L2 (l1_ratio 0) or L1 (l1_ratio 1) weight penalty."""
-    n = train.count()
+    rows = train.where(_complete(train))
+    n = rows.count()
     lr = LogisticRegression(
         featuresCol="__vec", labelCol="label", predictionCol="__pred", probabilityCol="__prob", rawPredictionCol="__raw",
         regParam=1.0 / (params["C"] * n), elasticNetParam=float(params["l1_ratio"]), standardization=False,
         maxIter=200, tol=1e-8,
     )
-    model = lr.fit(_vectorised(train.where(_complete(train))))
+    model = lr.fit(_vectorised(rows))
     return mllib_scorer(model)
 
 
