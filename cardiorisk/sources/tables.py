@@ -102,7 +102,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of ``data_dir`` under its fixed schema."""
+    """Read one table of ``data_dir`` under its fixed schema.
+
+    Also makes sure the session's checkpoint folder is in place, since jobs
+    cut long lineages with ``checkpoint()``.
+    """
+    from cardiorisk.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
     schema = SCHEMAS.get(name)
     reader = spark.read
     if schema is not None:
