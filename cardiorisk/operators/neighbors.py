@@ -25,21 +25,19 @@ from cardiorisk.operators.splits import seeded_hash
 
 
 def principal_axis(refs: DataFrame, vec: str, dim: int) -> np.ndarray:
-    """First principal direction of the reference vectors (one aggregate)."""
-    xs = [F.col(vec)[j] for j in range(dim)]
-    aggs = [F.avg(x).alias(f"m{j}") for j, x in enumerate(xs)]
-    aggs += [F.covar_pop(xs[i], xs[j]).alias(f"c{i}_{j}") for i in range(dim) for j in range(i, dim)]
-    row = refs.agg(*aggs).first()
-    cov = np.zeros((dim, dim))
-    for i in range(dim):
-        for j in range(i, dim):
-            cov[i, j] = cov[j, i] = row[f"c{i}_{j}"] or 0.0
-    if not np.any(cov):
+    """First principal direction of the reference vectors (MLlib PCA, one tree aggregate)."""
+    from pyspark.ml.feature import PCA
+    from pyspark.ml.functions import array_to_vector
+
+    rows = refs.select(array_to_vector(F.transform(F.col(vec), lambda x: F.coalesce(x, F.lit(0.0)))).alias("__v"))
+    if dim < 2:
+        return np.ones(max(dim, 1))
+    model = PCA(k=1, inputCol="__v", outputCol="__pc").fit(rows)
+    axis = np.asarray(model.pc.toArray())[:, 0]
+    if not np.all(np.isfinite(axis)) or not np.any(axis):
         axis = np.zeros(dim)
         axis[0] = 1.0
-        return axis
-    w, v = np.linalg.eigh(cov)
-    return v[:, int(np.argmax(w))]
+    return axis / np.linalg.norm(axis)
 
 
 def project(vec: str, axis: np.ndarray) -> Column:
