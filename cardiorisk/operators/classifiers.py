@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -141,15 +142,30 @@ def rff_map(dim: int, n_components: int, gamma: float, seed: int = 42) -> tuple[
 
 
 def rff_features(W: np.ndarray, b: np.ndarray, col: str = "features") -> Column:
-    """sqrt(2/D) cos(W x + b): E[z(x).z(y)] = exp(-gamma |x - y|^2)."""
+    """sqrt(2/D) cos(W x + b), so that E[z(x).z(y)] = exp(-gamma |x - y|^2).
+
+    Spark has no matrix-product expression, so the map is one NumPy product
+    per Arrow batch in a pandas UDF; rows with a null feature map to null.
+    """
+    from pyspark.sql import types as T
+
     scale = math.sqrt(2.0 / W.shape[0])
-    comps = []
-    for i in range(W.shape[0]):
-        acc = F.lit(float(b[i]))
-        for j in range(W.shape[1]):
-            acc = acc + F.lit(float(W[i, j])) * F.col(col)[j]
-        comps.append(F.lit(scale) * F.cos(acc))
-    return F.array(*comps)
+    Wt = W.T.copy()
+
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def rff(xs: pd.Series) -> pd.Series:
+        out = []
+        ok = [v is not None and not any(e is None or (isinstance(e, float) and math.isnan(e)) for e in v) for v in xs]
+        if any(ok):
+            X = np.vstack([np.asarray(v, dtype=float) for v, good in zip(xs, ok) if good])
+            Z = scale * np.cos(X @ Wt + b)
+            it = iter(Z)
+            out = [next(it).tolist() if good else None for good in ok]
+        else:
+            out = [None] * len(xs)
+        return pd.Series(out)
+
+    return rff(F.col(col))
 
 
 # ------------------------------------------------------------------ nearest neighbours

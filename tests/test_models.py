@@ -129,3 +129,16 @@ def test_boosters_learn_the_signal(spark, toy, kind):
     a = sorted((r["rk"], r["prob"]) for r in scored.where(F.col("rounds") == 10).collect())
     b = sorted((r["rk"], r["prob"]) for r in again.where(~F.col("train")).collect())
     assert a == b
+
+
+def test_random_fourier_features_approximate_the_kernel(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(6, DIM))
+    gamma = 0.3
+    W, b = clf.rff_map(DIM, 4000, gamma, seed=1)
+    df = spark.createDataFrame([(i, [float(v) for v in x[i]]) for i in range(6)], "i int, features array<double>")
+    z = {r["i"]: np.array(r["z"]) for r in df.select("i", clf.rff_features(W, b).alias("z")).collect()}
+    for i in range(6):
+        for j in range(6):
+            exact = math.exp(-gamma * float(((x[i] - x[j]) ** 2).sum()))
+            assert abs(float(z[i] @ z[j]) - exact) < 0.06
