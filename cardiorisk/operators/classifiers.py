@@ -85,10 +85,10 @@ def naive_bayes_fitter(train: DataFrame, params: dict):
 
 
 def _margin_expr(w: list[float], b: float, col: str = "features") -> Column:
-    acc = F.lit(float(b))
-    for j, wj in enumerate(w):
-        acc = acc + F.lit(float(wj)) * F.col(col)[j]
-    return acc
+    """b + w . x as one zip-and-fold, so the expression depth does not grow with len(w)."""
+    weights = F.array(*[F.lit(float(v)) for v in w])
+    prods = F.zip_with(F.col(col), weights, lambda x, v: x * v)
+    return F.aggregate(prods, F.lit(float(b)), lambda acc, v: acc + v)
 
 
 def linear_svm_margins(train: DataFrame, C: float, col: str = "features") -> tuple[list[float], float]:
