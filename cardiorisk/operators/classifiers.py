@@ -94,7 +94,7 @@ def _margin_expr(w: list[float], b: float, col: str = "features") -> Column:
 def linear_svm_margins(train: DataFrame, C: float, col: str = "features") -> tuple[list[float], float]:
     """Weights and intercept minimising C * sum hinge + 0.5 * ||w||^2 (MLlib LinearSVC)."""
     n = train.count()
-    svc = LinearSVC(featuresCol="__vec", labelCol="label", regParam=1.0 / (C * n), standardization=False, maxIter=200, tol=1e-8)
+    svc = LinearSVC(featuresCol="__vec", labelCol="label", regParam=1.0 / (C * n), standardization=False, maxIter=100, tol=1e-6)
     model = svc.fit(_vectorised(train, col))
     return [float(v) for v in model.coefficients], float(model.intercept)
 
