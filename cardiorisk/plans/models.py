@@ -1,7 +1,7 @@
 """Model jobs: tune each classifier by five-fold AUC on the rebalanced
 training rows, refit the best point, and score the validation and test rows.
 
-Grids are the search spaces of the original study.  Every job reads the
+Grids are each model's default search space.  Every job reads the
 cohort and held-out tables, prepares features on training rows only (see
 :mod:`cardiorisk.plans.training`) and returns ``(id, split, label, prob)``.
 """
@@ -16,7 +16,7 @@ from cardiorisk.operators import tuning
 from cardiorisk.operators.neighbors import lsh_knn, row_keys
 from cardiorisk.plans.training import PreparedData, nb_scores, prepare
 
-# Hyper-parameter grids of the study, per model.
+# Default hyper-parameter search grids, per model.
 LOGISTIC_GRID = {"C": [0.01, 0.1, 1, 10], "l1_ratio": [0, 1]}
 FOREST_GRID = {"n_estimators": [100, 200, 300], "max_depth": [5, 10, 15, None], "min_samples_split": [2, 5], "min_samples_leaf": [1, 2]}
 NEWTON_BOOSTING_GRID = {
