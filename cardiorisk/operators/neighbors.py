@@ -71,15 +71,21 @@ def exact_knn(
     vec: str = "features",
     metric: str = "euclidean",
     exclude_self: bool = False,
-    n_slabs: int = 64,
+    n_slabs: int | None = None,
     keep_ref_cols: list[str] | None = None,
+    slab_size: int = 1024,
 ) -> DataFrame:
     """The ``k`` nearest references of every query: (qkey, rkey, dist, nn_rank, ref cols...).
 
     ``exclude_self`` drops pairs with equal keys (a row is not its own
     neighbour).  Ties at the k-th distance are broken by reference key.
+    Slabs hold about ``slab_size`` references (16 to 4096 slabs), so the
+    first pass costs a bounded number of comparisons per query.
     """
     keep_ref_cols = keep_ref_cols or []
+    if n_slabs is None:
+        n_refs = refs.count()
+        n_slabs = int(min(4096, max(16, -(-n_refs // slab_size))))
     axis = principal_axis(refs, vec, dim)
     r = refs.select(F.col(rkey), F.col(vec).alias("__rv"), project(vec, axis).alias("__rp"), *keep_ref_cols)
     q = queries.select(F.col(qkey), F.col(vec).alias("__qv"), project(vec, axis).alias("__qp"))
