@@ -54,11 +54,19 @@ def distance(a: str, b: str, metric: str = "euclidean") -> Column:
     return F.sqrt(sq)
 
 
-def _slab_of(p: Column, edges: list[float]) -> Column:
-    """Number of slab edges strictly below p: a slab index in [0, len(edges)]."""
+def _with_slabs(df: DataFrame, cols: dict[str, str], edges: list[float]) -> DataFrame:
+    """Add a slab index per input column (MLlib Bucketizer: a binary search per value).
+
+    The index is monotone in the value, which is all the band logic needs.
+    """
+    from pyspark.ml.feature import Bucketizer
+
     if not edges:
-        return F.lit(0)
-    return F.aggregate(F.array(*[F.lit(float(e)) for e in edges]), F.lit(0), lambda acc, e: acc + F.when(p > e, 1).otherwise(0))
+        return df.withColumns({out: F.lit(0) for out in cols.values()})
+    splits = [float("-inf")] + edges + [float("inf")]
+    b = Bucketizer(splitsArray=[splits] * len(cols), inputCols=list(cols), outputCols=list(cols.values()), handleInvalid="keep")
+    out = b.transform(df)
+    return out.withColumns({c: F.col(c).cast("int") for c in cols.values()})
 
 
 def exact_knn(
@@ -93,8 +101,8 @@ def exact_knn(
     edges = r.agg(F.percentile_approx("__rp", probs, 10000).alias("e")).first()["e"] or []
     edges = sorted(set(float(e) for e in edges))
     n_edges = len(edges)
-    r = r.withColumn("__slab", _slab_of(F.col("__rp"), edges))
-    q = q.withColumn("__slab", _slab_of(F.col("__qp"), edges))
+    r = _with_slabs(r, {"__rp": "__slab"}, edges)
+    q = _with_slabs(q, {"__qp": "__slab"}, edges)
 
     def pairs(qq: DataFrame) -> DataFrame:
         j = qq.join(r, "__slab")
@@ -111,13 +119,14 @@ def exact_knn(
         .groupBy(qkey)
         .agg(F.max(F.when(F.col("__n") == k, F.col("d"))).alias("__r"))
     )
-    q2 = q.join(bound, qkey, "left")
     inf = F.lit(float("inf"))
-    radius = F.coalesce(F.col("__r"), inf)
-    lo_slab = F.when(radius == inf, F.lit(0)).otherwise(_slab_of(F.col("__qp") - radius, edges))
-    hi_slab = F.when(radius == inf, F.lit(n_edges)).otherwise(_slab_of(F.col("__qp") + radius, edges))
+    q2 = q.join(bound, qkey, "left").withColumn("__rad", F.coalesce(F.col("__r"), inf))
+    q2 = q2.withColumn("__lo", F.col("__qp") - F.col("__rad")).withColumn("__hi", F.col("__qp") + F.col("__rad"))
+    q2 = _with_slabs(q2, {"__lo": "__slo", "__hi": "__shi"}, edges)
+    lo_slab = F.coalesce(F.col("__slo"), F.lit(0))
+    hi_slab = F.coalesce(F.col("__shi"), F.lit(n_edges))
     # Pass 2: every slab overlapping the band [p - r, p + r].
-    band = q2.select(qkey, "__qv", "__qp", radius.alias("__rad"), F.explode(F.sequence(lo_slab, hi_slab)).alias("__slab"))
+    band = q2.select(qkey, "__qv", "__qp", "__rad", F.explode(F.sequence(lo_slab, hi_slab)).alias("__slab"))
     cand = pairs(band).where(F.abs(F.col("__rp") - F.col("__qp")) <= F.col("__rad"))
     cand = cand.select(qkey, rkey, distance("__qv", "__rv", metric).alias("dist"), "__rad", *keep_ref_cols)
     cand = cand.where(F.col("dist") <= F.col("__rad")).drop("__rad")
