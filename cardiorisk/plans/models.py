@@ -536,3 +536,13 @@ def _save_training_bundle(spark, data: PreparedData, name: str, params: dict, th
         bundle.intercept = float(model.intercept)
         bundle.weights = {f: float(w) for f, w in zip(prep.kept, model.coefficients)}
     save_bundle(spark, bundle, path)
+
+
+def cross_validation(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
+    """Five-fold report of the tuned logistic model on the rebalanced training rows:
+    mean and population std of accuracy, precision, recall, F1 (at 0.5) and AUC, on the
+    fitting folds and on the held-out fold."""
+    data = prepare(spark, data_dir)
+    best = tuning.tune_and_fit(_train_rows(data), clf.logistic_fitter, LOGISTIC_GRID)[0]
+    rows = row_keys(_train_rows(data), "id").select(F.col("__row").alias("rk"), "label", "features")
+    return cross_validation_report(rows, "LogisticRegression", best, k, seed)
