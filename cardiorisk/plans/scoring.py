@@ -7,7 +7,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardiorisk.functions import features as fx
 from cardiorisk.operators import requests as rq
 from cardiorisk.operators import scoring as sc
 from cardiorisk.session import scratch_path
