@@ -36,10 +36,11 @@ def gbt_fitter(train: DataFrame, params: dict, seed: int = 42):
     regression trees, each on a ``subsample`` share of rows, shrunk by
     ``learning_rate``."""
     gbt = GBTClassifier(
-        featuresCol="__vec", labelCol="label", predictionCol="__pred", probabilityCol="__prob", rawPredictionCol="__raw",
+        featuresCol="__vec", labelCol="label", predictionCol="__pred",
         maxIter=int(params["n_estimators"]), stepSize=float(params["learning_rate"]), maxDepth=int(params["max_depth"]),
         subsamplingRate=float(params["subsample"]), lossType="logistic", seed=seed, maxBins=64,
     )
+    gbt = gbt.setProbabilityCol("__prob").setRawPredictionCol("__raw")
     model = gbt.fit(_vectorised(train.where(_complete(train))))
     scorer = mllib_scorer(model)
     scorer.model = model

@@ -104,7 +104,8 @@ def svm_fitter(train: DataFrame, params: dict, col: str = "features", k: int = 5
     from cardiorisk.operators.tuning import with_folds
 
     rows = train.where(_complete(train))
-    folds = with_folds(rows.select("id", "label", col), k, seed).checkpoint()
+    key = "rk" if "rk" in rows.columns else "id"
+    folds = with_folds(rows.select(key, "label", col), k, seed, key=key).checkpoint()
     margins = None
     for f in range(k):
         w, b = linear_svm_margins(folds.where(F.col("fold") != f), params["C"], col)

@@ -142,3 +142,13 @@ def test_random_fourier_features_approximate_the_kernel(spark):
         for j in range(6):
             exact = math.exp(-gamma * float(((x[i] - x[j]) ** 2).sum()))
             assert abs(float(z[i] @ z[j]) - exact) < 0.06
+
+
+def test_gbt_fitter_scores(toy):
+    df, _, _ = toy
+    scorer = boosting.gbt_fitter(df, {"n_estimators": 10, "learning_rate": 0.1, "max_depth": 2, "subsample": 1.0})
+    out = scorer(df)
+    rows = out.select("id", "prob").collect()
+    assert all(r["prob"] is None for r in rows if r["id"] == 999)
+    assert all(0 <= r["prob"] <= 1 for r in rows if r["id"] != 999)
+    assert _auc(out.where(F.col("prob").isNotNull())) > 0.75
