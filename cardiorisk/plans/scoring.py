@@ -304,3 +304,14 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str, rsd: float = 0.01
     return distinct_counts(score_requests(spark, data_dir), cols, approximate=True, rsd=rsd).select(
         "column_name", F.col("distinct_count").alias("approx_distinct")
     )
+
+
+def prediction_drift_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per clinic and calendar month (UTC): scored records, mean predicted risk and
+    high-risk share, to find sites whose model output shifts."""
+    scored = score_requests_batch(spark, data_dir)
+    return scored.groupBy("site_code", F.date_format("received_at", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("scored"),
+        F.avg("chd_probability").alias("mean_probability"),
+        F.avg(F.col("chd_prediction").cast("double")).alias("high_risk_share"),
+    )

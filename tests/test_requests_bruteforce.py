@@ -134,3 +134,13 @@ def test_scored_records_are_the_valid_ones(spark, sf0001, reference):
     assert {x["request_id"] for x in got.select("request_id").collect()} == want
     n_valid = sum(1 for _, obj in reference if obj is not None and not _errors(_normalize(obj)))
     assert got.count() == n_valid
+
+
+def test_prediction_drift_by_site_adds_up(spark, sf0001):
+    by_site = scoring.prediction_drift_by_site(spark, sf0001).collect()
+    by_month = {r["month"]: r for r in scoring.prediction_drift_by_month(spark, sf0001).collect()}
+    for month, row in by_month.items():
+        parts = [r for r in by_site if r["month"] == month]
+        assert sum(r["scored"] for r in parts) == row["scored"]
+        mean = sum(r["mean_probability"] * r["scored"] for r in parts) / row["scored"]
+        assert math.isclose(mean, row["mean_probability"], rel_tol=1e-9)
