@@ -43,11 +43,6 @@ LOG_COLUMNS = ["cigsPerDay", "totChol", "BMI", "heartRate", "glucose", "pulsePre
 # the baseline and gets no column.
 AGE_BANDS = [("ag_age_40_50", 40.0, 50.0), ("ag_age_50_60", 50.0, 60.0), ("ag_age_60plus", 60.0, 100.0)]
 
-INT_CANDIDATES = {
-    "prevalentStroke", "prevalentHyp", "diabetes", "sex_M", "is_smoking_YES",
-    "ag_age_40_50", "ag_age_50_60", "ag_age_60plus", "is_obese", "is_overweight",
-}
-
 
 def canonical_code(col: Column | str) -> Column:
     """Trim surrounding white space and upper-case a coded text value."""
@@ -60,10 +55,6 @@ def indicator(col: Column | str, level: str) -> Column:
     return F.coalesce((canonical_code(col) == F.lit(level)).cast("int"), F.lit(0))
 
 
-def pulse_pressure(sys_col: str = "sysBP", dia_col: str = "diaBP") -> Column:
-    return F.col(sys_col) - F.col(dia_col)
-
-
 def age_band(age: Column, low: float, high: float) -> Column:
     return F.when((age > F.lit(low)) & (age <= F.lit(high)), F.lit(1)).otherwise(F.lit(0))
 
