@@ -417,3 +417,60 @@ def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _poly_sql(coeffs: list[float], x: str) -> str:
+    acc = repr(coeffs[-1])
+    for c in reversed(coeffs[:-1]):
+        acc = f"({acc}) * {x} + {c!r}"
+    return acc
+
+
+def _norm_ppf_sql(p: str) -> str:
+    """The AS241 normal quantile as a SQL expression of ``p``."""
+    from cardiorisk.functions import stats as st
+
+    q = f"({p} - 0.5)"
+    rc = f"(0.180625 - {q} * {q})"
+    central = f"{q} * ({_poly_sql(st.AS241_A, rc)}) / ({_poly_sql(st.AS241_B, rc)})"
+    root = f"sqrt(-ln(CASE WHEN {q} <= 0 THEN {p} ELSE 1 - {p} END))"
+    mid = f"({root} - 1.6)"
+    far = f"({root} - 5.0)"
+    tail = (
+        f"CASE WHEN {root} <= 5.0 THEN ({_poly_sql(st.AS241_C, mid)}) / ({_poly_sql(st.AS241_D, mid)}) "
+        f"ELSE ({_poly_sql(st.AS241_E, far)}) / ({_poly_sql(st.AS241_F, far)}) END"
+    )
+    return f"CASE WHEN abs({q}) <= 0.425 THEN {central} WHEN {q} < 0 THEN -({tail}) ELSE {tail} END"
+
+
+_FILLIBEN = (
+    "CASE WHEN i = n THEN pow(0.5, 1.0 / n) WHEN i = 1 THEN 1 - pow(0.5, 1.0 / n) "
+    "ELSE (i - 0.3175) / (n + 0.365) END"
+)
+
+QQ_NORMAL_SQL = f"""
+WITH v AS ({_long_sql(fx.CONTINUOUS_MEASUREMENTS, False)}),
+r AS (SELECT column_name, value, row_number() OVER (PARTITION BY column_name ORDER BY value) AS i,
+             count(*) OVER (PARTITION BY column_name) AS n FROM v),
+m AS (SELECT column_name, value, i, {_FILLIBEN} AS mp FROM r),
+t AS (SELECT column_name, CAST(i AS BIGINT) AS position, {_norm_ppf_sql('mp')} AS theoretical, value AS observed FROM m),
+f AS (SELECT column_name, regr_slope(observed, theoretical) AS slope, regr_intercept(observed, theoretical) AS intercept,
+             corr(observed, theoretical) AS r FROM t GROUP BY column_name)
+SELECT t.column_name, position, theoretical, observed, slope, intercept, r FROM t JOIN f USING (column_name)
+"""
+
+POWER_TRANSFORMS_SQL = f"""
+WITH x AS (SELECT sysBP - diaBP AS x FROM screenings WHERE sysBP IS NOT NULL AND diaBP IS NOT NULL),
+v AS (SELECT 'identity' AS transform, x AS value FROM x
+      UNION ALL SELECT 'log', ln(x + 1) FROM x WHERE x + 1 > 0
+      UNION ALL SELECT 'reciprocal', 1 / (x + 1) FROM x WHERE x + 1 <> 0
+      UNION ALL SELECT 'sqrt', sqrt(x) FROM x WHERE x >= 0
+      UNION ALL SELECT 'root', pow(x, 1 / 1.2) FROM x WHERE x >= 0),
+r AS (SELECT transform, value, row_number() OVER (PARTITION BY transform ORDER BY value) AS i,
+             count(*) OVER (PARTITION BY transform) AS n FROM v),
+m AS (SELECT transform, value, {_FILLIBEN} AS mp, n FROM r),
+t AS (SELECT transform, n, {_norm_ppf_sql('mp')} AS theoretical, value AS observed FROM m)
+SELECT transform, CAST(max(n) AS BIGINT) AS n, regr_slope(observed, theoretical) AS slope,
+       regr_intercept(observed, theoretical) AS intercept, corr(observed, theoretical) AS r
+FROM t GROUP BY transform
+"""

@@ -12,7 +12,7 @@ CASES = [
     "describe_columns", "class_distribution", "distinct_counts", "infer_column_roles",
     "category_counts", "crosstab_rates", "crosstab_percent", "select_by_role", "cohort_filter",
     "class_histogram", "class_kde", "box_stats", "correlation_matrix", "target_trend",
-    "outlier_report", "pair_density",
+    "outlier_report", "pair_density", "qq_normal", "power_transforms",
 ]
 
 
