@@ -122,12 +122,19 @@ def duplicate_rows(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def duplicate_count(df: DataFrame, key: str = "id") -> DataFrame:
-    """Duplicate rows with the key included and with the key ignored."""
-    with_id = duplicate_rows(df, df.columns).select(F.lit("with_id").alias("scope"), "duplicate_rows")
-    without = duplicate_rows(df, [c for c in df.columns if c != key]).select(
-        F.lit("without_id").alias("scope"), "duplicate_rows"
+    """Duplicate rows with the key included and with the key ignored.
+
+    Whole rows are grouped once; the key-less groups are formed from those
+    (already reduced) groups, so the table itself is shuffled only once.
+    """
+    rest = [c for c in df.columns if c != key]
+    full = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__c"))
+    with_id = full.agg(F.coalesce(F.sum(F.col("__c") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"))
+    no_key = full.groupBy(*rest).agg(F.sum("__c").alias("__c"))
+    without = no_key.agg(F.coalesce(F.sum(F.col("__c") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"))
+    return with_id.select(F.lit("with_id").alias("scope"), "duplicate_rows").unionByName(
+        without.select(F.lit("without_id").alias("scope"), "duplicate_rows")
     )
-    return with_id.unionByName(without)
 
 
 def describe_columns(df: DataFrame, exclude: tuple[str, ...] = ("id",)) -> DataFrame:
