@@ -93,3 +93,20 @@ def test_welch_and_z(spark, sf001):
     zz = (z["x_a"] / z["n_a"] - z["x_b"] / z["n_b"]) / math.sqrt(pooled * (1 - pooled) * (1 / z["n_a"] + 1 / z["n_b"]))
     assert math.isclose(z["z"], zz, rel_tol=1e-12)
     assert math.isclose(z["p_value"], 0.5 * math.erfc(zz / math.sqrt(2)), rel_tol=1e-12)
+
+
+def test_ingest_laws(spark, sf001, tmp_path):
+    from cardiorisk.sources.tables import table_path
+
+    src = table_path(sf001, "screenings")
+    clean, quarantine = ingest.ingest_cohort(spark, src, str(tmp_path / "clean"), str(tmp_path / "q"))
+    total = spark.read.parquet(src).count()
+    assert clean.count() + quarantine.count() == total
+    assert set(r["reason"] for r in quarantine.select("reason").distinct().collect()) <= {"sex", "is_smoking", "age", "sysBP", "diaBP", "TenYearCHD"}
+    assert clean.where(~F.col("sex").isin("M", "F") | ~F.col("is_smoking").isin("YES", "NO")).count() == 0
+    # The first failed rule is the reason: a row failing on sex is never tagged with a later rule.
+    bad_sex = quarantine.where(~F.coalesce(F.col("sex").isin("M", "F"), F.lit(False)))
+    assert bad_sex.where(F.col("reason") != "sex").count() == 0
+    first = sorted(repr(tuple(r)) for r in clean.collect())
+    again, _ = ingest.ingest_cohort(spark, src, str(tmp_path / "clean"), str(tmp_path / "q"))
+    assert sorted(repr(tuple(r)) for r in again.collect()) == first
