@@ -142,3 +142,16 @@ def test_stream_matches_batch_in_micro_batches_and_restart(spark, sf0001):
     # A restart with nothing new writes nothing new.
     service.start_scoring_service(spark, flat, b, out, max_files_per_trigger=1).awaitTermination()
     assert service.read_scored(spark, out).count() == streamed.count()
+
+
+def test_threshold_override_and_fallback(spark, sf001):
+    b = scoring.default_bundle(spark, sf001)
+    assert sc.decision_threshold(b, 0.7) == 0.7
+    assert sc.decision_threshold(b) == b.threshold
+    assert sc.decision_threshold(bundles.ScoringBundle("x", "m", 1, []), None) == 0.5
+    cohort = scoring.screenings(spark, sf001)
+    out = sc.score(cohort, b, 0.7).where(F.col("chd_probability").isNotNull())
+    # The prediction follows the unrounded probability, so only rows right at the cut can differ from the rounded view.
+    wrong = out.where((F.col("chd_prediction") == 1) & (F.col("chd_probability") < 0.6999))
+    assert wrong.count() == 0
+    assert out.where((F.col("chd_prediction") == 1) != (F.col("risk_label") == "High Risk")).count() == 0
