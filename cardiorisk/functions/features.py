@@ -113,3 +113,10 @@ def candidate_columns(inputs: dict[str, Column] | None = None, log_scale: bool =
         for name in LOG_COLUMNS:
             raw[name] = log1p_floor0(raw[name])
     return raw
+
+
+def utc_month(ts: Column | str) -> Column:
+    """Calendar month (yyyy-MM) of a timestamp in UTC, whatever the session time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(c) / F.lit(86400)).cast("int"))
+    return F.date_format(day, "yyyy-MM")

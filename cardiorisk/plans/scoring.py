@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cardiorisk.functions.features import utc_month
 from cardiorisk.operators import requests as rq
 from cardiorisk.operators import scoring as sc
 from cardiorisk.session import scratch_path
@@ -277,7 +278,7 @@ def feature_drift(spark: SparkSession, data_dir: str, threshold: float = 0.2) ->
 def monthly_request_drift(spark: SparkSession, data_dir: str, threshold: float = 0.2, out_path: str | None = None) -> DataFrame:
     """Per calendar month (UTC) of arrival, mean shift of each feature against the cohort."""
     ref = reference_stats(screenings(spark, data_dir), DRIFT_FEATURES)
-    new = valid_new_records(spark, data_dir).withColumn("month", F.date_format("received_at", "yyyy-MM"))
+    new = valid_new_records(spark, data_dir).withColumn("month", utc_month("received_at"))
     report = _drift(ref, _long_means(new, ["month"]), ["month"], threshold)
     path = out_path or scratch_path(spark, "monthly_drift")
     report.write.mode("overwrite").parquet(path)
@@ -287,7 +288,7 @@ def monthly_request_drift(spark: SparkSession, data_dir: str, threshold: float =
 def prediction_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly volume, mean predicted risk and high-risk share of scored requests."""
     scored = score_requests_batch(spark, data_dir)
-    return scored.groupBy(F.date_format("received_at", "yyyy-MM").alias("month")).agg(
+    return scored.groupBy(utc_month("received_at").alias("month")).agg(
         F.count(F.lit(1)).cast("bigint").alias("scored"),
         F.avg("chd_probability").alias("mean_probability"),
         F.avg(F.col("chd_prediction").cast("double")).alias("high_risk_share"),
@@ -310,7 +311,7 @@ def prediction_drift_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per clinic and calendar month (UTC): scored records, mean predicted risk and
     high-risk share, to find sites whose model output shifts."""
     scored = score_requests_batch(spark, data_dir)
-    return scored.groupBy("site_code", F.date_format("received_at", "yyyy-MM").alias("month")).agg(
+    return scored.groupBy("site_code", utc_month("received_at").alias("month")).agg(
         F.count(F.lit(1)).cast("bigint").alias("scored"),
         F.avg("chd_probability").alias("mean_probability"),
         F.avg(F.col("chd_prediction").cast("double")).alias("high_risk_share"),
