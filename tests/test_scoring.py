@@ -155,3 +155,20 @@ def test_threshold_override_and_fallback(spark, sf001):
     wrong = out.where((F.col("chd_prediction") == 1) & (F.col("chd_probability") < 0.6999))
     assert wrong.count() == 0
     assert out.where((F.col("chd_prediction") == 1) != (F.col("risk_label") == "High Risk")).count() == 0
+
+
+def test_utc_month_ignores_session_time_zone(spark):
+    import datetime as dt
+
+    from cardiorisk.functions.features import utc_month
+
+    # 23:30 UTC on 31 January is still January in UTC, but already February 1 in Tokyo.
+    ts = dt.datetime(2026, 1, 31, 23, 30, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([(ts,)], "t timestamp")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Asia/Tokyo", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert df.select(utc_month("t")).first()[0] == "2026-01"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
