@@ -297,3 +297,23 @@ def net_benefit(scores: DataFrame, group_cols: list[str], lo: int = 1, hi: int =
     t = F.col("threshold")
     nb = F.col("tp") / F.col("n") - F.col("fp") / F.col("n") * (t / (F.lit(1.0) - t))
     return grid.select(*group_cols, "threshold", "tp", "fp", nb.alias("net_benefit"))
+
+
+def calibration_by_quantile(scores: DataFrame, group_cols: list[str], n_groups: int = 10) -> DataFrame:
+    """Observed event rate against mean predicted probability in score-rank groups
+    (deciles by default).  Rows sharing a score stay in one group: a score's group
+    is set by how many rows rank below it; ranks come from bucketed running sums."""
+    counts = score_counts(scores, group_cols).withColumn("cnt", F.col("pos") + F.col("neg"))
+    cum = running_sums(counts, group_cols, "prob", score_bucket(F.col("prob")), ["cnt"])
+    totals = counts.groupBy(*group_cols).agg(F.sum("cnt").alias("__n"))
+    start = F.col("cum_cnt") - F.col("cnt")
+    q = F.least(F.floor(F.lit(float(n_groups)) * start / F.col("__n")).cast("int") + 1, F.lit(n_groups))
+    return (
+        cum.join(F.broadcast(totals), group_cols)
+        .groupBy(*group_cols, q.alias("decile"))
+        .agg(
+            F.sum("cnt").cast("bigint").alias("row_count"),
+            (F.sum(F.col("prob") * F.col("cnt")) / F.sum("cnt")).alias("mean_predicted"),
+            (F.sum("pos") / F.sum("cnt")).alias("event_rate"),
+        )
+    )

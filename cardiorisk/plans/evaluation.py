@@ -75,13 +75,13 @@ def _div(a: str, b: str) -> str:
     return f"CASE WHEN ({b}) > 0 THEN ({a}) / ({b}) ELSE 0 END"
 
 
-def test_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+def confusion_on_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return mx.confusion_at(split_rows(spark, data_dir, "test"), thresholds(spark, data_dir), ["model_name"])
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test confusion counts per model at its chosen threshold, also as percentages."""
-    c = test_confusion(spark, data_dir)
+    c = confusion_on_test(spark, data_dir)
     n = F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")
     return c.select(
         "model_name", "threshold", "tn", "fp", "fn", "tp",
@@ -142,7 +142,7 @@ ROC_AUC_SQL = AUC_SQL
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-class precision, recall, F1 and support with accuracy and averages, on test rows."""
-    c = test_confusion(spark, data_dir)
+    c = confusion_on_test(spark, data_dir)
     tp, fp, fn, tn = F.col("tp"), F.col("fp"), F.col("fn"), F.col("tn")
     n = tp + fp + fn + tn
     p0, r0 = mx.safe_ratio(tn, tn + fn), mx.safe_ratio(tn, tn + fp)
@@ -183,7 +183,7 @@ UNION ALL SELECT model_name, 'weighted avg', {_div('p0 * s0 + p1 * s1', 'n')}, {
 def diagnostic_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Specificity, sensitivity, PPV and NPV per model on test rows."""
     r = mx.rate_columns()
-    return test_confusion(spark, data_dir).select(
+    return confusion_on_test(spark, data_dir).select(
         "model_name", r["specificity"].alias("specificity"), r["recall"].alias("sensitivity"),
         r["precision"].alias("ppv"), r["npv"].alias("npv"),
     )
@@ -438,3 +438,20 @@ def platt_calibration(spark: SparkSession, data_dir: str, model: str = "Logistic
     test = s.where(F.col("split") == "test")
     q = F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.lit(a) * F.col("prob") + F.lit(b))))
     return test.select("id", "label", "prob", q.alias("calibrated_prob"), F.lit(a).alias("platt_a"), F.lit(b).alias("platt_b"))
+
+
+def calibration_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model on test rows: mean predicted probability and observed event rate in
+    deciles of the score rank (tied scores kept together)."""
+    return mx.calibration_by_quantile(split_rows(spark, data_dir, "test"), ["model_name"], 10)
+
+
+CALIBRATION_BY_DECILE_SQL = f"""
+WITH s AS ({SCORES_SQL}),
+c AS (SELECT model_name, prob, count(*) FILTER (WHERE label = 1) AS pos, count(*) AS cnt FROM s WHERE split = 'test' GROUP BY 1, 2),
+r AS (SELECT *, sum(cnt) OVER (PARTITION BY model_name ORDER BY prob ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - cnt AS start,
+             sum(cnt) OVER (PARTITION BY model_name) AS n FROM c)
+SELECT model_name, CAST(least(CAST(floor(10.0 * start / n) AS INTEGER) + 1, 10) AS INTEGER) AS decile,
+       CAST(sum(cnt) AS BIGINT) AS row_count, sum(prob * cnt) / sum(cnt) AS mean_predicted, sum(pos) / sum(cnt) AS event_rate
+FROM r GROUP BY 1, 2
+"""

@@ -16,7 +16,7 @@ CASES = [
     "optimal_threshold", "confusion_matrix", "binary_metrics", "roc_auc", "classification_report",
     "diagnostic_rates", "roc_curve", "model_comparison_report", "metrics_long", "train_test_metrics",
     "calibration_curve", "score_histogram", "net_benefit", "select_top_models", "check_no_leakage",
-    "sink_report_csv",
+    "sink_report_csv", "calibration_by_decile",
 ]
 
 
