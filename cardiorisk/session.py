@@ -7,10 +7,10 @@ checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
@@ -58,14 +58,21 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh path under the checkpoint folder for a job's written tables."""
-    base = ensure_checkpoint_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    folder = os.path.join(base, "tables")
-    if "://" not in base:
-        os.makedirs(folder, exist_ok=True)
-        return tempfile.mkdtemp(prefix=f"{name}-", dir=folder)
-    import uuid
+    """A fresh path under the checkpoint folder for a job's written tables.
 
-    return f"{folder}/{name}-{uuid.uuid4().hex}"
+    The folder is only named here; the writer that uses it creates it, in
+    whatever file system the checkpoint folder lies.
+    """
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/tables/{name}-{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read back.
+
+    Cuts the lineage, so that lost executors cost no recomputation, and gives
+    the planner the table's true size: a small one is broadcast, a large one
+    is shuffled.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
