@@ -4,16 +4,55 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardiorisk.llm import mixing, quality
+from cardiorisk.llm import bpe, language, mixing, quality, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _vocabulary(path: str | None) -> str:
+    """A vocabulary file with word ends; by default that of the folder TOKENIZER_DIR names."""
+    return path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def _part(key: str, parts: int) -> Column:
+    """The part a key falls in: the checksum of its decimal text, modulo ``parts``."""
+    return F.crc32(F.col(key).cast("string")) % parts
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: a toxicity score and a verdict.  A third of the labels is held out."""
+    docs = _table(spark, data_dir, "documents")
+    labels = _table(spark, data_dir, "labels").select("doc_id", "toxic")
+    score = toxicity.score_with(spark, toxicity.fit(docs, labels.where(_part("doc_id", 3) != 1)))
+    scored = docs.select("doc_id", (_part("doc_id", 3) == 1).alias("held_out"), score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def identify_languages(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Per document: its predicted language.  A fifth of the documents is held out of the fit."""
+    docs = _table(spark, data_dir, "documents")
+    model = language.fit(docs.where(_part("doc_id", 5) != 0), _vocabulary(vocabulary))
+    found = docs.select("doc_id", (_part("doc_id", 5) == 0).alias("held_out"), language.identify_with(spark, model)("text").alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def encode_documents(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Per document: how many tokens it has, and digests of its ids and of the text decoded from them."""
+    encoder = bpe.Encoder.from_file(_vocabulary(vocabulary))
+    encoded = _table(spark, data_dir, "documents").select("doc_id", bpe.encode_with(spark, encoder)("text").alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(bpe.decode_with(spark, encoder)("ids"), 256).alias("decoded_sha256"),
+    )
+
+
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its size in words, its source's size and target, and the words the mix takes."""
     mixed = mixing.with_copies(_table(spark, data_dir, "documents"))
