@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardiorisk.llm import bpe, language, mixing, quality, toxicity
+from cardiorisk.llm import bpe, innersearch, language, mixing, nearcopies, passages, quality, toxicity, warc
+from cardiorisk.session import scratch_path
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -62,3 +63,29 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its quality measures, whether it fails the base rules, and whether it is kept."""
     return quality.judge(_table(spark, data_dir, "documents"))
+
+
+def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the first document of its group of near copies; its own, if there is none."""
+    return nearcopies.near_copies(_table(spark, data_dir, "documents"))
+
+
+def remove_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its text without passages that an earlier document has, and what was removed."""
+    return passages.without_passages(_table(spark, data_dir, "documents")).select("doc_id", "text", "removed")
+
+
+def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each hundredth vector: the ten others with the highest whole-number inner product."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", innersearch.whole_weights(F.col("embedding")).alias("weights"))
+    return innersearch.top_matches(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all pages as web archives, then tells what each page's record holds, as read back."""
+    path = scratch_path(spark, "warc")
+    warc.write_pages(_table(spark, data_dir, "pages").select("page_id", "url", F.col("html").alias("payload")), path)
+    page = lambda uri: F.try_to_number(F.regexp_extract(uri, r"^<urn:x-page:(-?\d+)>$", 1), F.lit("S9999999999999999999")).cast("long")
+    return warc.Archive(spark, path).records().select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"), "target_uri"
+    )

@@ -136,7 +136,7 @@ def _term_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             terms.update(w[:n] for w in words for n in range(SHORTEST, min(LONGEST, len(w)) + 1))
             counts[int(toxic)].update(terms)
     terms = list(counts[0].keys() | counts[1].keys())
-    yield pd.DataFrame({"term": terms, "clean": [counts[0][t] for t in terms], "toxic": [counts[1][t] for t in terms]})
+    yield pd.DataFrame({"term": pd.Series(terms, dtype=object), "clean": [counts[0][t] for t in terms], "toxic": [counts[1][t] for t in terms]})
 
 
 def fit(docs: DataFrame, labels: DataFrame, texts_per_label: int = 4000, least_share: float = 0.01, seed_terms: tuple[str, ...] = ()) -> Lexicon:
