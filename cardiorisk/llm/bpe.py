@@ -27,10 +27,8 @@ from pyspark.sql import functions as F
 
 from cardiorisk.llm.memo import Memo
 
-#: Unicode white space; str.split() also splits at four control characters.
+#: Unicode white space.
 WHITE = "\t-\r \x85\xa0  -     　"
-WHITE_SPACE = re.compile(f"[{WHITE}]+")
-OTHER_SPLITS = re.compile("[\x1c-\x1f]")
 RUNS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{WHITE}\p{{L}}\p{{N}}]+")
 WORD_END = "</w>"
 
@@ -62,16 +60,25 @@ def sufficient_lookahead(merges: Iterable[tuple[str, str]]) -> int:
 
 
 class Encoder:
-    """Text to ids.  ``vocab``: ids by token; ``merges``: pairs, first to last."""
+    """Text to ids.  ``vocab``: ids by token; ``merges``: pairs, first to last.
+
+    Inside, a symbol is a number: a byte, a byte that ends a word (256 more), or
+    512 plus the rank of the merge that makes it.  The least number among the
+    symbols that neighbours could become is then the merge that comes first.
+    """
 
     def __init__(self, vocab: dict[str, int], merges: list[tuple[str, str]], special: dict[str, int] | None = None, window: int = 256):
         self.vocab, self.special, self.window = vocab, special or {}, window
-        self.rank = {pair: k for k, pair in enumerate(merges)}
+        single = byte_symbols()
+        names = [*single, *(s + WORD_END for s in single), *(a + b for a, b in merges)]
+        number = {name: k for k, name in reversed(list(enumerate(names)))}
+        self.none = len(names)
+        self.becomes = {number[a] << 20 | number[b]: 512 + k for k, (a, b) in reversed(list(enumerate(merges)))}
+        self.ids = [vocab[name] for name in names]
+        self.widths = [len(name.removesuffix(WORD_END)) for name in names]
         self.lookahead = sufficient_lookahead(merges)
-        self.symbols = byte_symbols()
         self.special_parts = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.runs = Memo(self._encode_run, limit=500_000)
-        self.pieces = Memo(self._encode_piece, limit=500_000)
 
     @classmethod
     def from_file(cls, path: str) -> Encoder:
@@ -81,22 +88,22 @@ class Encoder:
         merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
         return cls(model["vocab"], merges, {x["content"]: x["id"] for x in told["added_tokens"]})
 
-    def merge(self, symbols: list[str]) -> list[str]:
+    def merge(self, symbols: list[int]) -> list[int]:
         """Applies the merges to ``symbols``, earliest first, each from left to right."""
-        rank, none = self.rank.get, len(self.rank)
-        ranks = [rank(pair, none) for pair in zip(symbols, symbols[1:], strict=False)]
-        while ranks and (best := min(ranks)) < none:
-            i = ranks.index(best)
-            symbols[i] += symbols.pop(i + 1)
-            del ranks[i]
+        becomes, none = self.becomes.get, self.none
+        following = [becomes(a << 20 | b, none) for a, b in zip(symbols, symbols[1:], strict=False)]
+        while following and (best := min(following)) < none:
+            i = following.index(best)
+            symbols[i] = best
+            del symbols[i + 1], following[i]
             if i:
-                ranks[i - 1] = rank((symbols[i - 1], symbols[i]), none)
-            if i < len(ranks):
-                ranks[i] = rank((symbols[i], symbols[i + 1]), none)
+                following[i - 1] = becomes(symbols[i - 1] << 20 | best, none)
+            if i < len(following):
+                following[i] = becomes(best << 20 | symbols[i + 1], none)
         return symbols
 
-    def transduce(self, symbols: Iterable[str]) -> Iterator[str]:
-        """The tokens of one run of any length, each as soon as it can't change any more."""
+    def transduce(self, symbols: Iterable[int]) -> Iterator[int]:
+        """The merged symbols of one run of any length, each as soon as it can't change any more."""
         source, held, ended = iter(symbols), [], False
         while not ended or held:
             while not ended and len(held) < self.window + self.lookahead:
@@ -106,27 +113,17 @@ class Encoder:
                     held.append(symbol)
             stable = len(held) if ended else len(held) - self.lookahead
             done = 0
-            for token in self.merge(held[:]):
-                width = len(token.removesuffix(WORD_END))
-                if done + width > stable:
+            for merged in self.merge(held[:]):
+                if done + self.widths[merged] > stable:
                     break
-                done += width
-                yield token
+                done += self.widths[merged]
+                yield merged
             del held[:done]
 
     def _encode_run(self, run: str) -> tuple[int, ...]:
-        symbols = [self.symbols[b] for b in run.encode("utf-8", "replace")]
-        symbols[-1] += WORD_END
-        tokens = self.transduce(symbols) if len(symbols) > self.window else self.merge(symbols)
-        return tuple(map(self.vocab.__getitem__, tokens))
-
-    def _encode_piece(self, piece: str) -> tuple[int, ...]:
-        """The ids of text without white space."""
-        # Lower case is taken letter by letter: a sigma at a word's end is no exception.
-        text = piece.lower() if piece.isascii() else unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()
-        if text.isalpha() and text.isascii():
-            return self.runs[text]
-        return tuple(chain.from_iterable(map(self.runs.__getitem__, RUNS.findall(text))))
+        symbols = list(run.encode("utf-8", "replace"))
+        symbols[-1] += 256
+        return tuple([self.ids[x] for x in (self.transduce(symbols) if len(symbols) > self.window else self.merge(symbols))])
 
     def encode(self, text: str) -> list[int]:
         if self.special_parts and "<|" in text:
@@ -135,8 +132,9 @@ class Encoder:
         return self.encode_plain(text)
 
     def encode_plain(self, text: str) -> list[int]:
-        pieces = WHITE_SPACE.split(text) if OTHER_SPLITS.search(text) else text.split()
-        return list(chain.from_iterable(map(self.pieces.__getitem__, pieces)))
+        # Lower case is taken letter by letter: a sigma at a word's end is no exception.
+        text = text.lower() if text.isascii() else unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        return list(chain.from_iterable(map(self.runs.__getitem__, RUNS.findall(text))))
 
 
 class Decoder:

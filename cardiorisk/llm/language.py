@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import re
+import string
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -24,6 +25,8 @@ from cardiorisk.llm.sampling import labelled_sample
 
 LETTERS = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
+#: Common characters between words become blanks first: "word," and "word" are then one key.
+BLANKS = str.maketrans(dict.fromkeys(string.punctuation + string.digits, " "))
 STOP = b" "  # ends each word; pieces that close a word carry it
 
 
@@ -129,7 +132,7 @@ class LanguageModel:
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         names, best = [], []
         for at in range(0, len(texts), 500):
-            split = [(t or "").lower().split() for t in texts[at : at + 500]]
+            split = [(t or "").lower().translate(BLANKS).split() for t in texts[at : at + 500]]
             if len(self.rows) > self.limit:
                 self.rows, self.scores = {}, self.scores[:0]
             known = self.rows
