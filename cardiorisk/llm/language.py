@@ -26,7 +26,8 @@ from cardiorisk.llm.sampling import labelled_sample
 LETTERS = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
 #: Common characters between words become blanks first: "word," and "word" are then one key.
-BLANKS = str.maketrans(dict.fromkeys(string.punctuation + string.digits, " "))
+COMMON = (string.punctuation + string.digits).encode()
+BLANKS = bytes.maketrans(COMMON, b" " * len(COMMON))
 STOP = b" "  # ends each word; pieces that close a word carry it
 
 
@@ -37,7 +38,7 @@ class Pieces:
     substrings are looked up by rolling hash in tables without collisions.
     """
 
-    SLOTS, STEP, TURN = 1 << 20, np.uint64(1_099_511_628_211), np.uint64(0x9E3779B97F4A7C15)
+    SLOTS, STEP, TURN = 1 << 22, np.uint64(1_099_511_628_211), np.uint64(0x9E3779B97F4A7C15)
 
     def __init__(self, path: str, longest: int = 12):
         with open(path, encoding="utf-8") as f:
@@ -64,14 +65,15 @@ class Pieces:
         return value[0]
 
     def _slots(self, hashes: np.ndarray, table: int) -> np.ndarray:
-        return ((hashes * (self.TURN + np.uint64(2 * table))) >> np.uint64(44)).astype(np.int64)
+        return ((hashes * (self.TURN + np.uint64(2 * table))) >> np.uint64(42)).astype(np.int64)
 
     def _find(self, hashes: np.ndarray) -> np.ndarray:
         """Piece ids; ``size`` where there is no such piece."""
         ids = np.full(len(hashes), self.size, np.int32)
         for k, table in enumerate(self.tables):
             found = table[self._slots(hashes, k)]
-            ids = np.where(self.hashes[found] == hashes, found, ids)
+            same = self.hashes[found] == hashes
+            ids[same] = found[same]
         return ids
 
     def cuts(self, words: list[str]) -> Iterator[tuple[np.ndarray, dict[int, list[tuple[int, np.ndarray]]]]]:
@@ -110,7 +112,7 @@ class LanguageModel:
 
     def __init__(self, pieces: Pieces, languages: list[str], prob: np.ndarray, prior: np.ndarray, limit: int = 600_000):
         self.pieces, self.languages, self.prob, self.prior, self.limit = pieces, languages, prob, prior, limit
-        self.rows: dict[str, int] = {}
+        self.rows: dict[bytes, int] = {}
         self.scores = np.zeros((0, len(languages)))
 
     def word_scores(self, words: list[str]) -> np.ndarray:
@@ -120,19 +122,21 @@ class LanguageModel:
             out[places] = np.log(sums[-1]) + scale
         return out
 
-    def learn(self, tokens: list[str]) -> None:
+    def learn(self, tokens: list[bytes]) -> None:
         """Scores for text between white space: the sum over its runs of letters."""
-        runs = [LETTERS.findall(t) for t in tokens]
+        runs = [LETTERS.findall(t.decode()) for t in tokens]
         words = list({w for own in runs for w in own})
         place = {w: k for k, w in enumerate(words)}
         scores = self.word_scores(words)
-        new = np.array([scores[[place[w] for w in own]].sum(axis=0) if len(own) != 1 else scores[place[own[0]]] for own in runs])
+        new = np.zeros((len(tokens), len(self.languages)))
+        owners = np.repeat(np.arange(len(tokens)), [len(own) for own in runs])
+        np.add.at(new, owners, scores[[place[w] for own in runs for w in own]])
         self.scores = np.concatenate([self.scores, new])
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         names, best = [], []
         for at in range(0, len(texts), 500):
-            split = [(t or "").lower().translate(BLANKS).split() for t in texts[at : at + 500]]
+            split = [(t or "").lower().encode("utf-8", "replace").translate(BLANKS).split() for t in texts[at : at + 500]]
             if len(self.rows) > self.limit:
                 self.rows, self.scores = {}, self.scores[:0]
             known = self.rows
