@@ -50,6 +50,9 @@ class Pieces:
         for k, t in spelled.items():
             if len(t) <= longest:
                 self.hashes[k] = self._hashes(np.frombuffer(t, np.uint8))
+        self._fill_tables()
+
+    def _fill_tables(self) -> None:
         left, self.tables = np.flatnonzero(self.hashes), []
         while len(left):  # what collides in one table goes to the next
             table = np.full(self.SLOTS, self.size, np.int32)
@@ -58,6 +61,14 @@ class Pieces:
             left = left[table[slots] != left]
             self.tables.append(table)
 
+    def __getstate__(self) -> dict:
+        return {k: v for k, v in self.__dict__.items() if k != "tables"}
+
+    def __setstate__(self, state: dict) -> None:
+        """The tables are mostly empty: each worker fills its own."""
+        self.__dict__.update(state)
+        self._fill_tables()
+
     def _hashes(self, spelled: np.ndarray) -> np.uint64:
         value = np.zeros(1, np.uint64)
         for byte in spelled:
