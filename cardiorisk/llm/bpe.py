@@ -78,7 +78,7 @@ class Encoder:
         self.widths = [len(name.removesuffix(WORD_END)) for name in names]
         self.lookahead = sufficient_lookahead(merges)
         self.special_parts = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.runs = Memo(self._encode_run, limit=500_000)
+        self.runs = Memo(self._encode_run, limit=300_000)
 
     @classmethod
     def from_file(cls, path: str) -> Encoder:
@@ -187,7 +187,8 @@ def encode_with(spark: SparkSession, encoder: Encoder) -> Callable[[Column], Col
         own = shared.value
         return pd.Series([own.encode(t or "") for t in texts], dtype=object)
 
-    return encode
+    # Else the planner would encode once for the ids and again for whatever is computed from them.
+    return encode.asNondeterministic()
 
 
 def decode_with(spark: SparkSession, encoder: Encoder, readable: bool = False) -> Callable[[Column], Column]:
@@ -198,6 +199,6 @@ def decode_with(spark: SparkSession, encoder: Encoder, readable: bool = False) -
     @F.pandas_udf("string")
     def decode(ids: pd.Series) -> pd.Series:
         own = shared.value
-        return pd.Series([own.decode(() if x is None else x) for x in ids], dtype=object)
+        return pd.Series([own.decode(() if x is None else x.tolist()) for x in ids], dtype=object)
 
     return decode
