@@ -17,13 +17,14 @@ import codecs
 import json
 import re
 import unicodedata
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 import regex
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from cardiorisk.llm.memo import Memo
 
@@ -31,6 +32,7 @@ from cardiorisk.llm.memo import Memo
 WHITE = "\t-\r \x85\xa0  -     　"
 RUNS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{WHITE}\p{{L}}\p{{N}}]+")
 WORD_END = "</w>"
+SLICE = 250  # rows whose tokens are held at once
 
 
 def byte_symbols() -> list[str]:
@@ -178,27 +180,29 @@ class Decoder:
         return self.feed(ids) + self.end()
 
 
-def encode_with(spark: SparkSession, encoder: Encoder) -> Callable[[Column], Column]:
-    """A column function: text to an array of ids; null counts as empty."""
-    shared = spark.sparkContext.broadcast(encoder)
+def tokenize(docs: DataFrame, encoder: Encoder, readable: bool = False) -> DataFrame:
+    """``docs`` with the token ``ids`` of each ``text`` and what they decode to, ``decoded``.
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        own = shared.value
-        return pd.Series([own.encode(t or "") for t in texts], dtype=object)
-
-    # Else the planner would encode once for the ids and again for whatever is computed from them.
-    return encode.asNondeterministic()
-
-
-def decode_with(spark: SparkSession, encoder: Encoder, readable: bool = False) -> Callable[[Column], Column]:
-    """A column function: an array of ids to its text; null counts as empty."""
+    Whole texts are encoded; null counts as empty.  Other columns are kept; any
+    already named ``ids`` or ``decoded`` are replaced.  Rows pass through in small
+    slices, so memory doesn't grow with the size of a batch.
+    """
+    docs = docs.drop("ids", "decoded")
     tokens = {k: t for t, k in chain(encoder.vocab.items(), encoder.special.items())}
-    shared = spark.sparkContext.broadcast(Decoder(tokens, encoder.special.values(), readable))
-
-    @F.pandas_udf("string")
-    def decode(ids: pd.Series) -> pd.Series:
-        own = shared.value
-        return pd.Series([own.decode(() if x is None else x.tolist()) for x in ids], dtype=object)
-
-    return decode
+    shared = docs.sparkSession.sparkContext.broadcast((encoder, Decoder(tokens, encoder.special.values(), readable)))
+    place = docs.columns.index("text")
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, decoder = shared.value
+        for batch in batches:
+            for at in range(0, batch.num_rows, SLICE):
+                part = batch.slice(at, SLICE)
+                ids = [own.encode(t or "") for t in part.column(place).to_pylist()]
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                values = pa.array(np.fromiter(chain.from_iterable(ids), np.int32, ends[-1]))
+                decoded = pa.array(map(decoder.decode, ids), pa.string())
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, pa.ListArray.from_arrays(pa.array(ends), values), decoded], names=[*part.schema.names, "ids", "decoded"]
+                )
+
+    return docs.mapInArrow(convert, StructType([*docs.schema.fields, StructField("ids", ArrayType(IntegerType())), StructField("decoded", StringType())]))

@@ -45,12 +45,11 @@ def identify_languages(spark: SparkSession, data_dir: str, vocabulary: str | Non
 def encode_documents(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Per document: how many tokens it has, and digests of its ids and of the text decoded from them."""
     encoder = bpe.Encoder.from_file(_vocabulary(vocabulary))
-    encoded = _table(spark, data_dir, "documents").select("doc_id", bpe.encode_with(spark, encoder)("text").alias("ids"))
-    return encoded.select(
+    return bpe.tokenize(_table(spark, data_dir, "documents").select("doc_id", "text"), encoder).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode_with(spark, encoder)("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

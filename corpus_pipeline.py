@@ -43,8 +43,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, and the text that they decode to."""
     encoder = bpe.Encoder.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    encoded = docs.select("doc_id", "lang", "source", bpe.encode_with(spark, encoder)("text").alias("ids"))
-    return encoded.withColumn("decoded", bpe.decode_with(spark, encoder, readable=True)("ids"))
+    return bpe.tokenize(docs, encoder, readable=True).drop("text")
 
 
 STAGES = [
