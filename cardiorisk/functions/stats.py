@@ -129,6 +129,8 @@ def student_t_two_sided(t: float, df: float) -> float:
         return float("nan")
     if math.isinf(t):
         return 0.0
+    if df > 1e6:  # the continued fraction is slow to settle here; the normal tail is within 1e-12
+        return 2.0 * normal_upper_tail(abs(t) * (1.0 - 0.25 / df) / math.sqrt(1.0 + t * t / (2.0 * df)))
     x = df / (df + t * t)
     return regularized_beta(df / 2.0, 0.5, x)
 

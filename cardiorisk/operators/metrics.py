@@ -191,7 +191,7 @@ def roc_auc(scores: DataFrame, group_cols: list[str]) -> DataFrame:
         *group_cols,
         "positives",
         "negatives",
-        F.when((F.col("positives") > 0) & (F.col("negatives") > 0), F.col("__u") / (F.col("positives") * F.col("negatives"))).alias("auc"),
+        F.when((F.col("positives") > 0) & (F.col("negatives") > 0), F.col("__u") / (F.col("positives").cast("double") * F.col("negatives"))).alias("auc"),
     )
 
 

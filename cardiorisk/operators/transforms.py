@@ -45,8 +45,7 @@ def apply_fill(df: DataFrame, fills: dict[str, float | None]) -> DataFrame:
 def fit_levels(df: DataFrame, columns: list[str]) -> dict[str, list[str]]:
     """Sorted (binary order) canonical levels of each coded text column.
 
-    Only the distinct levels reach the driver; a column with more than
-    ``10_000`` levels is not a coded column and is refused.
+    Each level becomes a column, so the levels fit the driver as column names do.
     """
     out = {}
     for c in columns:
@@ -55,11 +54,8 @@ def fit_levels(df: DataFrame, columns: list[str]) -> dict[str, list[str]]:
             .where(F.col("v").isNotNull())
             .distinct()
             .orderBy("v")
-            .limit(10_001)
             .collect()
         )
-        if len(rows) > 10_000:
-            raise ValueError(f"column {c} has too many levels to one-hot encode")
         out[c] = [r["v"] for r in rows]
     return out
 

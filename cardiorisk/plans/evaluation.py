@@ -7,8 +7,6 @@ Scores repeated in full count once and failed (null) scores are left out.
 
 from __future__ import annotations
 
-import glob
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -231,10 +229,9 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def write_report_csv(df: DataFrame, path: str) -> str:
-    """Write a small report as one headed CSV file; returns the file path."""
+def write_report_csv(df: DataFrame, path: str) -> None:
+    """Write a small report as one headed CSV file in the folder ``path``."""
     df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
-    return glob.glob(os.path.join(path, "part-*.csv"))[0] if "://" not in path else path
 
 
 def model_comparison_report(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
