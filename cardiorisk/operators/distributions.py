@@ -17,15 +17,21 @@ from pyspark.sql import functions as F
 from cardiorisk.functions.stats import norm_ppf
 from cardiorisk.operators.profile import long_values
 
+POSITIONS = 1 << 16  # positions of one value expanded at once
+
+
 def quartiles() -> Column:
     return F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
 
 
 def equal_width_bin(value: Column, lo: Column, width: Column, n_bins: int) -> Column:
-    """1-based bin of ``value`` in ``n_bins`` equal bins from ``lo``; the maximum
-    falls in the last bin rather than one past it."""
-    raw = F.floor((value - lo) / width).cast("int") + F.lit(1)
-    return F.least(F.greatest(raw, F.lit(1)), F.lit(n_bins))
+    """1-based bin of ``value`` in ``n_bins`` equal bins from ``lo``: bin b holds
+    [lo + (b-1) width, lo + b width), the last one also the maximum.
+
+    The quotient may round across an edge, so it is held against the edges themselves."""
+    raw = F.floor((value - lo) / width)
+    raw = raw + F.when(value >= lo + (raw + 1) * width, 1).when(value < lo + raw * width, -1).otherwise(0)
+    return F.least(F.greatest(raw.cast("int") + F.lit(1), F.lit(1)), F.lit(n_bins))
 
 
 def class_histogram(df: DataFrame, columns: list[str], n_bins: int = 30, label: str = "TenYearCHD") -> DataFrame:
@@ -96,7 +102,8 @@ def class_kde(df: DataFrame, columns: list[str], n_points: int = 1000, label: st
     norm = F.col("n") * F.col("h") * F.lit(math.sqrt(2.0 * math.pi))
     kern = F.col("mult") * F.exp(-F.pow(F.col("x") - F.col("value"), 2) / (2.0 * F.col("h") * F.col("h")))
     return (
-        grid.join(distinct, ["column_name", "label"])
+        # Columns x classes x points rows, however large the table: safe to broadcast.
+        distinct.join(F.broadcast(grid), ["column_name", "label"])
         .groupBy("column_name", "label", "point", "x", "n", "h")
         .agg(F.sum(kern).alias("ksum"))
         .select("column_name", "label", F.col("point").cast("int").alias("point"), "x", (F.col("ksum") / norm).alias("density"))
@@ -262,7 +269,8 @@ def _ranked_positions(vals: DataFrame, group_cols: list[str]) -> DataFrame:
 
     Values are first collapsed to distinct (value, count) pairs; the running
     count is a window over those distinct values only.  Each distinct value
-    then expands back into its positions, so output size equals input size.
+    then expands back into its positions, so output size equals input size; a
+    value that most rows share does so in runs of bounded length, dealt to all tasks.
     """
     from pyspark.sql import Window
 
@@ -271,11 +279,12 @@ def _ranked_positions(vals: DataFrame, group_cols: list[str]) -> DataFrame:
     cum = distinct.withColumn("upto", F.sum("mult").over(w)).withColumn(
         "n", F.sum("mult").over(Window.partitionBy(*group_cols))
     )
-    return cum.select(
-        *group_cols,
-        "value",
-        "n",
-        F.explode(F.sequence(F.col("upto") - F.col("mult") + 1, F.col("upto"))).alias("position"),
+    first = F.col("upto") - F.col("mult") + 1
+    runs = cum.select(*group_cols, "value", "n", "upto", F.explode(F.sequence(first, F.col("upto"), F.lit(POSITIONS))).alias("start"))
+    tasks = int(vals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    last = F.least(F.col("start") + (POSITIONS - 1), F.col("upto"))
+    return runs.repartition(tasks, *group_cols, "start").select(
+        *group_cols, "value", "n", F.explode(F.sequence("start", last)).alias("position")
     )
 
 
@@ -291,11 +300,12 @@ def filliben_point(position: Column, n: Column) -> Column:
 
 def probability_plot(vals: DataFrame, group_cols: list[str]) -> tuple[DataFrame, DataFrame]:
     """Ordered values against normal quantiles with the fitted line and r."""
-    pos = _ranked_positions(vals, group_cols)
+    # The plotting position is a column of its own: the quantile refers to it many times.
+    pos = _ranked_positions(vals, group_cols).withColumn("m", filliben_point(F.col("position").cast("double"), F.col("n").cast("double")))
     pts = pos.select(
         *group_cols,
         F.col("position").cast("bigint").alias("position"),
-        norm_ppf(filliben_point(F.col("position").cast("double"), F.col("n").cast("double"))).alias("theoretical"),
+        norm_ppf(F.col("m")).alias("theoretical"),
         F.col("value").alias("observed"),
     )
     fit = pts.groupBy(*group_cols).agg(
@@ -373,13 +383,13 @@ def pair_density(df: DataFrame, columns: list[str], n_bins: int = 20, label: str
     a = F.element_at("__v", F.element_at(ia, F.col("__p")))
     b = F.element_at("__v", F.element_at(ib, F.col("__p")))
 
-    def bin_at(x, lo, w, const):
-        raw = F.floor((x - F.element_at(lo, F.col("__p"))) / F.element_at(w, F.col("__p"))).cast("int") + 1
-        return F.when(F.element_at(const, F.col("__p")), F.lit(1)).otherwise(F.least(F.greatest(raw, F.lit(1)), F.lit(n_bins)))
-
-    cells = ex.where(a.isNotNull() & b.isNotNull()).select(
-        "label", "__p", bin_at(a, alo, aw, ac).alias("bin_a"), bin_at(b, blo, bw, bc).alias("bin_b")
+    at = lambda table: F.element_at(table, F.col("__p"))
+    placed = ex.where(a.isNotNull() & b.isNotNull()).select(
+        "label", "__p", a.alias("a"), at(alo).alias("alo"), at(aw).alias("aw"), at(ac).alias("ac"),
+        b.alias("b"), at(blo).alias("blo"), at(bw).alias("bw"), at(bc).alias("bc"),
     )
+    bin_of = lambda x: F.when(F.col(f"{x}c"), F.lit(1)).otherwise(equal_width_bin(F.col(x), F.col(f"{x}lo"), F.col(f"{x}w"), n_bins))
+    cells = placed.select("label", "__p", bin_of("a").alias("bin_a"), bin_of("b").alias("bin_b"))
     counts = cells.groupBy("__p", "label", "bin_a", "bin_b").agg(F.count(F.lit(1)).alias("row_count"))
     names = df.sparkSession.createDataFrame(
         [(k + 1, cols[i], cols[j]) for k, (i, j) in enumerate(pairs)], "__p int, col_a string, col_b string"

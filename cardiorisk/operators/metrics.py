@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardiorisk.operators.distributions import equal_width_bin
+
 N_BUCKETS = 1024
 
 
@@ -273,10 +275,9 @@ def score_histogram(scores: DataFrame, group_cols: list[str], n_bins: int = 20)
         F.when(same, F.col("vmin") - 0.5).otherwise(F.col("vmin")).alias("lo"),
         F.when(same, F.col("vmax") + 0.5).otherwise(F.col("vmax")).alias("hi"),
     ).withColumn("w", (F.col("hi") - F.col("lo")) / F.lit(float(n_bins)))
-    raw = F.floor((F.col("prob") - F.col("lo")) / F.col("w")).cast("int") + 1
     counts = (
         scores.join(F.broadcast(stats), group_cols)
-        .groupBy(*group_cols, F.least(F.greatest(raw, F.lit(1)), F.lit(n_bins)).alias("bin"))
+        .groupBy(*group_cols, equal_width_bin(F.col("prob"), F.col("lo"), F.col("w"), n_bins).alias("bin"))
         .agg(F.count(F.lit(1)).alias("row_count"))
     )
     grid = stats.select("*", F.explode(F.sequence(F.lit(1), F.lit(n_bins))).alias("bin"))

@@ -1,72 +1,144 @@
-"""Exact k-nearest-neighbour search as a pruned join, and an LSH variant.
+"""Nearest neighbours, exact and approximate, in cells around centres.
 
-Exact search never forms all query x reference pairs.  Every vector is
-projected on the principal axis of the references (|p(x) - p(y)| is at most
-the Euclidean and the Manhattan distance between x and y).  References are
-cut into equal-count slabs along that axis.
+References are grouped around centres drawn from them.  A query first meets the
+cells with the nearest centres; its k-th distance there bounds the true one.
+By the triangle inequality a cell can only hold something nearer if the
+distance to its centre, less the cell's reach, is within that bound: the exact
+search then visits exactly those cells, the approximate one stops before.
 
-1. A first pass compares each query with the references of its own and the
-   adjacent slabs; its k-th distance there is an upper bound ``r`` on the
-   true k-th distance.
-2. The exact pass joins each query only with the slabs overlapping
-   [p - r, p + r], keeps pairs with |dp| <= r, and takes the k closest.
-
-Any reference outside that band is provably farther than ``r``, so the
-result is exact; the work is the band population, not all pairs.
+Queries and references meet in tiles of bounded size, compared with NumPy; a
+tile returns at most k rows a query, never its pairs.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardiorisk.operators.splits import seeded_hash
 
+TILE = 4096  # rows of either side that meet in one task
+SLICE = 1 << 21  # distances held at once
 
-def principal_axis(refs: DataFrame, vec: str, dim: int) -> np.ndarray:
-    """First principal direction of the reference vectors (MLlib PCA, one tree aggregate)."""
-    from pyspark.ml.feature import PCA
-    from pyspark.ml.functions import array_to_vector
 
-    rows = refs.select(array_to_vector(F.transform(F.col(vec), lambda x: F.coalesce(x, F.lit(0.0)))).alias("__v"))
-    if dim < 2:
-        return np.ones(max(dim, 1))
-    model = PCA(k=1, inputCol="__v", outputCol="__pc").fit(rows)
-    axis = np.asarray(model.pc.toArray())[:, 0]
-    if not np.all(np.isfinite(axis)) or not np.any(axis):
-        axis = np.zeros(dim)
-        axis[0] = 1.0
-    return axis / np.linalg.norm(axis)
+def distances(a: np.ndarray, b: np.ndarray, metric: str) -> np.ndarray:
+    """Distance of every row of ``a`` from every row of ``b``, summed axis by axis (equal rows are exactly 0 apart)."""
+    total = np.zeros((len(a), len(b)))
+    for x, y in zip(a.T, b.T, strict=True):
+        gap = x[:, None] - y[None, :]
+        total += np.abs(gap) if metric == "manhattan" else gap * gap
+    return total if metric == "manhattan" else np.sqrt(total)
 
 
-def project(vec: str, axis: np.ndarray) -> Column:
-    acc = F.lit(0.0)
-    for j, a in enumerate(axis):
-        acc = acc + F.lit(float(a)) * F.col(vec)[j]
-    return acc
+def _matrix(vectors: pd.Series, dim: int) -> np.ndarray:
+    return np.array([list(v) for v in vectors], dtype=float).reshape(len(vectors), dim)
 
 
-def distance(a: str, b: str, metric: str = "euclidean") -> Column:
-    if metric == "manhattan":
-        return F.aggregate(F.zip_with(F.col(a), F.col(b), lambda x, y: F.abs(x - y)), F.lit(0.0), lambda s, v: s + v)
-    sq = F.aggregate(F.zip_with(F.col(a), F.col(b), lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda s, v: s + v)
-    return F.sqrt(sq)
+def _centres(refs: DataFrame, key: str, vec: str, n: int) -> np.ndarray:
+    """``n`` references chosen by a hash of their key."""
+    rows = refs.select(vec, seeded_hash(11, key).alias("__h"), key).orderBy("__h", key).limit(n).collect()
+    return np.array([r[vec] for r in rows], dtype=float)
 
 
-def _with_slabs(df: DataFrame, cols: dict[str, str], edges: list[float]) -> DataFrame:
-    """Add a slab index per input column (MLlib Bucketizer: a binary search per value).
+def _nearest_cells(vec: Column, centres: np.ndarray, metric: str, visit: int) -> Column:
+    """The ``visit`` cells with the nearest centres: array of (cell, gap), nearest first."""
 
-    The index is monotone in the value, which is all the band logic needs.
-    """
-    from pyspark.ml.feature import Bucketizer
+    @F.pandas_udf("array<struct<cell:int,gap:double>>")
+    def nearest(vectors: pd.Series) -> pd.Series:
+        out = []
+        step = max(1, SLICE // len(centres))
+        for at in range(0, len(vectors), step):
+            gaps = distances(_matrix(vectors[at : at + step], centres.shape[1]), centres, metric)
+            order = np.argsort(gaps, axis=1, kind="stable")[:, :visit]
+            out += [[{"cell": int(c), "gap": float(g[c])} for c in cells] for g, cells in zip(gaps, order, strict=True)]
+        return pd.Series(out)
+
+    return nearest(vec)
+
+
+def _further_cells(vec: Column, bound: Column, centres: np.ndarray, reach: np.ndarray, metric: str, visited: int) -> Column:
+    """Cells beyond the ``visited`` nearest that may hold something within ``bound``."""
+
+    @F.pandas_udf("array<int>")
+    def further(vectors: pd.Series, bounds: pd.Series) -> pd.Series:
+        out = []
+        step = max(1, SLICE // len(centres))
+        for at in range(0, len(vectors), step):
+            gaps = distances(_matrix(vectors[at : at + step], centres.shape[1]), centres, metric)
+            order = np.argsort(gaps, axis=1, kind="stable")[:, :visited]
+            # The slack covers the rounding of the three distances.
+            open_ = (gaps - reach) * (1 - 1e-9) <= bounds[at : at + step].to_numpy()[:, None] * (1 + 1e-9) + 1e-9
+            np.put_along_axis(open_, order, False, axis=1)
+            out += [np.flatnonzero(row).tolist() for row in open_]
+        return pd.Series(out)
+
+    return further(vec, bound)
 
-    if not edges:
-        return df.withColumns({out: F.lit(0) for out in cols.values()})
-    splits = [float("-inf")] + edges + [float("inf")]
-    b = Bucketizer(splitsArray=[splits] * len(cols), inputCols=list(cols), outputCols=list(cols.values()), handleInvalid="keep")
-    out = b.transform(df)
-    return out.withColumns({c: F.col(c).cast("int") for c in cols.values()})
+
+def _meet(asked: DataFrame, given: DataFrame, k: int, dim: int, metric: str, exclude_self: bool, keep: list[str]) -> DataFrame:
+    """(qid, rid, dist, ``keep``): for each query and tile of its cells, the ``k`` nearest references.
+
+    ``asked`` holds (qid, qv, cell), a row for each cell to visit; ``given``
+    (rid, rv, cell, ``keep``).  Cells with many rows on either side are cut into tiles.
+    """
+    tiles = lambda df, name: df.groupBy("cell").agg(F.ceil(F.count("*") / TILE).cast("int").alias(name))
+    # One row per cell: their number grows with the root of the references.
+    shape = F.broadcast(tiles(asked, "chunks").join(tiles(given, "parts"), "cell"))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    place = lambda key, n: F.pmod(seeded_hash(13, key), F.col(n)).cast("int")
+    left = asked.join(shape, "cell").select("qid", "qv", "cell", place("qid", "chunks").alias("chunk"), every("parts").alias("part"))
+    right = given.join(shape, "cell").select("rid", "rv", *keep, "cell", place("rid", "parts").alias("part"), every("chunks").alias("chunk"))
+    schema = T.StructType([asked.schema["qid"], given.schema["rid"], T.StructField("dist", T.DoubleType()), *[given.schema[c] for c in keep]])
+
+    def nearest(queries: pd.DataFrame, refs: pd.DataFrame) -> pd.DataFrame:
+        refs = refs.sort_values("rid", ignore_index=True)  # equal distances go to the smaller key
+        found = [pd.DataFrame({f.name: [] for f in schema})]
+        if len(queries) and len(refs):
+            b, rids, qids = _matrix(refs["rv"], dim), refs["rid"].to_numpy(), queries["qid"].to_numpy()
+            step = max(1, SLICE // len(refs))
+            for at in range(0, len(queries), step):
+                d = distances(_matrix(queries["qv"][at : at + step], dim), b, metric)
+                if exclude_self:
+                    d[qids[at : at + step, None] == rids[None, :]] = np.inf
+                limit = np.partition(d, min(k, d.shape[1]) - 1, axis=1)[:, min(k, d.shape[1]) - 1]
+                rows, cols = np.nonzero((d <= limit[:, None]) & (d < np.inf))
+                order = np.lexsort((cols, d[rows, cols], rows))
+                rows, cols = rows[order], cols[order]
+                first = np.arange(len(rows)) - np.searchsorted(rows, rows) < k
+                rows, cols = rows[first], cols[first]
+                hits = refs.loc[cols, ["rid", *keep]].reset_index(drop=True)
+                found.append(hits.assign(qid=qids[at : at + step][rows], dist=d[rows, cols]))
+        return pd.concat(found[1:] or found)[[f.name for f in schema]]
+
+    return left.groupBy("cell", "part", "chunk").cogroup(right.groupBy("cell", "part", "chunk")).applyInPandas(nearest, schema)
+
+
+def _search(queries, refs, k, dim, qkey, rkey, vec, metric, exclude_self, keep, cell_rows, visit, exact) -> DataFrame:
+    r = refs.select(F.col(rkey).alias("rid"), F.col(vec).alias("rv"), *keep)
+    q = queries.select(F.col(qkey).alias("qid"), F.col(vec).alias("qv"))
+    n = r.count()
+    centres = _centres(r, "rid", "rv", max(1, min(-(-n // cell_rows), math.ceil(4 * math.sqrt(n)))))
+    if not len(centres):
+        centres = np.zeros((1, dim))
+    given = r.withColumn("__c", _nearest_cells(F.col("rv"), centres, metric, 1)[0]).select("*", "__c.cell", "__c.gap").drop("__c").checkpoint()
+    asked = q.select("qid", "qv", F.explode(_nearest_cells(F.col("qv"), centres, metric, visit)).alias("__c")).select("qid", "qv", "__c.cell")
+    hits = _meet(asked.checkpoint(), given, k, dim, metric, exclude_self, keep)
+    if exact and len(centres) > visit:
+        hits = hits.checkpoint()
+        reach = np.full(len(centres), -np.inf)
+        for row in given.groupBy("cell").agg(F.max("gap").alias("reach")).collect():
+            reach[row["cell"]] = row["reach"]
+        near = hits.groupBy("qid").agg(F.slice(F.sort_array(F.collect_list("dist")), k, 1).alias("d"))
+        bounded = q.join(near, "qid", "left").withColumn("bound", F.coalesce(F.get("d", F.lit(0)), F.lit(float("inf"))))
+        more = bounded.select("qid", "qv", F.explode(_further_cells(F.col("qv"), F.col("bound"), centres, reach, metric, visit)).alias("cell"))
+        hits = hits.unionByName(_meet(more.checkpoint(), given, k, dim, metric, exclude_self, keep))
+    ranked = hits.withColumn("nn_rank", F.row_number().over(Window.partitionBy("qid").orderBy("dist", "rid"))).where(F.col("nn_rank") <= k)
+    return ranked.select(F.col("qid").alias(qkey), F.col("rid").alias(rkey), "dist", *keep, "nn_rank")
 
 
 def exact_knn(
@@ -79,99 +151,38 @@ def exact_knn(
     vec: str = "features",
     metric: str = "euclidean",
     exclude_self: bool = False,
-    n_slabs: int | None = None,
     keep_ref_cols: list[str] | None = None,
-    slab_size: int = 1024,
+    cell_rows: int = 1024,
+    visit: int = 2,
 ) -> DataFrame:
-    """The ``k`` nearest references of every query: (qkey, rkey, dist, nn_rank, ref cols...).
+    """The ``k`` nearest references of every query: (qkey, rkey, dist, ref cols..., nn_rank).
 
     ``exclude_self`` drops pairs with equal keys (a row is not its own
     neighbour).  Ties at the k-th distance are broken by reference key.
-    Slabs hold about ``slab_size`` references (16 to 4096 slabs), so the
-    first pass costs a bounded number of comparisons per query.
+    ``cell_rows`` and ``visit`` shape the work, not the result.
     """
-    keep_ref_cols = keep_ref_cols or []
-    if n_slabs is None:
-        n_refs = refs.count()
-        n_slabs = int(min(4096, max(16, -(-n_refs // slab_size))))
-    axis = principal_axis(refs, vec, dim)
-    r = refs.select(F.col(rkey), F.col(vec).alias("__rv"), project(vec, axis).alias("__rp"), *keep_ref_cols)
-    q = queries.select(F.col(qkey), F.col(vec).alias("__qv"), project(vec, axis).alias("__qp"))
-    probs = [i / n_slabs for i in range(1, n_slabs)]
-    edges = r.agg(F.percentile_approx("__rp", probs, 10000).alias("e")).first()["e"] or []
-    edges = sorted(set(float(e) for e in edges))
-    n_edges = len(edges)
-    r = _with_slabs(r, {"__rp": "__slab"}, edges)
-    q = _with_slabs(q, {"__qp": "__slab"}, edges)
-
-    def pairs(qq: DataFrame) -> DataFrame:
-        j = qq.join(r, "__slab")
-        if exclude_self:
-            j = j.where(F.col(qkey) != F.col(rkey))
-        return j
-
-    # Pass 1: own and adjacent slabs give an upper bound on the k-th distance.
-    near = q.select(qkey, "__qv", "__qp", F.explode(F.sequence(F.col("__slab") - 1, F.col("__slab") + 1)).alias("__slab"))
-    first = pairs(near).select(qkey, distance("__qv", "__rv", metric).alias("d"))
-    wq = Window.partitionBy(qkey).orderBy("d")
-    bound = (
-        first.withColumn("__n", F.row_number().over(wq))
-        .groupBy(qkey)
-        .agg(F.max(F.when(F.col("__n") == k, F.col("d"))).alias("__r"))
-    )
-    inf = F.lit(float("inf"))
-    q2 = q.join(bound, qkey, "left").withColumn("__rad", F.coalesce(F.col("__r"), inf))
-    q2 = q2.withColumn("__lo", F.col("__qp") - F.col("__rad")).withColumn("__hi", F.col("__qp") + F.col("__rad"))
-    q2 = _with_slabs(q2, {"__lo": "__slo", "__hi": "__shi"}, edges)
-    lo_slab = F.coalesce(F.col("__slo"), F.lit(0))
-    hi_slab = F.coalesce(F.col("__shi"), F.lit(n_edges))
-    # Pass 2: every slab overlapping the band [p - r, p + r].
-    band = q2.select(qkey, "__qv", "__qp", "__rad", F.explode(F.sequence(lo_slab, hi_slab)).alias("__slab"))
-    cand = pairs(band).where(F.abs(F.col("__rp") - F.col("__qp")) <= F.col("__rad"))
-    cand = cand.select(qkey, rkey, distance("__qv", "__rv", metric).alias("dist"), "__rad", *keep_ref_cols)
-    cand = cand.where(F.col("dist") <= F.col("__rad")).drop("__rad")
-    w = Window.partitionBy(qkey).orderBy("dist", rkey)
-    return cand.withColumn("nn_rank", F.row_number().over(w)).where(F.col("nn_rank") <= k)
-
-
-def lsh_knn(
+    return _search(queries, refs, k, dim, qkey, rkey, vec, metric, exclude_self, keep_ref_cols or [], cell_rows, visit, True)
+
+
+def near_knn(
     queries: DataFrame,
     refs: DataFrame,
     k: int,
+    dim: int,
     qkey: str = "qid",
     rkey: str = "rid",
     vec: str = "features",
-    bucket_length: float = 2.0,
-    num_tables: int = 8,
-    seed: int = 42,
+    metric: str = "euclidean",
     keep_ref_cols: list[str] | None = None,
+    cell_rows: int = 512,
+    visit: int = 12,
 ) -> DataFrame:
-    """Approximate k nearest references by Euclidean LSH (random projections).
+    """As :func:`exact_knn`, but among the references of the ``visit`` nearest cells alone.
 
-    A candidate pair shares at least one bucket of ``num_tables`` hash
-    tables; candidates are re-ranked by exact distance.  Recall rises with
-    ``num_tables`` and ``bucket_length``.
+    The share of references compared is about ``visit * cell_rows`` over their
+    number; recall rises with ``visit``.
     """
-    from pyspark.ml.feature import BucketedRandomProjectionLSH
-    from pyspark.ml.functions import array_to_vector, vector_to_array
-
-    keep_ref_cols = keep_ref_cols or []
-    lsh = BucketedRandomProjectionLSH(inputCol="__v", outputCol="__h", bucketLength=bucket_length, numHashTables=num_tables, seed=seed)
-    def safe(c):
-        # Spark may convert before an upstream completeness filter applies: never pass nulls.
-        return array_to_vector(F.transform(F.col(c), lambda x: F.coalesce(x, F.lit(0.0))))
-
-    rv = refs.select(F.col(rkey), F.col(vec).alias("__rv"), safe(vec).alias("__v"), *keep_ref_cols)
-    model = lsh.fit(rv)
-    qv = queries.select(F.col(qkey), F.col(vec).alias("__qv"), safe(vec).alias("__v"))
-    rh = model.transform(rv).select(F.col(rkey), "__rv", *keep_ref_cols, F.posexplode("__h").alias("__t", "__hv"))
-    qh = model.transform(qv).select(F.col(qkey), "__qv", F.posexplode("__h").alias("__t", "__hv"))
-    rh = rh.withColumn("__b", vector_to_array("__hv")[0]).drop("__hv")
-    qh = qh.withColumn("__b", vector_to_array("__hv")[0]).drop("__hv")
-    cand = qh.join(rh, ["__t", "__b"]).select(qkey, rkey, "__qv", "__rv", *keep_ref_cols).dropDuplicates([qkey, rkey])
-    cand = cand.select(qkey, rkey, distance("__qv", "__rv").alias("dist"), *keep_ref_cols)
-    w = Window.partitionBy(qkey).orderBy("dist", rkey)
-    return cand.withColumn("nn_rank", F.row_number().over(w)).where(F.col("nn_rank") <= k)
+    return _search(queries, refs, k, dim, qkey, rkey, vec, metric, False, keep_ref_cols or [], cell_rows, visit, False)
 
 
 def row_keys(df: DataFrame, key: str, seed: int = 7) -> DataFrame:

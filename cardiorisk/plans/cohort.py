@@ -237,7 +237,7 @@ s AS (SELECT column_name, label, n, class_mean,
              CASE WHEN vmin = vmax THEN vmin - 0.5 ELSE vmin END AS lo,
              CASE WHEN vmin = vmax THEN vmax + 0.5 ELSE vmax END AS hi FROM s0),
 s2 AS (SELECT *, (hi - lo) / 30.0 AS w FROM s),
-b AS (SELECT v.column_name, v.label, least(greatest(CAST(floor((value - lo) / w) AS INTEGER) + 1, 1), 30) AS bin
+b AS (SELECT v.column_name, v.label, len(list_filter(range(1, 30), lambda k: value >= lo + k * w)) + 1 AS bin
       FROM v JOIN s2 USING (column_name, label)),
 c AS (SELECT column_name, label, bin, count(*) AS row_count FROM b GROUP BY 1, 2, 3),
 g AS (SELECT s2.*, CAST(bin AS INTEGER) AS bin FROM s2, range(1, 31) t(bin))
@@ -373,8 +373,8 @@ PAIR_DENSITY_SQL = f"""
 WITH v AS ({_PAIR_UNION}),
 r AS (SELECT col_a, col_b, min(a) AS alo, max(a) AS ahi, min(b) AS blo, max(b) AS bhi FROM v GROUP BY 1, 2),
 c AS (SELECT v.col_a, v.col_b, label,
-        CASE WHEN ahi = alo THEN 1 ELSE least(greatest(CAST(floor((a - alo) / ((ahi - alo) / 20.0)) AS INTEGER) + 1, 1), 20) END AS bin_a,
-        CASE WHEN bhi = blo THEN 1 ELSE least(greatest(CAST(floor((b - blo) / ((bhi - blo) / 20.0)) AS INTEGER) + 1, 1), 20) END AS bin_b
+        CASE WHEN ahi = alo THEN 1 ELSE len(list_filter(range(1, 20), lambda k: a >= alo + k * ((ahi - alo) / 20.0))) + 1 END AS bin_a,
+        CASE WHEN bhi = blo THEN 1 ELSE len(list_filter(range(1, 20), lambda k: b >= blo + k * ((bhi - blo) / 20.0))) + 1 END AS bin_b
       FROM v JOIN r USING (col_a, col_b))
 SELECT col_a, col_b, label, bin_a, bin_b, count(*) AS row_count FROM c GROUP BY 1, 2, 3, 4, 5
 """

@@ -331,7 +331,7 @@ t AS (SELECT * FROM s WHERE split = 'test'),
 st AS (SELECT model_name, count(*) AS n, CASE WHEN min(prob) = max(prob) THEN min(prob) - 0.5 ELSE min(prob) END AS lo,
               CASE WHEN min(prob) = max(prob) THEN max(prob) + 0.5 ELSE max(prob) END AS hi FROM t GROUP BY 1),
 w AS (SELECT *, (hi - lo) / 20.0 AS w FROM st),
-c AS (SELECT t.model_name, least(greatest(CAST(floor((prob - lo) / w) AS INTEGER) + 1, 1), 20) AS bin, count(*) AS k
+c AS (SELECT t.model_name, len(list_filter(range(1, 20), lambda k: prob >= lo + k * w)) + 1 AS bin, count(*) AS k
       FROM t JOIN w USING (model_name) GROUP BY 1, 2),
 g AS (SELECT w.*, CAST(b AS INTEGER) AS bin FROM w, range(1, 21) r(b))
 SELECT g.model_name, g.bin, lo + (g.bin - 1) * w AS bin_start, lo + g.bin * w AS bin_end,

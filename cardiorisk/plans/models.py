@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cardiorisk.operators import classifiers as clf
 from cardiorisk.operators import tuning
-from cardiorisk.operators.neighbors import lsh_knn, row_keys
+from cardiorisk.operators.neighbors import near_knn, row_keys
 from cardiorisk.plans.training import PreparedData, nb_scores, prepare
 
 # Default hyper-parameter search grids, per model.
@@ -47,7 +47,7 @@ def tuned_model(data: PreparedData, fitter, grid: dict) -> tuple[dict, object, l
 # ------------------------------------------------------------------ naive Bayes
 def gaussian_nb(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed-form Gaussian naive Bayes on the real training rows."""
-    return nb_scores(prepare(spark, data_dir))
+    return nb_scores(prepare(spark, data_dir, rebalance=False))
 
 
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,14 +196,14 @@ def knn_classifier(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 4
 
 
 def knn_lsh_classifier(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """k = 5 uniform vote over approximately nearest real training rows (Euclidean LSH)."""
-    data = prepare(spark, data_dir)
+    """k = 5 uniform vote over approximately nearest real training rows, found in the cells around each row."""
+    data = prepare(spark, data_dir, rebalance=False)
     refs = row_keys(data.real_training().select("id", "label", "features"), "id").select(
         F.col("__row").alias("rid"), F.col("label").alias("nlabel"), "features"
     )
     rows = row_keys(data.scored().select("id", "split", "label", "features"), "id")
     complete = rows.where(~F.exists("features", lambda x: x.isNull()))
-    nn = lsh_knn(complete.select(F.col("__row").alias("qid"), "features"), refs, k, bucket_length=4.0, num_tables=12, keep_ref_cols=["nlabel"])
+    nn = near_knn(complete.select(F.col("__row").alias("qid"), "features"), refs, k, data.dim, keep_ref_cols=["nlabel"])
     probs = clf.vote(nn, k, "uniform")
     return complete.join(probs.select(F.col("qid").alias("__row"), "prob"), "__row", "left").select(*OUTPUT)
 
@@ -380,7 +380,7 @@ def learning_curve(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 4
         fit_rows = folded.where(F.col("fold") != f)
         # Nested subsets: the rows whose seeded draw ranks in the lowest fraction.
         n_fit = fit_rows.count()
-        qs = fit_rows.agg(F.percentile(F.col("u"), F.array(*[F.lit(x) for x in fractions])).alias("q")).first()["q"]
+        qs = fit_rows.agg(F.percentile_approx("u", fractions, 1_000_000).alias("q")).first()["q"]
         held = folded.where(F.col("fold") == f)
         for i, frac in enumerate(fractions):
             sub = fit_rows.where(F.col("u") <= F.lit(qs[i])) if frac < 1.0 else fit_rows

@@ -20,6 +20,8 @@ from cardiorisk.operators import splits as sp
 from cardiorisk.operators import transforms as tf
 from cardiorisk.operators.naive_bayes import fit_gaussian_nb
 from cardiorisk.operators.smote import smote as smote_rows
+from cardiorisk.session import scratch_path
+from cardiorisk.sources.bundles import save_prep
 from cardiorisk.sources.tables import holdout_scores, screenings
 
 SEED = 42
@@ -98,15 +100,16 @@ class PreparedData:
         return self.rows.where(F.col("split").isin("validation", "test"))
 
 
-def prepare(spark: SparkSession, data_dir: str, seed: int = SEED) -> PreparedData:
+def prepare(spark: SparkSession, data_dir: str, seed: int = SEED, rebalance: bool = True) -> PreparedData:
     """Preparation with the held-out persons of ``holdout_scores``."""
-    return prepare_cohort(cohort_with_split(spark, data_dir), seed)
+    return prepare_cohort(cohort_with_split(spark, data_dir), seed, rebalance)
 
 
-def prepare_cohort(cohort: DataFrame, seed: int = SEED) -> PreparedData:
+def prepare_cohort(cohort: DataFrame, seed: int = SEED, rebalance: bool = True) -> PreparedData:
     """Fit preparation on the cohort's train rows, apply it to all rows, rebalance train rows.
 
-    ``cohort`` holds the raw cohort columns and a ``split`` column.
+    ``cohort`` holds the raw cohort columns and a ``split`` column.  Models that
+    use real rows only leave the rebalancing, and its neighbour search, out.
     """
     train_raw = cohort.where(F.col("split") == "train")
     prep = tf.fit_feature_prep(train_raw)
@@ -114,6 +117,8 @@ def prepare_cohort(cohort: DataFrame, seed: int = SEED) -> PreparedData:
         "id", "split", F.col("TenYearCHD").alias("label"), F.lit(False).alias("synthetic"),
         tf.prepared_features(prep).alias("features"),
     )
+    if not rebalance:
+        return PreparedData(prep, real.checkpoint())
     complete_train = real.where((F.col("split") == "train") & ~F.exists("features", lambda x: x.isNull()))
     balanced = smote_rows(complete_train.select("id", "label", "features"), len(prep.kept), 5, seed)
     synthetic = balanced.where(F.col("synthetic")).select(
@@ -123,9 +128,16 @@ def prepare_cohort(cohort: DataFrame, seed: int = SEED) -> PreparedData:
     return PreparedData(prep, rows)
 
 
-def preprocess_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scaled kept features of every cohort row plus synthetic training rows."""
-    return prepare(spark, data_dir).rows
+def preprocess_train(spark: SparkSession, data_dir: str, statistics_path: str | None = None) -> DataFrame:
+    """Scaled kept features of every cohort row plus synthetic training rows.
+
+    The fitted fills, fences, kept features and scaling are written to
+    ``statistics_path`` (by default a new folder beside the checkpoints), from
+    where :func:`cardiorisk.sources.bundles.load_prep` reads them for scoring.
+    """
+    data = prepare(spark, data_dir)
+    save_prep(spark, data.prep, statistics_path or scratch_path(spark, "preparation"))
+    return data.rows
 
 
 def smote(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
@@ -149,7 +161,7 @@ def nb_scores(data: PreparedData, var_smoothing: float = 1e-9) -> DataFrame:
 def screening_threshold_entry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Threshold chosen on validation rows and what it catches on test rows, for the
     closed-form naive Bayes model."""
-    data = prepare(spark, data_dir)
+    data = prepare(spark, data_dir, rebalance=False)
     s = nb_scores(data).where(F.col("prob").isNotNull()).withColumn("model_name", F.lit("NaiveBayes")).cache()
     th = mx.choose_thresholds(s.where(F.col("split") == "validation"))
     test = s.where(F.col("split") == "test")

@@ -7,7 +7,10 @@ import os
 from pyspark.sql import functions as F
 
 from cardiorisk.functions.stats import student_t_two_sided
-from cardiorisk.operators import metrics, requests, transforms
+from cardiorisk.operators import distributions, metrics, requests, transforms
+from cardiorisk.plans import training
+from cardiorisk.sources.bundles import load_prep
+from cardiorisk.sources.requests import parse_requests
 
 
 def test_auc_of_billions_of_scores(spark, monkeypatch):
@@ -37,3 +40,32 @@ def test_stream_reads_a_folder_of_part_files(spark, sf0001, tmp_path):
         spark.read.parquet(os.path.join(sf0001, f"{table}.parquet")).write.parquet(str(tmp_path / f"{table}.parquet"))
     spark.read.parquet(os.path.join(sf0001, "score_requests.parquet")).coalesce(1).sortWithinPartitions("received_at").write.option("maxRecordsPerFile", 500).parquet(str(tmp_path / "score_requests.parquet"))
     assert scoring.score_request_stream(spark, str(tmp_path)).count() == scoring.score_requests_batch(spark, str(tmp_path)).count()
+
+
+def test_value_on_an_edge_opens_the_next_bin(spark):
+    edges = spark.range(0, 31).select((F.col("id") * (70.0 / 30)).alias("x"))
+    bins = [r[0] for r in edges.select(distributions.equal_width_bin(F.col("x"), F.lit(0.0), F.lit(70.0 / 30), 30)).collect()]
+    assert sorted(bins) == [*range(1, 31), 30]
+
+
+def test_value_that_most_rows_share_keeps_all_positions(spark):
+    rows = spark.range(200_000).select(F.when(F.col("id") % 50 == 0, F.col("id").cast("double")).otherwise(0.0).alias("x"))
+    got = distributions.qq_normal(rows, ["x"]).agg(F.count("*"), F.countDistinct("position"), F.max("position"), F.count_if(F.col("observed") == 0)).first()
+    assert tuple(got) == (200_000, 200_000, 200_000, 196_001)
+
+
+def test_coded_strings_are_aliases_and_numbers_go_by_value(spark):
+    # Made-up bodies.
+    bodies = ['{"sex": "1.0"}', '{"sex": 1.0}', '{"sex": " M "}', '{"sex": 2}', '{"sex": "\\ud800"}']
+    log = spark.createDataFrame([(i, "/predict", b) for i, b in enumerate(bodies)], "request_id long, route string, body string")
+    log = log.withColumns({"received_at": F.current_timestamp(), "site_code": F.lit("x")})
+    parsed = parse_requests(log)
+    assert parsed.where("request_id = 4").first()["sex"] == "\ufffd"
+    assert [r["sex"] for r in requests.normalize_records(parsed).orderBy("request_id").collect()] == [None, 1, 1, None, None]
+
+
+def test_saved_preparation_gives_the_same_features(spark, sf0001, tmp_path):
+    rows = training.preprocess_train(spark, sf0001, str(tmp_path / "prep")).where("NOT synthetic")
+    again = training.cohort_with_split(spark, sf0001).select("id", transforms.prepared_features(load_prep(spark, str(tmp_path / "prep"))).alias("features"))
+    key = lambda df: sorted(map(str, df.select("id", "features").collect()))
+    assert key(rows) == key(again)

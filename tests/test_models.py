@@ -12,7 +12,7 @@ from cardiorisk.operators import boosting
 from cardiorisk.operators import classifiers as clf
 from cardiorisk.operators import metrics as mx
 from cardiorisk.operators.naive_bayes import fit_gaussian_nb
-from cardiorisk.operators.neighbors import exact_knn, lsh_knn
+from cardiorisk.operators.neighbors import exact_knn, near_knn
 
 DIM = 4
 
@@ -69,7 +69,7 @@ def test_exact_knn_matches_brute_force(spark, toy):
     q = ok.where(F.col("id") < 60).select(F.col("id").alias("qid"), "features")
     r = ok.select(F.col("id").alias("rid"), "features")
     for metric in ("euclidean", "manhattan"):
-        got = exact_knn(q, r, 5, DIM, metric=metric, exclude_self=True, n_slabs=8).collect()
+        got = exact_knn(q, r, 5, DIM, metric=metric, exclude_self=True, cell_rows=20).collect()
         by = {}
         for row in got:
             by.setdefault(row["qid"], []).append(row["dist"])
@@ -79,12 +79,12 @@ def test_exact_knn_matches_brute_force(spark, toy):
             assert np.allclose(sorted(by[i]), np.sort(d)[:5])
 
 
-def test_lsh_knn_mostly_agrees(spark, toy):
+def test_near_knn_mostly_agrees(spark, toy):
     df, x, _ = toy
     ok = df.where(F.col("id") != 999)
     q = ok.where(F.col("id") < 100).select(F.col("id").alias("qid"), "features")
     r = ok.where(F.col("id") >= 100).select(F.col("id").alias("rid"), "features")
-    got = lsh_knn(q, r, 5, bucket_length=4.0, num_tables=12).collect()
+    got = near_knn(q, r, 5, DIM, cell_rows=20, visit=8).collect()
     found = {}
     for row in got:
         found.setdefault(row["qid"], set()).add(row["rid"])

@@ -51,7 +51,7 @@ def _coded(v, ones, zeros):
         return None
     if isinstance(v, bool):
         v = "true" if v else "false"
-    n = _number(v)
+    n = None if type(v) is str else _number(v)  # a string counts only as an alias
     if n is not None:
         return 1 if n == 1 else 0 if n == 0 else None
     f = unicodedata.normalize("NFKC", str(v)).strip().lower()
