@@ -3,7 +3,7 @@
 Each fitter trains on rows ``(label, features array<double>)`` and returns a
 scorer that adds ``prob`` (probability of label 1; null when any feature is
 null).  MLlib does the heavy lifting where its objective matches: logistic
-regression, random forest, linear SVM.  Probabilities for the SVMs come from
+regression and linear SVM; forests are in :mod:`cardiorisk.operators.forests`.  Probabilities for the SVMs come from
 a sigmoid fitted on out-of-fold margins; the Gaussian-kernel SVM runs on
 random Fourier features (Rahimi and Recht, 2007).
 """
@@ -14,7 +14,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +23,6 @@ from cardiorisk.operators.calibration import fit_logistic_newton
 from cardiorisk.operators.naive_bayes import fit_gaussian_nb
 from cardiorisk.operators.neighbors import exact_knn
 
-MAX_TREE_DEPTH = 30  # MLlib's limit; stands in for unlimited depth.
-
 
 def _complete(df: DataFrame) -> Column:
     return ~F.exists("features", lambda x: x.isNull())
@@ -60,20 +58,6 @@ def logistic_fitter(train: DataFrame, params: dict):
     return mllib_scorer(model)
 
 
-def random_forest_fitter(train: DataFrame, params: dict, seed: int = 42):
-    depth = params.get("max_depth")
-    rf = RandomForestClassifier(
-        featuresCol="__vec", labelCol="label", predictionCol="__pred", probabilityCol="__prob", rawPredictionCol="__raw",
-        numTrees=int(params["n_estimators"]), maxDepth=MAX_TREE_DEPTH if depth is None else int(depth),
-        minInstancesPerNode=int(params.get("min_samples_leaf", 1)), featureSubsetStrategy="sqrt", seed=seed,
-        maxBins=64,
-    )
-    model = rf.fit(_vectorised(train.where(_complete(train))))
-    scorer = mllib_scorer(model)
-    scorer.model = model
-    return scorer
-
-
 def naive_bayes_fitter(train: DataFrame, params: dict):
     dim = len(train.select("features").first()[0])
     model = fit_gaussian_nb(train.where(_complete(train)), dim, params.get("var_smoothing", 1e-9))

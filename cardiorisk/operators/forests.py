@@ -1,0 +1,165 @@
+"""Random forests whose whole search grid is cut from one fit per leaf size.
+
+Growing a tree never looks ahead: a tree limited in depth, or in the rows a
+node needs to be split, is the unlimited one cut off there, and a smaller forest
+is the first trees of a larger one.  So a search fits full-grown forests only,
+and reads every other grid point off their nodes.
+"""
+
+from __future__ import annotations
+
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cardiorisk.operators import metrics as mx
+from cardiorisk.session import scratch_path
+
+MAX_TREE_DEPTH = 30  # MLlib's limit; stands in for unlimited depth.
+PARTITION = 20_000  # training rows in a partition, at least
+ROWS = 1024  # rows that walk down all trees at once
+
+
+@dataclass
+class Forest:
+    """Nodes of all trees, tree after tree; ``roots`` holds each tree's first node.
+
+    Leaves are their own children.  The nodes are the fitted MLlib model's, which
+    the driver holds too: they follow the training rows, not the rows scored.
+    """
+
+    roots: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    share: np.ndarray  # of label 1
+    count: np.ndarray
+    gain: np.ndarray
+    depth: np.ndarray
+
+    def probabilities(self, x: np.ndarray, cuts: list[tuple[int, int | None, int]]) -> np.ndarray:
+        """One column for each cut (trees, depth, rows a node needs to be split)."""
+        out = np.empty((len(x), len(cuts)))
+        rows = np.arange(len(x))[:, None]
+        for least in sorted({c[2] for c in cuts}):
+            at = np.broadcast_to(self.roots, (len(x), len(self.roots)))
+            for level in range(MAX_TREE_DEPTH + 1):
+                below = np.where(x[rows, self.feature[at]] <= self.threshold[at], self.left[at], self.right[at])
+                below = np.where(self.count[at] >= least, below, at)
+                done = level == MAX_TREE_DEPTH or np.array_equal(below, at)
+                ready = [i for i, (_, d, m) in enumerate(cuts) if m == least and (d == level or done and (d is None or d > level))]
+                for i in ready:
+                    out[:, i] = self.share[at[:, : cuts[i][0]]].mean(axis=1)
+                if done:
+                    break
+                at = below
+        return out
+
+    def importances(self, dim: int, trees: int, depth: int | None, least: int) -> np.ndarray:
+        """Each feature's part of the impurity that the cut trees remove; sums to 1 if any tree splits."""
+        tree = np.searchsorted(self.roots, np.arange(len(self.left)), side="right") - 1
+        split = (self.left != np.arange(len(self.left))) & (tree < trees) & (self.count >= least)
+        split &= True if depth is None else self.depth < depth
+        per_tree = np.zeros((trees, dim))
+        np.add.at(per_tree, (tree[split], self.feature[split]), self.gain[split] * self.count[split])
+        sums = per_tree.sum(axis=1, keepdims=True)
+        mean = np.divide(per_tree, sums, out=np.zeros_like(per_tree), where=sums > 0).sum(axis=0)
+        return mean / mean.sum() if mean.sum() else mean
+
+
+def grow(train: DataFrame, trees: int, min_samples_leaf: int, seed: int = 42) -> Forest:
+    """A full-grown forest on the complete rows of ``train`` (label, features)."""
+    spark = train.sparkSession
+    whole = train.where(~F.exists("features", lambda x: x.isNull()))
+    safe = F.transform("features", lambda x: F.coalesce(x, F.lit(0.0)))  # the conversion may run before the filter
+    # Every partition sends the statistics of every node, so small tables take few of them.
+    rows = whole.select("label", array_to_vector(safe).alias("__vec")).coalesce(-(-whole.count() // PARTITION) or 1)
+    model = RandomForestClassifier(
+        featuresCol="__vec", labelCol="label", numTrees=trees, maxDepth=MAX_TREE_DEPTH, minInstancesPerNode=min_samples_leaf,
+        featureSubsetStrategy="sqrt", seed=seed, maxBins=64,
+    ).fit(rows)
+    path = scratch_path(spark, "forest")
+    model.write().save(path)
+    n = F.col("nodeData")
+    nodes = spark.read.parquet(f"{path}/data").select(
+        "treeID", n["id"].alias("id"), n["leftChild"].alias("left"), n["rightChild"].alias("right"), n["gain"].alias("gain"),
+        n["split"]["featureIndex"].alias("feature"), F.get(n["split"]["leftCategoriesOrThreshold"], F.lit(0)).alias("threshold"),
+        n["impurityStats"].alias("stats"),
+    ).toPandas().sort_values(["treeID", "id"], ignore_index=True)
+    own = np.arange(len(nodes))
+    roots = np.flatnonzero(nodes["id"].to_numpy() == 0)
+    first = np.repeat(roots, np.diff([*roots, len(nodes)]))
+    leaf = nodes["left"].to_numpy() < 0
+    stats = np.array(nodes["stats"].tolist(), dtype=float)
+    left, right = (np.where(leaf, own, first + nodes[c].to_numpy()) for c in ("left", "right"))
+    depth = np.zeros(len(nodes), int)
+    for i in own[~leaf]:  # parents stand before their children
+        depth[left[i]] = depth[right[i]] = depth[i] + 1
+    return Forest(
+        roots, np.where(leaf, 0, nodes["feature"]).astype(int), np.where(leaf, 0.0, nodes["threshold"].fillna(0.0)), left, right,
+        stats[:, 1:].sum(axis=1) / stats.sum(axis=1), stats.sum(axis=1), nodes["gain"].to_numpy(), depth,
+    )
+
+
+def _cut(params: dict) -> tuple[int, int | None, int]:
+    return int(params["n_estimators"]), params.get("max_depth"), int(params.get("min_samples_split", 2))
+
+
+def score_with(df: DataFrame, forest: Forest, cuts: list[tuple[int, int | None, int]]) -> Column:
+    """Array of the cuts' probabilities of label 1; null where a feature is null."""
+    shared = df.sparkSession.sparkContext.broadcast(forest)
+
+    @F.pandas_udf("array<double>")
+    def probabilities(features: pd.Series) -> pd.Series:
+        out = []
+        for at in range(0, len(features), ROWS):
+            x = np.array([list(v) for v in features[at : at + ROWS]], dtype=float)
+            found = shared.value.probabilities(x, cuts)
+            out += [None if bad else p for p, bad in zip(found, np.isnan(x).any(axis=1), strict=True)]
+        return pd.Series(out)
+
+    return probabilities(F.col("features"))
+
+
+def forest_fitter(train: DataFrame, params: dict, seed: int = 42):
+    """A forest of one grid point; the scorer also tells the features' importances."""
+    forest = grow(train, int(params["n_estimators"]), int(params.get("min_samples_leaf", 1)), seed)
+
+    def score(df: DataFrame) -> DataFrame:
+        return df.withColumn("prob", score_with(df, forest, [_cut(params)])[0])
+
+    score.importances = lambda dim: forest.importances(dim, *_cut(params))
+    return score
+
+
+def search(folded: DataFrame, points: list[dict], k: int = 5, seed: int = 42, parallelism: int = 4) -> list[tuple[dict, float, float, list[float]]]:
+    """(params, mean AUC, population std AUC, per-fold AUCs) of every point, from one fit per leaf size and fold."""
+    data = folded.checkpoint()
+    trees = max(int(p["n_estimators"]) for p in points)
+    leaves = sorted({int(p.get("min_samples_leaf", 1)) for p in points})
+
+    def run(task: tuple[int, int]) -> DataFrame:
+        leaf, fold = task
+        own = [i for i, p in enumerate(points) if int(p.get("min_samples_leaf", 1)) == leaf]
+        forest = grow(data.where(F.col("fold") != fold), trees, leaf, seed)
+        held = data.where(F.col("fold") == fold)
+        scored = held.select("label", F.posexplode(score_with(held, forest, [_cut(points[i]) for i in own])).alias("at", "prob"))
+        return scored.select(F.get(F.array(*map(F.lit, own)), F.col("at")).alias("gi"), F.lit(fold).alias("fold"), "label", "prob")
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        parts = list(pool.map(run, [(leaf, f) for leaf in leaves for f in range(k)]))
+    scored = parts[0]
+    for part in parts[1:]:
+        scored = scored.unionByName(part)
+    aucs: dict[int, list[float]] = {i: [] for i in range(len(points))}
+    for row in mx.roc_auc(scored.where(F.col("prob").isNotNull()).checkpoint(), ["gi", "fold"]).orderBy("gi", "fold").collect():
+        if row["auc"] is not None:
+            aucs[row["gi"]].append(row["auc"])
+    return [(p, float(np.mean(aucs[i])) if aucs[i] else float("nan"), float(np.std(aucs[i])) if aucs[i] else float("nan"), aucs[i]) for i, p in enumerate(points)]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardiorisk.operators import classifiers as clf
-from cardiorisk.operators import tuning
+from cardiorisk.operators import forests, tuning
 from cardiorisk.operators.neighbors import near_knn, row_keys
 from cardiorisk.plans.training import PreparedData, nb_scores, prepare
 
@@ -96,25 +96,11 @@ def svc_rbf(spark: SparkSession, data_dir: str, n_components: int = 300, seed: i
 
 
 # ------------------------------------------------------------------ trees
-def _forest_points() -> list[dict]:
-    return tuning.expand_grid(FOREST_GRID)
-
-
 def tuned_forest(data: PreparedData):
-    """Forest search; min_samples_split has no MLlib counterpart, so points that
-    differ only in it are fitted once and share their score."""
-    points = _forest_points()
-    effective = []
-    index = {}
-    for p in points:
-        key = (p["n_estimators"], p["max_depth"], p["min_samples_leaf"])
-        if key not in index:
-            index[key] = len(effective)
-            effective.append({k: v for k, v in p.items() if k != "min_samples_split"})
-    results = tuning.cross_validated_auc(tuning.with_folds(_train_rows(data)), clf.random_forest_fitter, effective)
-    full = [(p, *results[index[(p["n_estimators"], p["max_depth"], p["min_samples_leaf"])]][1:]) for p in points]
-    best = tuning.best_point(full)
-    return best, clf.random_forest_fitter(_train_rows(data), best), full
+    """The best grid point, its fitted scorer, and every point's cross-validated AUC."""
+    results = forests.search(tuning.with_folds(_train_rows(data)), tuning.expand_grid(FOREST_GRID))
+    best = tuning.best_point(results)
+    return best, forests.forest_fitter(_train_rows(data), best), results
 
 
 def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,7 +219,7 @@ def fit_and_score(name: str, params: dict, train: DataFrame, score: DataFrame) -
         return clf.vote(nn, params["n_neighbors"], params["weights"]).select(F.col("qid").alias("rk"), "prob")
     fitter = {
         "LogisticRegression": clf.logistic_fitter,
-        "RandomForest": clf.random_forest_fitter,
+        "RandomForest": forests.forest_fitter,
         "SVC": clf.svm_fitter,
         "NaiveBayes": clf.naive_bayes_fitter,
     }.get(name)
@@ -353,9 +339,8 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     names = data.prep.kept
     rows = []
     _, rf, _ = tuned_forest(data)
-    rows += [("RandomForest", names[j], float(v)) for j, v in enumerate(rf.model.featureImportances.toArray())]
-    best_gb = tuning.tune_and_fit(_train_rows(data), gbt_fitter, GRADIENT_BOOSTING_GRID)[0]
-    gb = gbt_fitter(_train_rows(data), best_gb)
+    rows += [("RandomForest", names[j], float(v)) for j, v in enumerate(rf.importances(data.dim))]
+    _, gb, _ = tuned_model(data, gbt_fitter, GRADIENT_BOOSTING_GRID)
     rows += [("GradientBoosting", names[j], float(v)) for j, v in enumerate(gb.model.featureImportances.toArray())]
     for model_name, grid, kind in (("XGBoost", NEWTON_BOOSTING_GRID, "newton"), ("AdaBoost", ADABOOST_GRID, "adaboost")):
         gains = _boosted(spark, data_dir, grid, kind)[4]

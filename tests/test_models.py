@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cardiorisk.operators import boosting
+from cardiorisk.operators import boosting, forests
 from cardiorisk.operators import classifiers as clf
 from cardiorisk.operators import metrics as mx
 from cardiorisk.operators.naive_bayes import fit_gaussian_nb
@@ -152,3 +152,23 @@ def test_gbt_fitter_scores(toy):
     assert all(r["prob"] is None for r in rows if r["id"] == 999)
     assert all(0 <= r["prob"] <= 1 for r in rows if r["id"] != 999)
     assert _auc(out.where(F.col("prob").isNotNull())) > 0.75
+
+
+def test_smaller_forests_are_cut_from_a_larger_one(toy):
+    df, x, _ = toy
+    forest = forests.grow(df, 12, 1)
+
+    def walk(node, row, depth, least):
+        if depth == 0 or forest.left[node] == node or forest.count[node] < least:
+            return forest.share[node]
+        below = forest.left if row[forest.feature[node]] <= forest.threshold[node] else forest.right
+        return walk(below[node], row, None if depth is None else depth - 1, least)
+
+    cuts = [(12, None, 2), (5, 3, 2), (12, 3, 40), (7, None, 40), (12, 0, 2)]
+    got = forest.probabilities(x[:50], cuts)
+    for i, (trees, depth, least) in enumerate(cuts):
+        want = [np.mean([walk(r, row, depth, least) for r in forest.roots[:trees]]) for row in x[:50]]
+        assert np.allclose(got[:, i], want)
+    assert abs(forest.importances(DIM, 5, 3, 2).sum() - 1) < 1e-9
+    scored = forests.forest_fitter(df, {"n_estimators": 12, "max_depth": 4})(df)
+    assert scored.where("id = 999").first()["prob"] is None and _auc(scored.where("prob IS NOT NULL")) > 0.75
