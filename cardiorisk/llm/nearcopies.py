@@ -4,8 +4,8 @@ A text is the multiset of its runs of five words, each weighed by how often it
 occurs there and how rare it is in the corpus.  Consistent weighted sampling
 draws from these weights so that two texts get the same draw with probability
 equal to their weighted Jaccard similarity.  Draws are grouped into bands; texts
-that agree on a band are compared in full, and links of the required similarity
-join texts into groups.
+that agree on a band are compared in full, unless others already connect them,
+and links of the required similarity join texts into groups.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ WORDS = 5
 BANDS, DRAWS = 8, 3  # similarity 0.8 is found with probability 0.997, 0.3 with 0.2
 POOL = 1 << 16
 SKETCH = 1 << 20
+TILE, PER_TEXT = 1 << 20, 1 << 12  # runs of the texts compared at a time, and what a text counts besides its runs
 
 _word_hash = Memo(lambda w: xxhash.xxh3_64_intdigest(w), limit=500_000)
 
@@ -148,6 +149,55 @@ def connected(links: DataFrame) -> DataFrame:
             return roots
 
 
+def tile_links(texts: list[str], ids: np.ndarray, roots: np.ndarray, first: np.ndarray, weights: Weights, least_similarity: float) -> list[tuple[int, int]]:
+    """Links of ``least_similarity`` that connect what ``roots`` leaves apart, and no more than that takes.
+
+    Texts marked ``first`` are compared with the others; if all are marked, each with each.
+    """
+    order = np.argsort(~first, kind="stable")
+    ids, group = ids[order], np.unique(roots[order], return_inverse=True)[1]
+    found = [shingles(texts[k]) for k in order]
+    each = [weights.of(*x) for x in found]
+    ends = np.cumsum([0, *map(len, each)])
+    codes, weight = np.unique(np.concatenate([runs for runs, _ in found]), return_inverse=True)[1], np.concatenate(each)
+    total = np.array([w.sum() for w in each])
+    own, links = np.zeros(len(codes), np.float32), []
+    for i in range(int(first.sum())):
+        start = i + 1 if first.all() else int(first.sum())
+        if (group[start:] == group[i]).all():
+            continue
+        mine = slice(ends[i], ends[i + 1])
+        own[codes[mine]] = weight[mine]
+        both = np.add.reduceat(np.minimum(own[codes[ends[start] :]], weight[ends[start] :]), ends[start:-1] - ends[start])
+        own[codes[mine]] = 0
+        for j in start + np.flatnonzero((both > 0) & (both >= least_similarity * (total[i] + total[start:] - both))):
+            if group[j] != group[i]:
+                links.append((int(min(ids[i], ids[j])), int(max(ids[i], ids[j]))))
+                group[group == group[j]] = group[i]
+    return links
+
+
+def tiles(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """(band, bucket, a, b, part, text_id, root): the texts of parts a and b of a bucket, for all that ``roots`` leaves apart.
+
+    Parts have a bounded size.  A group that fills parts of its own is never
+    compared with itself, so large groups cost little once they are connected.
+    """
+    bucket = ["band", "bucket"]
+    placed = members.join(roots, F.col("text_id") == F.col("node"), "left").withColumn("root", F.coalesce("root", "text_id")).drop("node")
+    groups = placed.groupBy(*bucket, "root").agg(F.sum("size").alias("load"), F.count("*").alias("n"))
+    # Buckets of two are settled: their texts were compared.
+    apart = groups.groupBy(bucket).agg(F.sum(F.when(F.col("load") <= TILE, F.col("load"))).alias("rest"), F.sum("n").alias("n"), F.count("*").alias("groups"))
+    sizes = groups.drop("n").join(apart.where("n > 2 AND groups > 1").select(*bucket, "rest"), bucket)
+    large = F.col("load") > TILE
+    part = F.xxhash64(F.when(large, F.col("root")), F.pmod(F.xxhash64(F.when(large, F.col("text_id")).otherwise(F.col("root"))), F.ceil(F.when(large, F.col("load")).otherwise(F.col("rest")) / TILE)))
+    placed = written(placed.join(sizes, [*bucket, "root"]).select(*bucket, part.alias("part"), "text_id", "root"), "bucket_parts")
+    parts = placed.groupBy(*bucket, "part").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+    side = lambda x: parts.select(*bucket, F.col("part").alias(x), F.col("low").alias(f"low_{x}"), F.col("high").alias(f"high_{x}"))
+    pairs = side("a").join(side("b"), bucket).where("a <= b AND least(low_a, low_b) < greatest(high_a, high_b)")
+    return pairs.select(*bucket, "a", "b", F.explode(F.array_distinct(F.array("a", "b"))).alias("part")).join(placed, [*bucket, "part"])
+
+
 def near_copies(docs: DataFrame, least_similarity: float = 0.8) -> DataFrame:
     """(doc_id, group_id) for every row with a doc_id: the least doc_id of its group of near copies.
 
@@ -163,23 +213,25 @@ def near_copies(docs: DataFrame, least_similarity: float = 0.8) -> DataFrame:
     def sign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own, sampler = shared.value
         for frame in frames:
-            prints, bands = [], []
+            prints, bands, sizes = [], [], []
             for text in frame["text"]:
                 runs, counts = shingles(text)
                 if not len(runs):
                     prints.append(None)
                     bands.append(None)
+                    sizes.append(0)
                     continue
                 draws = sampler.draw(runs, own.of(runs, counts)).reshape(BANDS, DRAWS)
                 prints.append(xxhash.xxh3_64_intdigest(" ".join(text.lower().split())) - (1 << 63))
                 bands.append([xxhash.xxh3_64_intdigest(d.tobytes()) - (1 << 63) for d in draws])
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "print": pd.array(prints, "Int64"), "bands": bands})
-
-    signed = written(docs.mapInPandas(sign, "doc_id long, print long, bands array<long>"), "signatures")
-    texts = written(signed.where("print IS NOT NULL").groupBy("print").agg(F.min("doc_id").alias("text_id"), F.first("bands").alias("bands")), "distinct_texts")
-    # In each bucket, texts are compared with the one that meets most others over all bands
-    # and with one chosen at random: a star, never all pairs.
-    slots = texts.select("text_id", F.posexplode("bands").alias("band", "bucket"))
+                sizes.append(PER_TEXT + len(runs))
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "print": pd.array(prints, "Int64"), "bands": bands, "size": sizes})
+
+    signed = written(docs.mapInPandas(sign, "doc_id long, print long, bands array<long>, size long"), "signatures")
+    texts = written(signed.where("print IS NOT NULL").groupBy("print").agg(F.min("doc_id").alias("text_id"), F.first("bands").alias("bands"), F.first("size").alias("size")), "distinct_texts")
+    # In each bucket, texts are first compared with the one that meets most others over all bands
+    # and with one chosen at random: that connects most groups at little cost.
+    slots = texts.select("text_id", "size", F.posexplode("bands").alias("band", "bucket"))
     buckets = slots.groupBy("band", "bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = written(slots.join(buckets, ["band", "bucket"]), "bucket_members")
     met = members.groupBy("text_id").agg(F.sum("n").alias("met"))
@@ -198,7 +250,16 @@ def near_copies(docs: DataFrame, least_similarity: float = 0.8) -> DataFrame:
 
     side = lambda x: docs.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}"))
     links = written(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInPandas(compare, "a long, b long"), "near_links")
-    groups = texts.select("print", "text_id").join(connected(links), F.col("text_id") == F.col("node"), "left")
+
+    def compare_rest(tile: pd.DataFrame) -> pd.DataFrame:
+        own, _ = shared.value
+        first = (tile["part"] == tile["a"]).to_numpy()
+        return pd.DataFrame(tile_links(tile["text"].tolist(), tile["text_id"].to_numpy(), tile["root"].to_numpy(), first, own, least_similarity), columns=["a", "b"])
+
+    # Then every pair of a bucket that is still apart.
+    rest = tiles(members, connected(links)).join(docs, F.col("text_id") == F.col("doc_id")).drop("doc_id")
+    more = written(rest.groupBy("band", "bucket", "a", "b").applyInPandas(compare_rest, "a long, b long"), "more_links")
+    groups = texts.select("print", "text_id").join(connected(links.union(more)), F.col("text_id") == F.col("node"), "left")
     groups = groups.select(F.col("print").alias("of_print"), F.coalesce("root", "text_id").alias("group_id"))
     found = signed.join(groups, F.col("print") == F.col("of_print"), "left")
     return found.select("doc_id", F.coalesce("group_id", "doc_id").alias("group_id")).distinct()

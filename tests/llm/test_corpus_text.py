@@ -97,6 +97,34 @@ def test_near_copies(spark, docs, empty):
     assert nearcopies.near_copies(empty).count() == 0
 
 
+def test_copies_edited_independently_join_their_original(spark):
+    """Each copy is close to the original, but not to the other copies."""
+    original = prose(70, 600).split()
+    rows = [(10_000, " ".join(original), "", "", 1)] + [(1000 + i, prose(2000 + i, 6), "", "", 1) for i in range(4000)]
+    for i in range(400):
+        words, rng = list(original), random.Random(i)
+        for k in rng.sample(range(600), 5):
+            words[k] = f"edit{i}"
+        rows.append((i, " ".join(words), "", "", 1))
+    group = {r["doc_id"]: r["group_id"] for r in nearcopies.near_copies(spark.createDataFrame(rows, DOCS)).collect()}
+    assert sum(group[i] == group[10_000] for i in range(400)) >= 395
+
+
+def test_tiles_connect_what_brute_force_connects():
+    texts = [" ".join(prose(60 + k % 3, 80).split()[: 80 - k]) for k in range(12)]
+    weights = nearcopies.Weights(nearcopies.np.zeros(nearcopies.SKETCH, int), 50)
+    ids = nearcopies.np.arange(12)
+    close = lambda i, j: nearcopies.similarity(nearcopies.shingles(texts[i]), nearcopies.shingles(texts[j]), weights) >= 0.8
+    for first in (ids >= 0, ids % 2 == 0):
+        links = nearcopies.tile_links(texts, ids, ids, first, weights, 0.8)
+        assert links and all(close(*x) for x in links)
+        roots = list(range(12))
+        for i, j in links:
+            assert roots[i] != roots[j]
+            roots = [roots[i] if r == roots[j] else r for r in roots]
+        assert all(roots[i] == roots[j] for i in ids for j in ids if close(i, j) and i != j and (first.all() or first[i] != first[j]))
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
     roots = {r["node"]: r["root"] for r in nearcopies.connected(links).collect()}
