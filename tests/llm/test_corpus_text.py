@@ -147,6 +147,15 @@ def test_passages_are_cut_once(spark, docs, empty):
     assert passages.without_passages(empty).count() == 0
 
 
+def test_passages_are_cut_inside_sentences(spark):
+    """The passage starts and ends within sentences of its hosts; only its middle one is a whole unit."""
+    shared = "and this made up passage begins inside a sentence. Its middle is short. The last part then runs on into whatever"
+    rows = [(i, f"{prose(800 + i, 30)} own{i} {shared} other{i} {prose(850 + i, 30)}", "", "", 1) for i in range(3)]
+    got = {r["doc_id"]: r["text"] for r in passages.without_passages(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got[0] == rows[0][1]
+    assert all(got[i] == rows[i][1].replace(shared, "") for i in (1, 2))
+
+
 def test_inner_search_matches_brute_force(spark):
     rng = random.Random(5)
     rows = [(i, [float(rng.randint(-3, 3)) / 2 for _ in range(6)]) for i in range(700)] + [(7000, None), (7001, [float("nan")] * 6), (7002, [None] * 6)]
