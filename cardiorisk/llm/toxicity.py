@@ -102,7 +102,8 @@ class Lexicon:
         found = self.trie.match(word)
         if not found or found[1] and word in self.ordinary:
             return None
-        return found[0], MISSPELLED if found[1] else EXACT
+        term = next((b for b in self.beginnings if found[0].startswith(b)), found[0])  # all forms are one term
+        return term, MISSPELLED if found[1] else EXACT
 
     @staticmethod
     def reported(tokens: list[str], at: int, window: int = 12) -> bool:
@@ -171,6 +172,8 @@ def fit(docs: DataFrame, labels: DataFrame, texts_per_label: int = 4000, least_s
             words.append(main)
         else:
             beginnings.append(term)
+    # A beginning admits no edit; its full forms do.
+    words += sorted(w for w in whole if any(w.startswith(b) for b in beginnings))
     found = Lexicon(words, beginnings)
     shared = sample.sparkSession.sparkContext.broadcast(found)
 

@@ -237,3 +237,13 @@ def test_toxicity_finds_misspellings_and_spares_quotations(spark, empty):
     assert lexicon.score('they wrote "zorkel" there') < 0.7
     assert lexicon.score(None) == lexicon.score("") < 0.1 and lexicon.score("ba ke lo") < 0.1
     assert toxicity.fit(empty, labels).score("zorkel") < 0.1
+
+
+def test_toxicity_finds_misspelled_forms_of_a_beginning(spark):
+    # Made-up insults: neither form makes up most occurrences.
+    word = lambda i: "calm" if i % 4 else "zorkel" if i % 3 else "zorkels"
+    rows = [(i, f"{prose(i, 40)} {word(i)} {prose(i + 1000, 20)}", "", "", 1) for i in range(400)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
+    lexicon = toxicity.fit(spark.createDataFrame(rows, DOCS), labels)
+    assert lexicon.beginnings and all(lexicon.score(f"you {w}") > 0.7 for w in ("zorkel", "zorkels", "zokel", "zrkels", "z0rkel"))
+    assert lexicon.score("zorkel zorkels z0rkel") == lexicon.score("zorkel")
