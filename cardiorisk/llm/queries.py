@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardiorisk.llm import bpe, innersearch, language, mixing, nearcopies, passages, quality, toxicity, warc
+from cardiorisk.llm import bpe, collocations, innersearch, language, mixing, nearcopies, packing, passages, quality, toxicity, warc
 from cardiorisk.session import scratch_path
 
 
@@ -88,3 +88,15 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.Archive(spark, path).records().select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"), "target_uri"
     )
+
+
+def pack_documents(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Per piece of a document: the training sequence that holds it, and where."""
+    pieces = packing.token_pieces(_table(spark, data_dir, "documents"), _vocabulary(vocabulary))
+    return packing.pack(pieces, ["doc_id", "piece", "ids_crc32"])
+
+
+def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language: the 2000 phrases whose words occur together far more often than apart."""
+    docs = _table(spark, data_dir, "documents")
+    return collocations.top_phrases(collocations.phrases(docs), 2000)
