@@ -45,8 +45,8 @@ def mllib_scorer(model, positive_index: int = 1):
     return score
 
 
-def logistic_fitter(train: DataFrame, params: dict):
-    """C times the summed log-loss plus an L2 (l1_ratio 0) or L1 (l1_ratio 1) weight penalty."""
+def logistic_model(train: DataFrame, params: dict):
+    """MLlib model of C times the summed log-loss plus an L2 (l1_ratio 0) or L1 (l1_ratio 1) weight penalty."""
     rows = train.where(_complete(train))
     n = rows.count()
     lr = LogisticRegression(
@@ -54,8 +54,11 @@ def logistic_fitter(train: DataFrame, params: dict):
         regParam=1.0 / (params["C"] * n), elasticNetParam=float(params["l1_ratio"]), standardization=False,
         maxIter=200, tol=1e-8,
     )
-    model = lr.fit(_vectorised(rows))
-    return mllib_scorer(model)
+    return lr.fit(_vectorised(rows))
+
+
+def logistic_fitter(train: DataFrame, params: dict):
+    return mllib_scorer(logistic_model(train, params))
 
 
 def naive_bayes_fitter(train: DataFrame, params: dict):
@@ -68,10 +71,10 @@ def naive_bayes_fitter(train: DataFrame, params: dict):
     return score
 
 
-def _margin_expr(w: list[float], b: float, col: str = "features") -> Column:
+def margin(w: list[float], b: float, features: Column) -> Column:
     """b + w . x as one zip-and-fold, so the expression depth does not grow with len(w)."""
     weights = F.array(*[F.lit(float(v)) for v in w])
-    prods = F.zip_with(F.col(col), weights, lambda x, v: x * v)
+    prods = F.zip_with(features, weights, lambda x, v: x * v)
     return F.aggregate(prods, F.lit(float(b)), lambda acc, v: acc + v)
 
 
@@ -83,37 +86,49 @@ def linear_svm_margins(train: DataFrame, C: float, col: str = "features") -> tup
     return [float(v) for v in model.coefficients], float(model.intercept)
 
 
-def svm_fitter(train: DataFrame, params: dict, col: str = "features", k: int = 5, seed: int = 42):
-    """Linear SVM with a Platt sigmoid fitted on out-of-fold margins."""
+def svm_model(train: DataFrame, params: dict, col: str = "features", k: int = 5, seed: int = 42) -> tuple[list[float], float, float, float]:
+    """Linear SVM with a sigmoid fitted on out-of-fold margins: weights, intercept, slope, offset.
+
+    The sigmoid aims at Platt's smoothed labels, a little off 0 and 1, so that it
+    settles even if the margins separate the labels.  Folds are dealt here, unless
+    the rows have a column ``fold``.
+    """
     from cardiorisk.operators.tuning import with_folds
 
     rows = train.where(_complete(train))
-    key = "rk" if "rk" in rows.columns else "id"
-    folds = with_folds(rows.select(key, "label", col), k, seed, key=key).checkpoint()
+    if "fold" not in rows.columns:
+        rows = with_folds(rows.select("label", col), k, seed, key=col)
+    folds = rows.select("label", col, "fold").checkpoint()
     margins = None
     for f in range(k):
         w, b = linear_svm_margins(folds.where(F.col("fold") != f), params["C"], col)
-        m = folds.where(F.col("fold") == f).select("label", _margin_expr(w, b, col).alias("m"))
+        m = folds.where(F.col("fold") == f).select("label", margin(w, b, F.col(col)).alias("m"))
         margins = m if margins is None else margins.unionByName(m)
-    beta = fit_logistic_newton(margins, [F.col("m"), F.lit(1.0)], F.col("label"), [0.0, 0.0])
-    a, c = float(beta[0]), float(beta[1])
-    w, b = linear_svm_margins(rows, params["C"], col)
+    count = {r["label"]: r["count"] for r in folds.groupBy("label").count().collect()}
+    aim = F.when(F.col("label") == 1, F.lit((count.get(1, 0) + 1) / (count.get(1, 0) + 2))).otherwise(F.lit(1 / (count.get(0, 0) + 2)))
+    beta = fit_logistic_newton(margins, [F.col("m"), F.lit(1.0)], aim, [0.0, 0.0])
+    return *linear_svm_margins(rows, params["C"], col), float(beta[0]), float(beta[1])
+
+
+def svm_fitter(train: DataFrame, params: dict, col: str = "features", k: int = 5, seed: int = 42):
+    """Linear SVM whose scorer adds calibrated probabilities."""
+    w, b, a, c = svm_model(train, params, col, k, seed)
 
     def score(df: DataFrame) -> DataFrame:
-        m = _margin_expr(w, b, col)
-        p = F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.lit(a) * m + F.lit(c))))
+        p = F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.lit(a) * margin(w, b, F.col(col)) + F.lit(c))))
         return df.withColumn("prob", F.when(_complete(df), p))
 
     return score
 
 
 def svm_margin_fitter(train: DataFrame, params: dict, col: str = "features"):
-    """Margins only (AUC is unchanged by the monotone sigmoid): the cheap tuning fitter."""
+    """The cheap fitter for tuning: margins squeezed between 0 and 1, which leaves their order and so the AUC."""
     rows = train.where(_complete(train))
     w, b = linear_svm_margins(rows, params["C"], col)
 
     def score(df: DataFrame) -> DataFrame:
-        return df.withColumn("prob", F.when(_complete(df), _margin_expr(w, b, col)))
+        m = margin(w, b, F.col(col))
+        return df.withColumn("prob", F.when(_complete(df), (m / (F.lit(1.0) + F.abs(m)) + 1) / 2))
 
     return score
 
@@ -126,7 +141,14 @@ def rff_map(dim: int, n_components: int, gamma: float, seed: int = 42) -> tuple[
     return W, b
 
 
-def rff_features(W: np.ndarray, b: np.ndarray, col: str = "features") -> Column:
+def kernel_of(rows: DataFrame, components: int = 300, seed: int = 42) -> dict:
+    """Shape of the kernel map for ``rows``: gamma = 1 / (d * variance of all feature values)."""
+    dim = len(rows.first()["features"])
+    spread = rows.select(F.explode("features").alias("v")).agg(F.var_pop("v")).first()[0] or 1.0
+    return {"dim": dim, "components": components, "gamma": 1.0 / (dim * spread), "seed": seed}
+
+
+def rff_features(W: np.ndarray, b: np.ndarray, features: Column | None = None) -> Column:
     """sqrt(2/D) cos(W x + b), so that E[z(x).z(y)] = exp(-gamma |x - y|^2).
 
     Spark has no matrix-product expression, so the map is one NumPy product
@@ -150,7 +172,7 @@ def rff_features(W: np.ndarray, b: np.ndarray, col: str = "features") -> Column:
             out = [None] * len(xs)
         return pd.Series(out)
 
-    return rff(F.col(col))
+    return rff(F.col("features") if features is None else features)
 
 
 # ------------------------------------------------------------------ nearest neighbours

@@ -8,14 +8,19 @@ cohort and held-out tables, prepares features on training rows only (see
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardiorisk.operators import classifiers as clf
-from cardiorisk.operators import forests, tuning
+from cardiorisk.operators import ensembles, fitted, tuning
 from cardiorisk.operators.neighbors import near_knn, row_keys
 from cardiorisk.plans.training import PreparedData, nb_scores, prepare
 
+#: Training persons that classifiers learn from, at most.  Preparation statistics cover all of them.
+LABELLED_ROWS = 200_000
+
 # Default hyper-parameter search grids, per model.
 LOGISTIC_GRID = {"C": [0.01, 0.1, 1, 10], "l1_ratio": [0, 1]}
 FOREST_GRID = {"n_estimators": [100, 200, 300], "max_depth": [5, 10, 15, None], "min_samples_split": [2, 5], "min_samples_leaf": [1, 2]}
@@ -32,16 +37,19 @@ ADABOOST_GRID = {"n_estimators": [50, 100, 200], "learning_rate": [0.5, 1.0, 1.5
 OUTPUT = ["id", "split", "label", "prob"]
 
 
-def _train_rows(data: PreparedData) -> DataFrame:
-    return data.training().select("id", "label", "features")
+def fitting_data(spark: SparkSession, data_dir: str) -> PreparedData:
+    """Rebalanced training rows of a bounded number of persons, and all rows to score."""
+    return prepare(spark, data_dir, labelled_rows=LABELLED_ROWS)
 
 
-def _scored(data: PreparedData, scorer) -> DataFrame:
-    return scorer(data.scored().select("id", "split", "label", "features")).select(*OUTPUT)
+def _train_rows(data: PreparedData) -> DataFrame:
+    return data.training().select("id", "label", "features")
 
 
-def tuned_model(data: PreparedData, fitter, grid: dict) -> tuple[dict, object, list]:
-    return tuning.tune_and_fit(_train_rows(data), fitter, grid)
+def _scored(data: PreparedData, model) -> DataFrame:
+    """Validation and test rows with the probabilities of a fitted model."""
+    rows = data.scored().select("id", "split", "label", "features")
+    return rows.withColumn("prob", model.column(rows.sparkSession, F.col("features"))).select(*OUTPUT)
 
 
 # ------------------------------------------------------------------ naive Bayes
@@ -52,7 +60,7 @@ def gaussian_nb(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Variance-smoothing search for naive Bayes by mean five-fold AUC."""
-    data = prepare(spark, data_dir)
+    data = fitting_data(spark, data_dir)
     points = tuning.expand_grid(NAIVE_BAYES_GRID)
     results = tuning.cross_validated_auc(tuning.with_folds(_train_rows(data)), clf.naive_bayes_fitter, points)
     order = sorted(range(len(results)), key=lambda i: (-results[i][1], i))
@@ -64,121 +72,52 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ linear models
 def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Penalised logistic regression tuned over C and the L1/L2 choice."""
-    data = prepare(spark, data_dir)
-    _, scorer, _ = tuned_model(data, clf.logistic_fitter, LOGISTIC_GRID)
-    return _scored(data, scorer)
+    data = fitting_data(spark, data_dir)
+    return _scored(data, fitted.fit_model("LogisticRegression", tune_member("LogisticRegression", data), _train_rows(data)))
 
 
 def svc_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear hinge-loss classifier with sigmoid-mapped margins."""
-    data = prepare(spark, data_dir)
-    best, _, _ = tuning.tune_and_fit(_train_rows(data), clf.svm_margin_fitter, SVC_GRID)
-    return _scored(data, clf.svm_fitter(_train_rows(data), best))
+    data = fitting_data(spark, data_dir)
+    return _scored(data, fitted.fit_model("SVC", tuning.best_point(_search_svc(data, "linear")), _train_rows(data)))
 
 
-def svc_rbf(spark: SparkSession, data_dir: str, n_components: int = 300, seed: int = 42) -> DataFrame:
+def svc_rbf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaussian-kernel SVM via random Fourier features; gamma = 1 / (d * var of all feature values)."""
-    data = prepare(spark, data_dir)
-    train = _train_rows(data)
-    dim = data.dim
-    var = train.select(F.explode("features").alias("v")).agg(F.var_pop("v")).first()[0] or 1.0
-    gamma = 1.0 / (dim * var)
-    W, b = clf.rff_map(dim, n_components, gamma, seed)
-    z = clf.rff_features(W, b)
+    data = fitting_data(spark, data_dir)
+    results = _search_svc(data, "rbf")
+    return _scored(data, fitted.fit_model("SVC", tuning.best_point(results), _train_rows(data)))
 
-    def mapped(df: DataFrame) -> DataFrame:
-        return df.withColumn("features", F.when(~F.exists("features", lambda x: x.isNull()), z))
 
-    train_z = mapped(train).checkpoint()
-    best, _, _ = tuning.tune_and_fit(train_z, clf.svm_margin_fitter, SVC_GRID)
-    scorer = clf.svm_fitter(train_z, best)
-    return scorer(mapped(data.scored().select("id", "split", "label", "features"))).select(*OUTPUT)
-
-
-# ------------------------------------------------------------------ trees
-def tuned_forest(data: PreparedData):
-    """The best grid point, its fitted scorer, and every point's cross-validated AUC."""
-    results = forests.search(tuning.with_folds(_train_rows(data)), tuning.expand_grid(FOREST_GRID))
-    best = tuning.best_point(results)
-    return best, forests.forest_fitter(_train_rows(data), best), results
+# ------------------------------------------------------------------ trees and neighbours
+def _tuned_scores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    data = fitting_data(spark, data_dir)
+    return _scored(data, fitted.fit_model(name, tune_member(name, data), _train_rows(data)))
 
 
 def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Random forest of classification trees tuned over size, depth and leaf size."""
-    data = prepare(spark, data_dir)
-    _, scorer, _ = tuned_forest(data)
-    return _scored(data, scorer)
+    """Random forest of classification trees tuned over size, depth, split and leaf size."""
+    return _tuned_scores(spark, data_dir, "RandomForest")
 
 
 def gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log-loss gradient-boosted regression trees (MLlib GBT)."""
-    from cardiorisk.operators.boosting import gbt_fitter
-
-    data = prepare(spark, data_dir)
-    _, scorer, _ = tuned_model(data, gbt_fitter, GRADIENT_BOOSTING_GRID)
-    return _scored(data, scorer)
-
-
-def _boosted(spark: SparkSession, data_dir: str, grid: dict, kind: str):
-    from cardiorisk.operators.boosting import tune_boosted
-
-    data = prepare(spark, data_dir)
-    train = row_keys(_train_rows(data), "id").select(F.col("__row").alias("rk"), "label", "features")
-    rows = row_keys(data.scored().select("id", "split", "label", "features"), "id").withColumnRenamed("__row", "rk")
-    complete = rows.where(~F.exists("features", lambda x: x.isNull()))
-    best, probs, results, gains = tune_boosted(train, complete.select("rk", "label", "features"), grid, kind)
-    out = rows.join(probs, "rk", "left").select(*OUTPUT)
-    return data, best, out, results, gains
+    """Regression trees on the gradient of log-loss, every one shrunk by the learning rate."""
+    return _tuned_scores(spark, data_dir, "GradientBoosting")
 
 
 def newton_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Second-order boosted trees with row and column sampling (leaf -G/(H+1))."""
-    return _boosted(spark, data_dir, NEWTON_BOOSTING_GRID, "newton")[2]
+    return _tuned_scores(spark, data_dir, "XGBoost")
 
 
 def adaboost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Boosted decision stumps with multiplicative reweighting (SAMME)."""
-    return _boosted(spark, data_dir, ADABOOST_GRID, "adaboost")[2]
-
-
-# ------------------------------------------------------------------ neighbours
-def _knn_probs(train: DataFrame, queries: DataFrame, dim: int, points: list[dict]) -> DataFrame:
-    """(qid, gi, prob) for each grid point, from one exact search per metric."""
-    k_max = max(p["n_neighbors"] for p in points)
-    refs = row_keys(train, "id").select(F.col("__row").alias("rid"), F.col("label").alias("nlabel"), "features")
-    out = None
-    for metric in sorted({p["metric"] for p in points}):
-        nn = clf.knn_votes(queries, refs, k_max, dim, metric).checkpoint()
-        for gi, p in enumerate(points):
-            if p["metric"] != metric:
-                continue
-            v = clf.vote(nn, p["n_neighbors"], p["weights"]).withColumn("gi", F.lit(gi))
-            out = v if out is None else out.unionByName(v)
-    return out
-
-
-def knn_classifier(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
-    """k-nearest-neighbour vote tuned over k, weighting and metric; exact search."""
-    from cardiorisk.operators import metrics as mx
+    """Boosted decision stumps with multiplicative reweighting."""
+    return _tuned_scores(spark, data_dir, "AdaBoost")
 
-    data = prepare(spark, data_dir)
-    dim = data.dim
-    points = tuning.expand_grid(KNN_GRID)
-    folds = tuning.with_folds(_train_rows(data), k, seed)
-    folds = row_keys(folds, "id").checkpoint()
-    scored = None
-    for f in range(k):
-        q = folds.where(F.col("fold") == f).select(F.col("__row").alias("qid"), "label", "features")
-        probs = _knn_probs(folds.where(F.col("fold") != f).drop("__row"), q.select("qid", "features"), dim, points)
-        part = probs.join(q.select("qid", "label"), "qid").withColumn("fold", F.lit(f))
-        scored = part if scored is None else scored.unionByName(part)
-    aucs = mx.roc_auc(scored, ["gi", "fold"]).groupBy("gi").agg(F.avg("auc").alias("m")).collect()
-    best_gi = max(aucs, key=lambda r: (r["m"], -r["gi"]))["gi"]
-    best = points[best_gi]
-    rows = row_keys(data.scored().select("id", "split", "label", "features"), "id")
-    complete = rows.where(~F.exists("features", lambda x: x.isNull()))
-    probs = _knn_probs(_train_rows(data), complete.select(F.col("__row").alias("qid"), "features"), dim, [best])
-    return rows.join(probs.select(F.col("qid").alias("__row"), "prob"), "__row", "left").select(*OUTPUT)
+
+def knn_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """k-nearest-neighbour vote tuned over k, weighting and metric; exact search among the labelled rows."""
+    return _tuned_scores(spark, data_dir, "KNN")
 
 
 def knn_lsh_classifier(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -198,75 +137,28 @@ def knn_lsh_classifier(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
 MODEL_NAMES = ["LogisticRegression", "RandomForest", "XGBoost", "KNN", "SVC", "NaiveBayes", "GradientBoosting", "AdaBoost"]
 
 
-def fit_and_score(name: str, params: dict, train: DataFrame, score: DataFrame) -> DataFrame:
-    """Fit model ``name`` at ``params`` on ``train`` (rk, label, features) and
-    return (rk, prob) for ``score`` (rk, label, features)."""
-    from cardiorisk.operators import boosting
-
-    if name in ("XGBoost", "AdaBoost"):
-        kind = "newton" if name == "XGBoost" else "adaboost"
-        dim = len(train.select("features").first()[0])
-        edges = boosting.bin_edges(train, dim)
-        run = boosting.Run(holdout_fold=[-1], params=[{k: v for k, v in params.items() if k != "n_estimators"}])
-        go = boosting.newton_run if kind == "newton" else boosting.adaboost_run
-        n = int(params["n_estimators"])
-        out = go(train.withColumn("fold", F.lit(0)), run, n, edges, [n], extra=score)
-        return out.where(~F.col("train")).select("rk", "prob")
-    if name == "KNN":
-        refs = train.select(F.col("rk").alias("rid"), F.col("label").alias("nlabel"), "features")
-        dim = len(train.select("features").first()[0])
-        nn = clf.knn_votes(score.select(F.col("rk").alias("qid"), "features"), refs, params["n_neighbors"], dim, params["metric"])
-        return clf.vote(nn, params["n_neighbors"], params["weights"]).select(F.col("qid").alias("rk"), "prob")
-    fitter = {
-        "LogisticRegression": clf.logistic_fitter,
-        "RandomForest": forests.forest_fitter,
-        "SVC": clf.svm_fitter,
-        "NaiveBayes": clf.naive_bayes_fitter,
-    }.get(name)
-    if fitter is None:
-        from cardiorisk.operators.boosting import gbt_fitter
-
-        fitter = gbt_fitter
-    return fitter(train, params)(score).select("rk", "prob")
+def _search_svc(data: PreparedData, kernel: str) -> list:
+    rows = _train_rows(data)
+    if kernel == "rbf":
+        shape = clf.kernel_of(rows)
+        rows = rows.withColumn("features", clf.rff_features(*clf.rff_map(shape["dim"], shape["components"], shape["gamma"], shape["seed"])))
+    points = [p | {"kernel": kernel} for p in tuning.expand_grid(SVC_GRID)]
+    return tuning.cross_validated_auc(tuning.with_folds(_train_rows(data) if kernel == "linear" else rows), clf.svm_margin_fitter, points)
 
 
 def tune_member(name: str, data: PreparedData) -> dict:
-    """The grid point a model's own job would choose on the rebalanced training rows."""
-    train = _train_rows(data)
-    if name == "LogisticRegression":
-        return tuning.tune_and_fit(train, clf.logistic_fitter, LOGISTIC_GRID)[0]
+    """The grid point with the highest mean five-fold AUC on the rebalanced training rows."""
+    grid = {
+        "LogisticRegression": LOGISTIC_GRID, "RandomForest": FOREST_GRID, "XGBoost": NEWTON_BOOSTING_GRID, "KNN": KNN_GRID,
+        "SVC": SVC_GRID, "NaiveBayes": NAIVE_BAYES_GRID, "GradientBoosting": GRADIENT_BOOSTING_GRID, "AdaBoost": ADABOOST_GRID,
+    }[name]
     if name == "SVC":
-        return tuning.tune_and_fit(train, clf.svm_margin_fitter, SVC_GRID)[0]
-    if name == "NaiveBayes":
-        return tuning.tune_and_fit(train, clf.naive_bayes_fitter, NAIVE_BAYES_GRID)[0]
-    if name == "RandomForest":
-        return tuned_forest(data)[0]
-    if name == "GradientBoosting":
-        from cardiorisk.operators.boosting import gbt_fitter
-
-        return tuning.tune_and_fit(train, gbt_fitter, GRADIENT_BOOSTING_GRID)[0]
-    if name == "KNN":
-        return _tuned_knn(data)
-    from cardiorisk.operators.boosting import tune_boosted
-
-    grid = NEWTON_BOOSTING_GRID if name == "XGBoost" else ADABOOST_GRID
-    keyed = row_keys(train, "id").select(F.col("__row").alias("rk"), "label", "features")
-    return tune_boosted(keyed, keyed.limit(0), grid, "newton" if name == "XGBoost" else "adaboost")[0]
-
-
-def _tuned_knn(data: PreparedData, k: int = 5, seed: int = 42) -> dict:
-    from cardiorisk.operators import metrics as mx
-
-    points = tuning.expand_grid(KNN_GRID)
-    folds = row_keys(tuning.with_folds(_train_rows(data), k, seed), "id").checkpoint()
-    scored = None
-    for f in range(k):
-        q = folds.where(F.col("fold") == f).select(F.col("__row").alias("qid"), "label", "features")
-        probs = _knn_probs(folds.where(F.col("fold") != f).drop("__row"), q.select("qid", "features"), data.dim, points)
-        part = probs.join(q.select("qid", "label"), "qid").withColumn("fold", F.lit(f))
-        scored = part if scored is None else scored.unionByName(part)
-    aucs = mx.roc_auc(scored, ["gi", "fold"]).groupBy("gi").agg(F.avg("auc").alias("m")).collect()
-    return points[max(aucs, key=lambda r: (r["m"], -r["gi"]))["gi"]]
+        return tuning.best_point(_search_svc(data, "rbf") + _search_svc(data, "linear"))
+    folded, points = tuning.with_folds(_train_rows(data)), tuning.expand_grid(grid)
+    if name in fitted.ENSEMBLES or name == "KNN":
+        return tuning.best_point(ensembles.search(folded, fitted.ENSEMBLES.get(name, "neighbours"), points))
+    fitter = clf.logistic_fitter if name == "LogisticRegression" else clf.naive_bayes_fitter
+    return tuning.best_point(tuning.cross_validated_auc(folded, fitter, points))
 
 
 def stack_members(spark: SparkSession, data_dir: str) -> list[str]:
@@ -276,48 +168,38 @@ def stack_members(spark: SparkSession, data_dir: str) -> list[str]:
     return [r["model_name"] for r in rows if r["model_name"] in MODEL_NAMES]
 
 
-def stacked_scores(data: PreparedData, members: list[str], params: dict[str, dict], k: int = 5, seed: int = 42) -> DataFrame:
-    """Logistic meta-model (L2, C = 1) on members' out-of-fold probabilities over
-    the stacking rows (rebalanced train plus validation); members refitted on all
-    stacking rows score validation and test rows.  Returns (rk, split, label, prob)."""
+def fit_stack(rows: DataFrame, members: list[str], params: dict[str, dict], k: int = 5, seed: int = 42) -> fitted.Stack:
+    """Logistic meta-model (L2, C = 1) on the members' out-of-fold probabilities over
+    ``rows`` (label, features); the members are then refitted on all of them."""
     from cardiorisk.operators.calibration import fit_logistic_newton
-    from cardiorisk.operators.splits import assign_folds
-
-    complete = data.complete()
-    stack_rows = row_keys(complete.where(F.col("split").isin("train", "validation")).select("id", "label", "features"), "id")
-    stack_rows = stack_rows.select(F.col("__row").alias("rk"), "label", "features")
-    folded = assign_folds(stack_rows, "rk", "label", k, seed).checkpoint()
-    oof = folded.select("rk", "label")
-    for name in members:
-        parts = None
-        for f in range(k):
-            p = fit_and_score(name, params[name], folded.where(F.col("fold") != f).drop("fold"), folded.where(F.col("fold") == f).drop("fold"))
-            parts = p if parts is None else parts.unionByName(p)
-        oof = oof.join(parts.withColumnRenamed("prob", f"p_{name}"), "rk")
-    oof = oof.checkpoint()
-    cols = [F.col(f"p_{n}") for n in members]
-    beta = fit_logistic_newton(oof, cols + [F.lit(1.0)], F.col("label"), [1.0] * len(members) + [0.0])
-    scored = row_keys(data.scored().select("id", "split", "label", "features"), "id").withColumnRenamed("__row", "rk")
-    ok = scored.where(~F.exists("features", lambda x: x.isNull()))
-    probs = ok.select("rk")
-    for name in members:
-        p = fit_and_score(name, params[name], stack_rows, ok.select("rk", "label", "features"))
-        probs = probs.join(p.withColumnRenamed("prob", f"p_{name}"), "rk")
-    eta = F.lit(float(beta[-1]))
-    for j, name in enumerate(members):
-        eta = eta + F.lit(float(beta[j])) * F.col(f"p_{name}")
-    meta = probs.select("rk", (F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))).alias("prob"))
-    return scored.join(meta, "rk", "left").select("rk", "id", "split", "label", "prob")
+
+    spark = rows.sparkSession
+    folded = tuning.with_folds(rows, k, seed, key="features").checkpoint()
+    tasks = [(name, fold) for fold in range(-1, k) for name in members]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        models = dict(zip(tasks, pool.map(lambda t: fitted.fit_model(t[0], params[t[0]], folded.where(F.col("fold") != t[1]), seed), tasks), strict=True))
+    unseen = None
+    for fold in range(k):
+        probs = [models[name, fold].column(spark, F.col("features")).alias(name) for name in members]
+        part = folded.where(F.col("fold") == fold).select("label", *probs)
+        unseen = part if unseen is None else unseen.unionByName(part)
+    beta = fit_logistic_newton(unseen.checkpoint(), [*map(F.col, members), F.lit(1.0)], F.col("label"), [1.0] * len(members) + [0.0])
+    return fitted.Stack([models[name, -1] for name in members], [float(b) for b in beta[:-1]], float(beta[-1]))
+
+
+def stacking_rows(data: PreparedData) -> DataFrame:
+    """Rebalanced training rows plus validation rows."""
+    return data.complete().where(F.col("split").isin("train", "validation")).select("label", "features")
 
 
 def stacking_run(spark: SparkSession, data_dir: str) -> tuple[DataFrame, object]:
     """Stacked scores and the stack's threshold, chosen on its validation rows."""
     from cardiorisk.operators import metrics as mx
 
-    data = prepare(spark, data_dir)
+    data = fitting_data(spark, data_dir)
     members = stack_members(spark, data_dir)
-    params = {n: tune_member(n, data) for n in members}
-    out = stacked_scores(data, members, params).select(*OUTPUT).checkpoint()
+    stack = fit_stack(stacking_rows(data), members, {n: tune_member(n, data) for n in members})
+    out = _scored(data, stack).checkpoint()
     threshold = mx.choose_thresholds(
         out.where("split = 'validation' AND prob IS NOT NULL").withColumn("model_name", F.lit("Stacking"))
     ).first()
@@ -330,21 +212,14 @@ def stacking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Normalised impurity or loss reductions of the fitted tree models, ranked."""
+    """Each feature's share of the gain of all cuts in the tuned tree models, ranked."""
     from pyspark.sql import Window
 
-    from cardiorisk.operators.boosting import gbt_fitter
-
-    data = prepare(spark, data_dir)
-    names = data.prep.kept
+    data = fitting_data(spark, data_dir)
     rows = []
-    _, rf, _ = tuned_forest(data)
-    rows += [("RandomForest", names[j], float(v)) for j, v in enumerate(rf.importances(data.dim))]
-    _, gb, _ = tuned_model(data, gbt_fitter, GRADIENT_BOOSTING_GRID)
-    rows += [("GradientBoosting", names[j], float(v)) for j, v in enumerate(gb.model.featureImportances.toArray())]
-    for model_name, grid, kind in (("XGBoost", NEWTON_BOOSTING_GRID, "newton"), ("AdaBoost", ADABOOST_GRID, "adaboost")):
-        gains = _boosted(spark, data_dir, grid, kind)[4]
-        rows += [(model_name, names[j], float(gains[j])) for j in range(len(names))]
+    for name in fitted.ENSEMBLES:
+        model = fitted.fit_model(name, tune_member(name, data), _train_rows(data))
+        rows += [(name, feature, float(v)) for feature, v in zip(data.prep.kept, model.ensemble.importances(data.dim), strict=True)]
     df = spark.createDataFrame(rows, "model_name string, feature string, importance double")
     w = Window.partitionBy("model_name").orderBy(F.col("importance").desc(), "feature")
     return df.withColumn("rank", F.row_number().over(w).cast("int"))
@@ -355,7 +230,7 @@ def learning_curve(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 4
     from cardiorisk.operators import metrics as mx
     from cardiorisk.operators.splits import uniform01
 
-    data = prepare(spark, data_dir)
+    data = fitting_data(spark, data_dir)
     best = tuning.tune_and_fit(_train_rows(data), clf.logistic_fitter, LOGISTIC_GRID)[0]
     folded = row_keys(tuning.with_folds(_train_rows(data), k, seed), "id").withColumn("u", uniform01(seed, "__row")).checkpoint()
     fractions = [0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0]
@@ -391,35 +266,21 @@ def learning_curve(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 4
     ).orderBy("fraction")
 
 
-# ------------------------------------------------------------------ the whole training run
-def _test_report(probs: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """Comparison rows (Model, Accuracy, Precision, Recall, F1, ROC_AUC, Threshold) on test rows."""
-    from cardiorisk.operators import metrics as mx
-
-    test = probs.where("split = 'test' AND prob IS NOT NULL")
-    c = mx.confusion_at(test, thresholds, ["model_name"])
-    auc = mx.roc_auc(test, ["model_name"]).select("model_name", "auc")
-    r = mx.rate_columns()
-    return c.join(auc, "model_name").select(
-        F.col("model_name").alias("Model"), r["accuracy"].alias("Accuracy"), r["precision"].alias("Precision"),
-        r["recall"].alias("Recall"), r["f1"].alias("F1"), F.col("auc").alias("ROC_AUC"), F.col("threshold").alias("Threshold"),
-    )
-
-
-def cross_validation_report(rows: DataFrame, name: str, params: dict, k: int = 5, seed: int = 42) -> DataFrame:
+def cross_validation_report(rows: DataFrame, fit, k: int = 5, seed: int = 42) -> DataFrame:
     """Mean and population std over k folds of accuracy, precision, recall, F1 and AUC,
-    on the fitting folds and on the held-out fold (hard predictions at 0.5)."""
+    on the fitting folds and on the held-out fold (hard predictions at 0.5).
+
+    ``fit`` makes a fitted model of rows (label, features)."""
     from cardiorisk.operators import metrics as mx
-    from cardiorisk.operators.splits import assign_folds
 
-    folded = assign_folds(rows, "rk", "label", k, seed).checkpoint()
+    folded = tuning.with_folds(rows.select("label", "features"), k, seed, key="features").checkpoint()
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        models = list(pool.map(lambda f: fit(folded.where(F.col("fold") != f).drop("fold")), range(k)))
     parts = None
-    for f in range(k):
-        fit = folded.where(F.col("fold") != f).drop("fold")
-        for part, target in (("train", fit), ("val", folded.where(F.col("fold") == f).drop("fold"))):
-            p = fit_and_score(name, params, fit, target).join(target.select("rk", "label"), "rk")
-            p = p.select(F.lit(f).alias("fold"), F.lit(part).alias("part"), "label", "prob")
-            parts = p if parts is None else parts.unionByName(p)
+    for f, model in enumerate(models):
+        part = F.when(F.col("fold") == f, F.lit("val")).otherwise(F.lit("train"))
+        p = folded.select(F.lit(f).alias("fold"), part.alias("part"), "label", model.column(rows.sparkSession, F.col("features")).alias("prob"))
+        parts = p if parts is None else parts.unionByName(p)
     parts = parts.checkpoint()
     pred = F.col("prob") >= 0.5
     y = F.col("label") == 1
@@ -439,95 +300,10 @@ def cross_validation_report(rows: DataFrame, name: str, params: dict, k: int = 5
     )
 
 
-def train_risk_models(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 42) -> DataFrame:
-    """Ingest, split, prepare, tune eight classifiers, stack, compare, calibrate the
-    winner, write the reports and save a scoring bundle.  Returns the comparison."""
-    from cardiorisk.operators import metrics as mx
-    from cardiorisk.operators.calibration import fit_platt
-    from cardiorisk.operators.splits import assign_split
-    from cardiorisk.plans.evaluation import write_report_csv
-    from cardiorisk.plans.ingest import ingest_cohort
-    from cardiorisk.plans.training import prepare_cohort
-    from cardiorisk.session import scratch_path
-    from cardiorisk.sources.tables import table_path
-
-    out = out_dir or scratch_path(spark, "training_run")
-    clean, _ = ingest_cohort(spark, table_path(data_dir, "screenings"), f"{out}/clean", f"{out}/quarantine")
-    cohort = assign_split(clean.withColumn("__y", F.col("TenYearCHD")), "id", "__y", seed, 0.2, 0.2).drop("__y").checkpoint()
-    pairs = cohort.select("id", "split").distinct().groupBy("id").count().where("count > 1").count()
-    if pairs:
-        raise AssertionError(f"{pairs} persons appear in more than one split")
-    data = prepare_cohort(cohort, seed)
-    train = row_keys(_train_rows(data), "id").select(F.col("__row").alias("rk"), "label", "features").checkpoint()
-    scored = row_keys(data.scored().select("id", "split", "label", "features"), "id").withColumnRenamed("__row", "rk")
-    ok = scored.where(~F.exists("features", lambda x: x.isNull())).checkpoint()
-
-    params, probs = {}, None
-    for name in MODEL_NAMES:
-        params[name] = tune_member(name, data)
-        p = fit_and_score(name, params[name], train, ok.select("rk", "label", "features"))
-        p = ok.select("rk", "split", "label").join(p, "rk").withColumn("model_name", F.lit(name))
-        probs = p if probs is None else probs.unionByName(p)
-    probs = probs.checkpoint()
-    base_auc = mx.roc_auc(probs.where("split = 'test'"), ["model_name"]).orderBy(F.col("auc").desc(), "model_name").collect()
-    members = [r["model_name"] for r in base_auc[:3]]
-    stack = stacked_scores(data, members, params, 5, seed).where(F.col("prob").isNotNull())
-    probs = probs.unionByName(stack.select("rk", "split", "label", "prob", F.lit("Stacking").alias("model_name"))).checkpoint()
-
-    thresholds = mx.choose_thresholds(probs.where("split = 'validation'"))
-    report = _test_report(probs, thresholds).checkpoint()
-    best = report.orderBy(F.col("ROC_AUC").desc(), "Model").first()["Model"]
-    report = report.withColumn("is_best", F.col("Model") == F.lit(best))
-    write_report_csv(report.orderBy(F.col("ROC_AUC").desc()), f"{out}/model_comparison")
-
-    if best in params:
-        cv = cross_validation_report(train, best, params[best], 5, seed)
-        write_report_csv(cv, f"{out}/cv_{best}")
-    winner = probs.where(F.col("model_name") == best)
-    a, b = fit_platt(winner.where("split = 'validation'"), "prob", "label", 1.0)
-    calibrated = winner.withColumn("prob", F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.lit(a) * F.col("prob") + F.lit(b)))))
-    cal_threshold = mx.choose_thresholds(calibrated.where("split = 'validation'")).first()
-    curve = mx.net_benefit(calibrated.where("split = 'test'"), ["model_name"], 1, 49).select("threshold", "net_benefit")
-    write_report_csv(curve.orderBy("threshold"), f"{out}/dca_{best}")
-    _save_training_bundle(spark, data, best, params.get(best, {}), cal_threshold["threshold"], (a, b), train, f"{out}/bundle")
-    return report
-
-
-def _save_training_bundle(spark, data: PreparedData, name: str, params: dict, threshold: float, platt: tuple[float, float], train: DataFrame, path: str) -> None:
-    """Fill values, fences, kept features, scaler, model, name and threshold.
-
-    A logistic winner's weights go into the bundle tables; any other winner's
-    fitted MLlib model (when it has one) is saved beside them.
-    """
-    from cardiorisk.functions import features as fx
-    from cardiorisk.sources.bundles import ScoringBundle, save_bundle
-
-    prep = data.prep
-    bundle = ScoringBundle(
-        bundle_id=f"{name.lower()[:6]}-trained", model_name=name, version=1, features=list(prep.kept), threshold=threshold,
-        calibrated=True, platt_a=platt[0], platt_b=platt[1],
-        params=[(k, None if v is None else str(v)) for k, v in params.items()],
-        fills=dict(prep.fills), fences={f: prep.fences.get(f, (None, None)) for f in fx.CANDIDATE_FEATURES},
-        clip_positions={f: i for i, f in enumerate(fx.CANDIDATE_FEATURES)},
-        scale={f: prep.scaler[f] for f in prep.kept},
-    )
-    if name == "LogisticRegression":
-        from pyspark.ml.classification import LogisticRegression
-
-        n = train.count()
-        lr = LogisticRegression(featuresCol="__vec", labelCol="label", regParam=1.0 / (params["C"] * n),
-                                elasticNetParam=float(params["l1_ratio"]), standardization=False, maxIter=200, tol=1e-8)
-        model = lr.fit(clf._vectorised(train))
-        bundle.intercept = float(model.intercept)
-        bundle.weights = {f: float(w) for f, w in zip(prep.kept, model.coefficients)}
-    save_bundle(spark, bundle, path)
-
-
 def cross_validation(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
     """Five-fold report of the tuned logistic model on the rebalanced training rows:
     mean and population std of accuracy, precision, recall, F1 (at 0.5) and AUC, on the
     fitting folds and on the held-out fold."""
-    data = prepare(spark, data_dir)
+    data = fitting_data(spark, data_dir)
     best = tuning.tune_and_fit(_train_rows(data), clf.logistic_fitter, LOGISTIC_GRID)[0]
-    rows = row_keys(_train_rows(data), "id").select(F.col("__row").alias("rk"), "label", "features")
-    return cross_validation_report(rows, "LogisticRegression", best, k, seed)
+    return cross_validation_report(_train_rows(data), lambda rows: fitted.fit_model("LogisticRegression", best, rows), k, seed)

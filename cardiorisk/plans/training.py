@@ -100,16 +100,20 @@ class PreparedData:
         return self.rows.where(F.col("split").isin("validation", "test"))
 
 
-def prepare(spark: SparkSession, data_dir: str, seed: int = SEED, rebalance: bool = True) -> PreparedData:
+def prepare(spark: SparkSession, data_dir: str, seed: int = SEED, rebalance: bool = True, labelled_rows: int | None = None) -> PreparedData:
     """Preparation with the held-out persons of ``holdout_scores``."""
-    return prepare_cohort(cohort_with_split(spark, data_dir), seed, rebalance)
+    return prepare_cohort(cohort_with_split(spark, data_dir), seed, rebalance, labelled_rows)
 
 
-def prepare_cohort(cohort: DataFrame, seed: int = SEED, rebalance: bool = True) -> PreparedData:
+def prepare_cohort(cohort: DataFrame, seed: int = SEED, rebalance: bool = True, labelled_rows: int | None = None) -> PreparedData:
     """Fit preparation on the cohort's train rows, apply it to all rows, rebalance train rows.
 
     ``cohort`` holds the raw cohort columns and a ``split`` column.  Models that
     use real rows only leave the rebalancing, and its neighbour search, out.
+
+    The statistics always come from all train rows.  ``labelled_rows`` bounds the
+    persons whose rows classifiers then learn from: beyond it, a hash of the id
+    decides, and the neighbour search stays as small as the sample.
     """
     train_raw = cohort.where(F.col("split") == "train")
     prep = tf.fit_feature_prep(train_raw)
@@ -117,6 +121,10 @@ def prepare_cohort(cohort: DataFrame, seed: int = SEED, rebalance: bool = True)
         "id", "split", F.col("TenYearCHD").alias("label"), F.lit(False).alias("synthetic"),
         tf.prepared_features(prep).alias("features"),
     )
+    if labelled_rows:
+        n = train_raw.count()
+        if n > labelled_rows:
+            real = real.where((F.col("split") != "train") | (sp.uniform01(seed, "id") < labelled_rows / n))
     if not rebalance:
         return PreparedData(prep, real.checkpoint())
     complete_train = real.where((F.col("split") == "train") & ~F.exists("features", lambda x: x.isNull()))

@@ -8,7 +8,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cardiorisk.operators import boosting, forests
 from cardiorisk.operators import classifiers as clf
 from cardiorisk.operators import metrics as mx
 from cardiorisk.operators.naive_bayes import fit_gaussian_nb
@@ -109,28 +108,6 @@ def test_svm_probabilities_rise_with_margin(toy):
     assert _auc(out) > 0.75
 
 
-@pytest.mark.parametrize("kind", ["adaboost", "newton"])
-def test_boosters_learn_the_signal(spark, toy, kind):
-    df, _, _ = toy
-    ok = df.where(F.col("id") != 999)
-    train = ok.where(F.col("id") < 300).select("rk", "label", "features")
-    test = ok.where(F.col("id") >= 300).select("rk", "label", "features")
-    edges = boosting.bin_edges(train, DIM, 16)
-    params = {"learning_rate": 0.5} if kind == "adaboost" else {"max_depth": 2, "learning_rate": 0.3, "subsample": 1.0, "colsample_bytree": 1.0}
-    run = boosting.Run(holdout_fold=[-1], params=[params])
-    go = boosting.adaboost_run if kind == "adaboost" else boosting.newton_run
-    out = go(train.withColumn("fold", F.lit(0)), run, 10, edges, [5, 10], extra=test)
-    scored = out.where(~F.col("train"))
-    for r in scored.select("prob").collect():
-        assert 0.0 <= r["prob"] <= 1.0
-    assert _auc(scored.where(F.col("rounds") == 10)) > 0.7
-    # Same seed, same output.
-    again = go(train.withColumn("fold", F.lit(0)), boosting.Run(holdout_fold=[-1], params=[params]), 10, edges, [10], extra=test)
-    a = sorted((r["rk"], r["prob"]) for r in scored.where(F.col("rounds") == 10).collect())
-    b = sorted((r["rk"], r["prob"]) for r in again.where(~F.col("train")).collect())
-    assert a == b
-
-
 def test_random_fourier_features_approximate_the_kernel(spark):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(6, DIM))
@@ -142,33 +119,3 @@ def test_random_fourier_features_approximate_the_kernel(spark):
         for j in range(6):
             exact = math.exp(-gamma * float(((x[i] - x[j]) ** 2).sum()))
             assert abs(float(z[i] @ z[j]) - exact) < 0.06
-
-
-def test_gbt_fitter_scores(toy):
-    df, _, _ = toy
-    scorer = boosting.gbt_fitter(df, {"n_estimators": 10, "learning_rate": 0.1, "max_depth": 2, "subsample": 1.0})
-    out = scorer(df)
-    rows = out.select("id", "prob").collect()
-    assert all(r["prob"] is None for r in rows if r["id"] == 999)
-    assert all(0 <= r["prob"] <= 1 for r in rows if r["id"] != 999)
-    assert _auc(out.where(F.col("prob").isNotNull())) > 0.75
-
-
-def test_smaller_forests_are_cut_from_a_larger_one(toy):
-    df, x, _ = toy
-    forest = forests.grow(df, 12, 1)
-
-    def walk(node, row, depth, least):
-        if depth == 0 or forest.left[node] == node or forest.count[node] < least:
-            return forest.share[node]
-        below = forest.left if row[forest.feature[node]] <= forest.threshold[node] else forest.right
-        return walk(below[node], row, None if depth is None else depth - 1, least)
-
-    cuts = [(12, None, 2), (5, 3, 2), (12, 3, 40), (7, None, 40), (12, 0, 2)]
-    got = forest.probabilities(x[:50], cuts)
-    for i, (trees, depth, least) in enumerate(cuts):
-        want = [np.mean([walk(r, row, depth, least) for r in forest.roots[:trees]]) for row in x[:50]]
-        assert np.allclose(got[:, i], want)
-    assert abs(forest.importances(DIM, 5, 3, 2).sum() - 1) < 1e-9
-    scored = forests.forest_fitter(df, {"n_estimators": 12, "max_depth": 4})(df)
-    assert scored.where("id = 999").first()["prob"] is None and _auc(scored.where("prob IS NOT NULL")) > 0.75

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
+import math
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cardiorisk.operators import requests as rq
@@ -26,10 +26,26 @@ def test_matches_sql(spark, sf001, name):
     assert_same_rows(df, sf001, getattr(scoring, name.upper() + "_SQL"))
 
 
-def test_missing_bundle_path_is_an_error(spark):
-    missing = os.path.join(tempfile.mkdtemp(prefix="cardiorisk-test-"), "absent")
-    with pytest.raises(Exception):
-        bundles.load_bundle(spark, missing)
+def test_missing_bundle_path_is_an_error(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        bundles.load_bundle(spark, str(tmp_path / "absent"))
+
+
+@pytest.mark.parametrize("name", ["RandomForest", "KNN"])
+def test_a_bundle_of_any_model_scores_as_before_saving(spark, sf0001, tmp_path, name):
+    from cardiorisk.operators import fitted
+    from cardiorisk.plans.training import prepare
+    from cardiorisk.plans.training_run import bundle_of
+
+    data = prepare(spark, sf0001, rebalance=False)
+    params = {"n_estimators": 5, "max_depth": 4, "n_neighbors": 5}
+    model = fitted.fit_model(name, params, data.training())
+    bundle = bundle_of(data.prep, name, params, model, 0.2, (2.0, -1.0))
+    bundles.save_bundle(spark, bundle, str(tmp_path / "bundle"))
+    cohort = scoring.screenings(spark, sf0001)
+    before, after = (sc.score(cohort, b).select("id", *sc.SCORE_COLUMNS) for b in (bundle, bundles.load_bundle(spark, str(tmp_path / "bundle"))))
+    assert before.exceptAll(after).count() == 0 == after.exceptAll(before).count()
+    assert after.select("chd_probability").distinct().count() > 3
 
 
 def test_row_scores_same_alone_and_in_batch(spark, sf001):
@@ -41,11 +57,11 @@ def test_row_scores_same_alone_and_in_batch(spark, sf001):
     assert batch[r["id"]] == r["chd_probability"]
 
 
-def test_rounding_shows_threshold_but_predicts_low(spark):
-    # Probability 0.17996 with threshold 0.18 shows as 0.18 and is Low Risk.
-    df = spark.createDataFrame([(0.17996,)], "p double")
-    row = df.select(F.bround("p", 4).alias("shown"), (F.col("p") >= 0.18).alias("high")).first()
-    assert row["shown"] == 0.18 and row["high"] is False
+def test_rounding_shows_threshold_but_predicts_low(spark, sf0001):
+    # Without weights the probability is that of the intercept: 0.17996, just under the threshold.
+    bundle = bundles.ScoringBundle("x", "LogisticRegression", 1, [], 0.18, intercept=math.log(0.17996 / (1 - 0.17996)))
+    row = sc.score(scoring.screenings(spark, sf0001).limit(1), bundle).first()
+    assert (row["chd_probability"], row["chd_prediction"], row["risk_label"]) == (0.18, 0, "Low Risk")
 
 
 def test_shapley_sums_to_log_odds_gap(spark, sf001):
@@ -91,7 +107,7 @@ def test_normalize_and_validate(spark):
     import datetime as dt
 
     t0 = dt.datetime(2026, 1, 1, 0, 0, 0)
-    good = '{"age": 55, "sex": 1, "is_smoking": 0, "totChol": 250, "sysBP": 140, "diaBP": 90, "BMI": 28.5, "heartRate": 75, "glucose": 100}'
+    good = '{"age": 47, "sex": 1, "is_smoking": 0, "totChol": 203, "sysBP": 118.5, "diaBP": 76, "BMI": 23.1, "heartRate": 62, "glucose": 84}'
     # Made-up request bodies exercising aliases, text numbers, defaults and ranges.
     odd = '{"age": "61", "sex": "ｍ", "is_smoking": " YES ", "totChol": "2e2", "sysBP": 120, "diaBP": 80, "BMI": 22, "heartRate": 70, "glucose": 90, "education": null}'
     bad = '{"age": 150, "sex": "maybe", "is_smoking": 1, "totChol": " 200", "sysBP": 120, "diaBP": 80, "BMI": 22, "heartRate": 70, "glucose": 90, "BPMeds": 2}'
@@ -107,7 +123,8 @@ def test_normalize_and_validate(spark):
     assert val[3]["errors"] == ["age", "sex", "BPMeds", "totChol"]
 
 
-def test_stream_matches_batch_in_micro_batches_and_restart(spark, sf0001):
+@pytest.mark.parametrize("order", [[1, 2, 3, 4], [3, 1, 4, 2]])
+def test_stream_matches_batch_for_files_in_any_order(spark, sf0001, tmp_path, order):
     import glob
     import shutil
 
@@ -115,33 +132,41 @@ def test_stream_matches_batch_in_micro_batches_and_restart(spark, sf0001):
 
     b = scoring.default_bundle(spark, sf0001)
     req = scoring.score_requests(spark, sf0001)
-    src = tempfile.mkdtemp(prefix="cardiorisk-src-")
-    # Split the log into arrival-ordered files so the stream sees several micro-batches.
+    flat, out, year = tmp_path / "log", str(tmp_path / "out"), 366 * 86_400
+    flat.mkdir()
     ordered = req.withColumn("part", F.ntile(4).over(Window.orderBy("received_at", "request_id")))
-    for i in range(1, 5):
-        ordered.where(F.col("part") == i).drop("part").coalesce(1).write.parquet(os.path.join(src, f"f{i}"))
-    flat = tempfile.mkdtemp(prefix="cardiorisk-flat-")
+    # A made-up earlier delivery of some requests stands in another file than the one already there.
+    again = ordered.where("part = 3 AND request_id % 5 = 0").withColumns({"part": F.lit(1), "received_at": F.expr("received_at - INTERVAL 100 DAYS"), "site_code": F.lit("earlier")})
+    ordered = ordered.unionByName(again).cache()
+    ordered.repartition("part").write.partitionBy("part").parquet(str(tmp_path / "parts"))
+
+    def run() -> dict:
+        query = service.start_scoring_service(spark, str(flat), b, out, max_files_per_trigger=1, lateness=year, retention=year)
+        query.awaitTermination()
+        return query.lastProgress
 
-    def arrive(i):
-        for f in glob.glob(os.path.join(src, f"f{i}", "*.parquet")):
-            shutil.copy(f, os.path.join(flat, f"part{i}.parquet"))
+    def arrive(i: int) -> None:
+        for f in glob.glob(str(tmp_path / "parts" / f"part={i}" / "*.parquet")):
+            shutil.copy(f, flat / f"arrival{order.index(i)}.parquet")
 
-    out = tempfile.mkdtemp(prefix="cardiorisk-out-")
     # The first run sees two files; a restart on the same checkpoint picks up the rest.
-    arrive(1)
-    arrive(2)
-    service.start_scoring_service(spark, flat, b, out, max_files_per_trigger=1).awaitTermination()
-    arrive(3)
-    arrive(4)
-    service.start_scoring_service(spark, flat, b, out, max_files_per_trigger=1).awaitTermination()
+    for i in order[:2]:
+        arrive(i)
+    run()
+    for i in order[2:]:
+        arrive(i)
+    run()
+    service.close_log(spark, out, ordered.agg(F.max("received_at")).first()[0], year, year)
+    last = run()
+    assert sum(s["numRowsTotal"] for s in last["stateOperators"]) == 0  # state has expired
     streamed = service.read_scored(spark, out)
-    parsed = parse_requests(rq.earliest_deliveries(req))
+    parsed = parse_requests(rq.earliest_deliveries(ordered.drop("part")))
     batch = scoring.score_valid_records(scoring.checked_records(parsed), b)
+    assert batch.where("site_code = 'earlier'").count() > 0
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
-    assert streamed.groupBy("request_id", "record_index").count().where("count > 1").count() == 0
     # A restart with nothing new writes nothing new.
-    service.start_scoring_service(spark, flat, b, out, max_files_per_trigger=1).awaitTermination()
-    assert service.read_scored(spark, out).count() == streamed.count()
+    run()
+    assert service.read_scored(spark, out).count() == batch.count()
 
 
 def test_threshold_override_and_fallback(spark, sf001):
