@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from cardiorisk.operators.calibration import fit_logistic_newton
 from cardiorisk.operators.naive_bayes import fit_gaussian_nb
-from cardiorisk.operators.neighbors import exact_knn
 
 
 def _complete(df: DataFrame) -> Column:
@@ -86,28 +85,30 @@ def linear_svm_margins(train: DataFrame, C: float, col: str = "features") -> tup
     return [float(v) for v in model.coefficients], float(model.intercept)
 
 
-def svm_model(train: DataFrame, params: dict, col: str = "features", k: int = 5, seed: int = 42) -> tuple[list[float], float, float, float]:
-    """Linear SVM with a sigmoid fitted on out-of-fold margins: weights, intercept, slope, offset.
+def fit_sigmoid(margins: DataFrame) -> tuple[float, float]:
+    """Slope and offset that map margins (label, m) to probabilities.
 
-    The sigmoid aims at Platt's smoothed labels, a little off 0 and 1, so that it
-    settles even if the margins separate the labels.  Folds are dealt here, unless
-    the rows have a column ``fold``.
+    Aims at Platt's smoothed labels, a little off 0 and 1, so that the fit settles
+    even if the margins separate the labels.
     """
+    count = {r["label"]: r["count"] for r in margins.groupBy("label").count().collect()}
+    aim = F.when(F.col("label") == 1, F.lit((count.get(1, 0) + 1) / (count.get(1, 0) + 2))).otherwise(F.lit(1 / (count.get(0, 0) + 2)))
+    slope, offset = fit_logistic_newton(margins, [F.col("m"), F.lit(1.0)], aim, [0.0, 0.0])
+    return float(slope), float(offset)
+
+
+def svm_model(train: DataFrame, params: dict, col: str = "features", k: int = 5, seed: int = 42) -> tuple[list[float], float, float, float]:
+    """Linear SVM with a sigmoid fitted on out-of-fold margins: weights, intercept, slope, offset."""
     from cardiorisk.operators.tuning import with_folds
 
     rows = train.where(_complete(train))
-    if "fold" not in rows.columns:
-        rows = with_folds(rows.select("label", col), k, seed, key=col)
-    folds = rows.select("label", col, "fold").checkpoint()
+    folds = with_folds(rows.select("label", col), k, seed, key=col).checkpoint()
     margins = None
     for f in range(k):
         w, b = linear_svm_margins(folds.where(F.col("fold") != f), params["C"], col)
         m = folds.where(F.col("fold") == f).select("label", margin(w, b, F.col(col)).alias("m"))
         margins = m if margins is None else margins.unionByName(m)
-    count = {r["label"]: r["count"] for r in folds.groupBy("label").count().collect()}
-    aim = F.when(F.col("label") == 1, F.lit((count.get(1, 0) + 1) / (count.get(1, 0) + 2))).otherwise(F.lit(1 / (count.get(0, 0) + 2)))
-    beta = fit_logistic_newton(margins, [F.col("m"), F.lit(1.0)], aim, [0.0, 0.0])
-    return *linear_svm_margins(rows, params["C"], col), float(beta[0]), float(beta[1])
+    return *linear_svm_margins(rows, params["C"], col), *fit_sigmoid(margins)
 
 
 def svm_fitter(train: DataFrame, params: dict, col: str = "features", k: int = 5, seed: int = 42):
@@ -121,18 +122,6 @@ def svm_fitter(train: DataFrame, params: dict, col: str = "features", k: int = 5
     return score
 
 
-def svm_margin_fitter(train: DataFrame, params: dict, col: str = "features"):
-    """The cheap fitter for tuning: margins squeezed between 0 and 1, which leaves their order and so the AUC."""
-    rows = train.where(_complete(train))
-    w, b = linear_svm_margins(rows, params["C"], col)
-
-    def score(df: DataFrame) -> DataFrame:
-        m = margin(w, b, F.col(col))
-        return df.withColumn("prob", F.when(_complete(df), (m / (F.lit(1.0) + F.abs(m)) + 1) / 2))
-
-    return score
-
-
 # ------------------------------------------------------------------ kernel approximation
 def rff_map(dim: int, n_components: int, gamma: float, seed: int = 42) -> tuple[np.ndarray, np.ndarray]:
     rng = np.random.default_rng(seed)
@@ -141,13 +130,6 @@ def rff_map(dim: int, n_components: int, gamma: float, seed: int = 42) -> tuple[
     return W, b
 
 
-def kernel_of(rows: DataFrame, components: int = 300, seed: int = 42) -> dict:
-    """Shape of the kernel map for ``rows``: gamma = 1 / (d * variance of all feature values)."""
-    dim = len(rows.first()["features"])
-    spread = rows.select(F.explode("features").alias("v")).agg(F.var_pop("v")).first()[0] or 1.0
-    return {"dim": dim, "components": components, "gamma": 1.0 / (dim * spread), "seed": seed}
-
-
 def rff_features(W: np.ndarray, b: np.ndarray, features: Column | None = None) -> Column:
     """sqrt(2/D) cos(W x + b), so that E[z(x).z(y)] = exp(-gamma |x - y|^2).
 
@@ -176,11 +158,6 @@ def rff_features(W: np.ndarray, b: np.ndarray, features: Column | None = None) -
 
 
 # ------------------------------------------------------------------ nearest neighbours
-def knn_votes(queries: DataFrame, refs: DataFrame, k_max: int, dim: int, metric: str) -> DataFrame:
-    """The k_max nearest references of each query with their label: (qid, nn_rank, dist, nlabel)."""
-    return exact_knn(queries, refs, k_max, dim, metric=metric, keep_ref_cols=["nlabel"])
-
-
 def vote(nn: DataFrame, k: int, weights: str) -> DataFrame:
     """Share of label 1 among the k nearest, uniform or inverse-distance; zero
     distances take all the weight."""

@@ -1,4 +1,4 @@
-"""Forests, AdaBoost, gradient boosters and neighbour votes: grid search and fit.
+"""Grid search of all classifiers, and the fit of forests, AdaBoost and gradient boosters.
 
 A booster adds one small tree after another, and a search wants hundreds of
 boosters.  Spreading the rows of each tree over tasks would cost a Spark job per
@@ -23,9 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardiorisk.operators import metrics as mx
+from cardiorisk.operators.classifiers import rff_map
+from cardiorisk.operators.linear import fit_linear, fourier
 from cardiorisk.operators.neighbors import distances
 from cardiorisk.operators.splits import uniform01
 from cardiorisk.operators.trees import BINS, NODES, Ensemble, Tree, cut_values, grow, leaves, node_table
+from cardiorisk.operators.tuning import with_folds
 
 FITTING_ROWS = 50_000  # labelled rows that one model is fitted on, at most
 PART = 25  # trees of a forest that one task grows
@@ -69,6 +72,15 @@ def take_sample(rows: DataFrame, limit: int = FITTING_ROWS, seed: int = 42) -> S
     return Sample(x, bins, label, fold, edges)
 
 
+def kernel_shape(x: np.ndarray, components: int = 300, seed: int = 42) -> dict:
+    """Shape of the kernel map: gamma = 1 / (d * variance of all feature values)."""
+    return {"dim": x.shape[1], "components": components, "gamma": 1.0 / (x.shape[1] * (float(x.var()) or 1.0)), "seed": seed}
+
+
+def kernel_map(shape: dict) -> tuple[np.ndarray, np.ndarray]:
+    return rff_map(shape["dim"], shape["components"], shape["gamma"], shape["seed"])
+
+
 # ------------------------------------------------------------------ the learners
 def forest(sample: Sample, fit: np.ndarray, params: dict, trees: range, seed: int) -> Iterator[tuple[Tree, np.ndarray]]:
     """Trees on bootstrap draws, with a few features to choose from at each node, and each node's share of label 1."""
@@ -162,11 +174,36 @@ def neighbour_votes(rows: np.ndarray, label: np.ndarray, x: np.ndarray, metric:
     return out
 
 
+def bayes(sample: Sample, fit: np.ndarray, held: np.ndarray, var_smoothing: float) -> np.ndarray:
+    """Gaussian naive Bayes: probability of label 1 for the held-out rows."""
+    x, y = sample.x[fit], sample.label[fit]
+    more, score = var_smoothing * x.var(axis=0).max(), []
+    for label in (0, 1):
+        own = x[y == label]
+        spread = own.var(axis=0) + more
+        far = (sample.x[held] - own.mean(axis=0)) ** 2 / spread + np.log(2 * np.pi * spread)
+        score.append(math.log(len(own) / len(x)) - far.sum(axis=1) / 2)
+    return 1 / (1 + np.exp(np.clip(score[0] - score[1], -700, 700)))
+
+
+def linear(sample: Sample, fit: np.ndarray, held: np.ndarray, params: dict) -> np.ndarray:
+    """Scores between 0 and 1 of a logistic model or, if ``params`` name a kernel, a support vector machine."""
+    x, kernel = sample.x, params.get("kernel")
+    if kernel == "rbf":
+        x = fourier(x, *kernel_map(kernel_shape(x)))
+    weights, intercept = fit_linear(x[fit], sample.label[fit], params["C"], "hinge" if kernel else "log", params.get("l1_ratio", 0))
+    margin = x[held] @ weights + intercept
+    return (margin / (1 + np.abs(margin)) + 1) / 2  # keeps the order, and so the AUC
+
+
 def staged(kind: str, sample: Sample, fit: np.ndarray, held: np.ndarray, settings: list[dict], seed: int) -> Iterator[np.ndarray]:
     """Held-out probabilities for each of ``settings``, which share one fit: see :func:`shared_fit`."""
     if kind == "neighbours":
         yield from neighbour_votes(sample.x[fit], sample.label[fit], sample.x[held], settings[0]["metric"], [(s["n_neighbors"], s["weights"]) for s in settings]).T
         return
+    if kind in ("bayes", "linear"):
+        yield from (bayes(sample, fit, held, s["var_smoothing"]) if kind == "bayes" else linear(sample, fit, held, s) for s in settings)
+        return
     most = settings[0] | {"n_estimators": max(s["n_estimators"] for s in settings)}
     out = {}
     if kind == "forest":
@@ -191,7 +228,7 @@ def staged(kind: str, sample: Sample, fit: np.ndarray, held: np.ndarray, setting
 
 def shared_fit(kind: str, params: dict) -> str:
     """Settings with the same text are read off one fit."""
-    read_off = {"forest": {"n_estimators", "max_depth", "min_samples_split"}, "neighbours": {"n_neighbors", "weights"}}.get(kind, {"n_estimators"})
+    read_off = {"forest": {"n_estimators", "max_depth", "min_samples_split"}, "neighbours": {"n_neighbors", "weights"}, "bayes": {"var_smoothing"}}.get(kind, {"n_estimators"})
     return json.dumps({k: v for k, v in params.items() if k not in read_off}, sort_keys=True)
 
 
@@ -253,3 +290,25 @@ def fit(rows: DataFrame, kind: str, params: dict, seed: int = 42) -> Ensemble:
     if kind == "newton":
         return Ensemble(nodes, 0.0, "logit")
     return Ensemble(nodes, 0.0 if len(nodes) else float(shared.value.label.mean()))
+
+
+def fit_svm(rows: DataFrame, params: dict, k: int = 5, seed: int = 42) -> tuple[list[float], float, DataFrame, dict | None]:
+    """Weights, intercept, margins (label, m) of rows held out in ``k`` folds, and the shape of the kernel map, if there is one."""
+    spark = rows.sparkSession
+    sample = take_sample(with_folds(rows, k, seed, key="features"), seed=seed)
+    shape = kernel_shape(sample.x, seed=seed) if params.get("kernel") == "rbf" else None
+    shared = spark.sparkContext.broadcast(sample)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own = shared.value
+        x = fourier(own.x, *kernel_map(shape)) if shape else own.x
+        for batch in batches:
+            for fold in batch["fold"]:
+                held = own.fold == fold
+                weights, intercept = fit_linear(x[~held], own.label[~held], params["C"], "hinge")
+                yield pd.DataFrame({"fold": [fold], "weights": [weights], "intercept": [intercept], "label": [own.label[held]], "m": [x[held] @ weights + intercept]})
+
+    tasks = spark.createDataFrame([(f,) for f in range(-1, k)], "fold int").repartition(k + 1)
+    found = tasks.mapInPandas(run, "fold int, weights array<double>, intercept double, label array<int>, m array<double>").checkpoint()
+    whole = found.where("fold = -1").first()
+    return list(whole["weights"]), whole["intercept"], found.select(F.inline(F.arrays_zip("label", "m"))), shape

@@ -21,8 +21,9 @@ from cardiorisk.operators import classifiers as clf
 from cardiorisk.operators import ensembles
 from cardiorisk.operators.naive_bayes import GaussianNB, fit_gaussian_nb
 from cardiorisk.operators.trees import NODES, Ensemble
-from cardiorisk.operators.tuning import with_folds
 
+#: How :func:`cardiorisk.operators.ensembles.search` tunes each model.
+KINDS = {"LogisticRegression": "linear", "SVC": "linear", "NaiveBayes": "bayes", "KNN": "neighbours"}
 ENSEMBLES = {"RandomForest": "forest", "XGBoost": "newton", "GradientBoosting": "gradient", "AdaBoost": "adaboost"}
 
 
@@ -112,8 +113,8 @@ class Stack:
 
 # ------------------------------------------------------------------ fitting
 def fit_model(name: str, params: dict, rows: DataFrame, seed: int = 42):
-    """The model ``name`` at one setting, fitted on (label, features); extra columns don't matter."""
-    rows = rows.select("label", "features").where(complete(F.col("features")))
+    """The model ``name`` at one setting, fitted on (label, features); a column ``person`` keeps its rows in one fold."""
+    rows = rows.select("label", "features", *({"person"} & set(rows.columns))).where(complete(F.col("features")))
     if name in ENSEMBLES:
         return Trees(ensembles.fit(rows, ENSEMBLES[name], params, seed))
     if name == "LogisticRegression":
@@ -125,12 +126,8 @@ def fit_model(name: str, params: dict, rows: DataFrame, seed: int = 42):
         x, label, _ = ensembles.labelled_values(rows, seed=seed)
         return Neighbours(x, label, int(params["n_neighbors"]), params.get("weights", "uniform"), params.get("metric", "euclidean"))
     if name == "SVC":
-        kernel = None
-        if params.get("kernel", "linear") == "rbf":
-            kernel = clf.kernel_of(rows, seed=seed)
-            rows = with_folds(rows, seed=seed, key="features")  # before the map, whose last digits depend on the batch
-            rows = rows.withColumn("features", clf.rff_features(*clf.rff_map(kernel["dim"], kernel["components"], kernel["gamma"], kernel["seed"]))).checkpoint()
-        return Linear(*clf.svm_model(rows, params), kernel)
+        weights, intercept, held_out, kernel = ensembles.fit_svm(rows, params, seed=seed)
+        return Linear(weights, intercept, *clf.fit_sigmoid(held_out), kernel)
     raise LookupError(f"no model is called {name}")
 
 

@@ -13,6 +13,7 @@ tile returns at most k rows a query, never its pairs.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,7 @@ from cardiorisk.operators.splits import seeded_hash
 
 TILE = 4096  # rows of either side that meet in one task
 SLICE = 1 << 21  # distances held at once
+FEW = 32_768  # references that every task may hold at once
 
 
 def distances(a: np.ndarray, b: np.ndarray, metric: str) -> np.ndarray:
@@ -80,6 +82,29 @@ def _further_cells(vec: Column, bound: Column, centres: np.ndarray, reach: np.nd
     return further(vec, bound)
 
 
+def _nearest(queries: pd.DataFrame, refs: pd.DataFrame, k: int, dim: int, metric: str, exclude_self: bool, keep: list[str]) -> pd.DataFrame:
+    """(qid, rid, dist, ``keep``, nn_rank) of the ``k`` rows of ``refs`` (rid, rv) nearest to each of ``queries`` (qid, qv)."""
+    refs = refs.sort_values("rid", ignore_index=True)  # equal distances go to the smaller key
+    found = [pd.DataFrame({name: [] for name in ("qid", "rid", "dist", *keep, "nn_rank")})]
+    if len(queries) and len(refs):
+        b, rids, qids = _matrix(refs["rv"], dim), refs["rid"].to_numpy(), queries["qid"].to_numpy()
+        step = max(1, SLICE // len(refs))
+        for at in range(0, len(queries), step):
+            d = distances(_matrix(queries["qv"][at : at + step], dim), b, metric)
+            if exclude_self:
+                d[qids[at : at + step, None] == rids[None, :]] = np.inf
+            limit = np.partition(d, min(k, d.shape[1]) - 1, axis=1)[:, min(k, d.shape[1]) - 1]
+            rows, cols = np.nonzero((d <= limit[:, None]) & (d < np.inf))
+            order = np.lexsort((cols, d[rows, cols], rows))
+            rows, cols = rows[order], cols[order]
+            place = np.arange(len(rows)) - np.searchsorted(rows, rows)
+            first = place < k
+            rows, cols = rows[first], cols[first]
+            hits = refs.loc[cols, ["rid", *keep]].reset_index(drop=True)
+            found.append(hits.assign(qid=qids[at : at + step][rows], dist=d[rows, cols], nn_rank=place[first] + 1))
+    return pd.concat(found[1:] or found)
+
+
 def _meet(asked: DataFrame, given: DataFrame, k: int, dim: int, metric: str, exclude_self: bool, keep: list[str]) -> DataFrame:
     """(qid, rid, dist, ``keep``): for each query and tile of its cells, the ``k`` nearest references.
 
@@ -96,32 +121,29 @@ def _meet(asked: DataFrame, given: DataFrame, k: int, dim: int, metric: str, exc
     schema = T.StructType([asked.schema["qid"], given.schema["rid"], T.StructField("dist", T.DoubleType()), *[given.schema[c] for c in keep]])
 
     def nearest(queries: pd.DataFrame, refs: pd.DataFrame) -> pd.DataFrame:
-        refs = refs.sort_values("rid", ignore_index=True)  # equal distances go to the smaller key
-        found = [pd.DataFrame({f.name: [] for f in schema})]
-        if len(queries) and len(refs):
-            b, rids, qids = _matrix(refs["rv"], dim), refs["rid"].to_numpy(), queries["qid"].to_numpy()
-            step = max(1, SLICE // len(refs))
-            for at in range(0, len(queries), step):
-                d = distances(_matrix(queries["qv"][at : at + step], dim), b, metric)
-                if exclude_self:
-                    d[qids[at : at + step, None] == rids[None, :]] = np.inf
-                limit = np.partition(d, min(k, d.shape[1]) - 1, axis=1)[:, min(k, d.shape[1]) - 1]
-                rows, cols = np.nonzero((d <= limit[:, None]) & (d < np.inf))
-                order = np.lexsort((cols, d[rows, cols], rows))
-                rows, cols = rows[order], cols[order]
-                first = np.arange(len(rows)) - np.searchsorted(rows, rows) < k
-                rows, cols = rows[first], cols[first]
-                hits = refs.loc[cols, ["rid", *keep]].reset_index(drop=True)
-                found.append(hits.assign(qid=qids[at : at + step][rows], dist=d[rows, cols]))
-        return pd.concat(found[1:] or found)[[f.name for f in schema]]
+        return _nearest(queries, refs, k, dim, metric, exclude_self, keep)[[f.name for f in schema]]
 
     return left.groupBy("cell", "part", "chunk").cogroup(right.groupBy("cell", "part", "chunk")).applyInPandas(nearest, schema)
 
 
-def _search(queries, refs, k, dim, qkey, rkey, vec, metric, exclude_self, keep, cell_rows, visit, exact) -> DataFrame:
+def _among_few(queries: DataFrame, refs: DataFrame, k: int, dim: int, metric: str, exclude_self: bool, keep: list[str]) -> DataFrame:
+    """As :func:`_nearest`, with references that were counted and fit into every task: no shuffle."""
+    schema = [queries.schema["qid"], refs.schema["rid"], T.StructField("dist", T.DoubleType()), *[refs.schema[c] for c in keep], T.StructField("nn_rank", T.IntegerType())]
+    shared = queries.sparkSession.sparkContext.broadcast(refs.toPandas())
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield _nearest(batch, shared.value, k, dim, metric, exclude_self, keep)[[f.name for f in schema]]
+
+    return queries.mapInPandas(search, T.StructType(schema))
+
+
+def _search(queries, refs, k, dim, qkey, rkey, vec, metric, exclude_self, keep, cell_rows, visit, few) -> DataFrame:
     r = refs.select(F.col(rkey).alias("rid"), F.col(vec).alias("rv"), *keep)
     q = queries.select(F.col(qkey).alias("qid"), F.col(vec).alias("qv"))
-    n = r.count()
+    n, exact = r.count(), few is not None
+    if exact and n <= few:
+        return _among_few(q, r, k, dim, metric, exclude_self, keep).select(F.col("qid").alias(qkey), F.col("rid").alias(rkey), "dist", *keep, "nn_rank")
     centres = _centres(r, "rid", "rv", max(1, min(-(-n // cell_rows), math.ceil(4 * math.sqrt(n)))))
     if not len(centres):
         centres = np.zeros((1, dim))
@@ -154,14 +176,16 @@ def exact_knn(
     keep_ref_cols: list[str] | None = None,
     cell_rows: int = 1024,
     visit: int = 2,
+    few: int = FEW,
 ) -> DataFrame:
     """The ``k`` nearest references of every query: (qkey, rkey, dist, ref cols..., nn_rank).
 
     ``exclude_self`` drops pairs with equal keys (a row is not its own
     neighbour).  Ties at the k-th distance are broken by reference key.
-    ``cell_rows`` and ``visit`` shape the work, not the result.
+    Up to ``few`` references are compared with every query; more are searched in
+    cells.  ``few``, ``cell_rows`` and ``visit`` shape the work, not the result.
     """
-    return _search(queries, refs, k, dim, qkey, rkey, vec, metric, exclude_self, keep_ref_cols or [], cell_rows, visit, True)
+    return _search(queries, refs, k, dim, qkey, rkey, vec, metric, exclude_self, keep_ref_cols or [], cell_rows, visit, few)
 
 
 def near_knn(
@@ -182,7 +206,7 @@ def near_knn(
     The share of references compared is about ``visit * cell_rows`` over their
     number; recall rises with ``visit``.
     """
-    return _search(queries, refs, k, dim, qkey, rkey, vec, metric, False, keep_ref_cols or [], cell_rows, visit, False)
+    return _search(queries, refs, k, dim, qkey, rkey, vec, metric, False, keep_ref_cols or [], cell_rows, visit, None)
 
 
 def row_keys(df: DataFrame, key: str, seed: int = 7) -> DataFrame:

@@ -32,7 +32,13 @@ def expand_grid(grid: dict[str, list]) -> list[dict]:
 
 
 def with_folds(rows: DataFrame, k: int = 5, seed: int = 42, key: str = "id", label: str = "label") -> DataFrame:
-    """Stratified folds over rows (synthetic rows included), by a per-row key."""
+    """Stratified folds over rows, synthetic ones included.
+
+    Rows of one ``person`` share a fold, if there is such a column: a synthetic row
+    beside its base would tell the model what it is asked.
+    """
+    if "person" in rows.columns:
+        return assign_folds(rows, "person", label, k, seed)
     keyed = row_keys(rows, key)
     return assign_folds(keyed, "__row", label, k, seed).drop("__row")
 

@@ -29,7 +29,7 @@ NEWTON_BOOSTING_GRID = {
     "subsample": [0.8, 1.0], "colsample_bytree": [0.8, 1.0],
 }
 KNN_GRID = {"n_neighbors": [3, 5, 7, 11], "weights": ["uniform", "distance"], "metric": ["euclidean", "manhattan"]}
-SVC_GRID = {"C": [0.1, 1, 10]}
+SVC_GRID = {"C": [0.1, 1, 10], "kernel": ["rbf", "linear"]}
 NAIVE_BAYES_GRID = {"var_smoothing": [1e-9, 1e-8, 1e-7, 1e-6, 1e-5]}
 GRADIENT_BOOSTING_GRID = {"n_estimators": [100, 200], "learning_rate": [0.05, 0.1, 0.2], "max_depth": [3, 5], "subsample": [0.8, 1.0]}
 ADABOOST_GRID = {"n_estimators": [50, 100, 200], "learning_rate": [0.5, 1.0, 1.5]}
@@ -43,7 +43,7 @@ def fitting_data(spark: SparkSession, data_dir: str) -> PreparedData:
 
 
 def _train_rows(data: PreparedData) -> DataFrame:
-    return data.training().select("id", "label", "features")
+    return data.training().select("id", "label", "features", "person")
 
 
 def _scored(data: PreparedData, model) -> DataFrame:
@@ -79,14 +79,13 @@ def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def svc_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear hinge-loss classifier with sigmoid-mapped margins."""
     data = fitting_data(spark, data_dir)
-    return _scored(data, fitted.fit_model("SVC", tuning.best_point(_search_svc(data, "linear")), _train_rows(data)))
+    return _scored(data, fitted.fit_model("SVC", tune_member("SVC", data, kernel="linear"), _train_rows(data)))
 
 
 def svc_rbf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaussian-kernel SVM via random Fourier features; gamma = 1 / (d * var of all feature values)."""
     data = fitting_data(spark, data_dir)
-    results = _search_svc(data, "rbf")
-    return _scored(data, fitted.fit_model("SVC", tuning.best_point(results), _train_rows(data)))
+    return _scored(data, fitted.fit_model("SVC", tune_member("SVC", data, kernel="rbf"), _train_rows(data)))
 
 
 # ------------------------------------------------------------------ trees and neighbours
@@ -137,28 +136,14 @@ def knn_lsh_classifier(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
 MODEL_NAMES = ["LogisticRegression", "RandomForest", "XGBoost", "KNN", "SVC", "NaiveBayes", "GradientBoosting", "AdaBoost"]
 
 
-def _search_svc(data: PreparedData, kernel: str) -> list:
-    rows = _train_rows(data)
-    if kernel == "rbf":
-        shape = clf.kernel_of(rows)
-        rows = rows.withColumn("features", clf.rff_features(*clf.rff_map(shape["dim"], shape["components"], shape["gamma"], shape["seed"])))
-    points = [p | {"kernel": kernel} for p in tuning.expand_grid(SVC_GRID)]
-    return tuning.cross_validated_auc(tuning.with_folds(_train_rows(data) if kernel == "linear" else rows), clf.svm_margin_fitter, points)
-
-
-def tune_member(name: str, data: PreparedData) -> dict:
-    """The grid point with the highest mean five-fold AUC on the rebalanced training rows."""
+def tune_member(name: str, data: PreparedData, **fixed) -> dict:
+    """The grid point with the highest mean five-fold AUC on the rebalanced training rows; ``fixed`` settings are not searched."""
     grid = {
         "LogisticRegression": LOGISTIC_GRID, "RandomForest": FOREST_GRID, "XGBoost": NEWTON_BOOSTING_GRID, "KNN": KNN_GRID,
         "SVC": SVC_GRID, "NaiveBayes": NAIVE_BAYES_GRID, "GradientBoosting": GRADIENT_BOOSTING_GRID, "AdaBoost": ADABOOST_GRID,
-    }[name]
-    if name == "SVC":
-        return tuning.best_point(_search_svc(data, "rbf") + _search_svc(data, "linear"))
-    folded, points = tuning.with_folds(_train_rows(data)), tuning.expand_grid(grid)
-    if name in fitted.ENSEMBLES or name == "KNN":
-        return tuning.best_point(ensembles.search(folded, fitted.ENSEMBLES.get(name, "neighbours"), points))
-    fitter = clf.logistic_fitter if name == "LogisticRegression" else clf.naive_bayes_fitter
-    return tuning.best_point(tuning.cross_validated_auc(folded, fitter, points))
+    }[name] | {k: [v] for k, v in fixed.items()}
+    kind = fitted.KINDS.get(name) or fitted.ENSEMBLES[name]
+    return tuning.best_point(ensembles.search(tuning.with_folds(_train_rows(data)), kind, tuning.expand_grid(grid)))
 
 
 def stack_members(spark: SparkSession, data_dir: str) -> list[str]:
@@ -189,7 +174,7 @@ def fit_stack(rows: DataFrame, members: list[str], params: dict[str, dict], k: i
 
 def stacking_rows(data: PreparedData) -> DataFrame:
     """Rebalanced training rows plus validation rows."""
-    return data.complete().where(F.col("split").isin("train", "validation")).select("label", "features")
+    return data.complete().where(F.col("split").isin("train", "validation")).select("label", "features", "person")
 
 
 def stacking_run(spark: SparkSession, data_dir: str) -> tuple[DataFrame, object]:
@@ -231,7 +216,7 @@ def learning_curve(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 4
     from cardiorisk.operators.splits import uniform01
 
     data = fitting_data(spark, data_dir)
-    best = tuning.tune_and_fit(_train_rows(data), clf.logistic_fitter, LOGISTIC_GRID)[0]
+    best = tune_member("LogisticRegression", data)
     folded = row_keys(tuning.with_folds(_train_rows(data), k, seed), "id").withColumn("u", uniform01(seed, "__row")).checkpoint()
     fractions = [0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0]
     parts = []
@@ -273,7 +258,7 @@ def cross_validation_report(rows: DataFrame, fit, k: int = 5, seed: int = 42) ->
     ``fit`` makes a fitted model of rows (label, features)."""
     from cardiorisk.operators import metrics as mx
 
-    folded = tuning.with_folds(rows.select("label", "features"), k, seed, key="features").checkpoint()
+    folded = tuning.with_folds(rows, k, seed, key="features").checkpoint()
     with ThreadPoolExecutor(max_workers=4) as pool:
         models = list(pool.map(lambda f: fit(folded.where(F.col("fold") != f).drop("fold")), range(k)))
     parts = None
@@ -305,5 +290,5 @@ def cross_validation(spark: SparkSession, data_dir: str, k: int = 5, seed: int =
     mean and population std of accuracy, precision, recall, F1 (at 0.5) and AUC, on the
     fitting folds and on the held-out fold."""
     data = fitting_data(spark, data_dir)
-    best = tuning.tune_and_fit(_train_rows(data), clf.logistic_fitter, LOGISTIC_GRID)[0]
+    best = tune_member("LogisticRegression", data)
     return cross_validation_report(_train_rows(data), lambda rows: fitted.fit_model("LogisticRegression", best, rows), k, seed)

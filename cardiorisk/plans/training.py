@@ -76,10 +76,13 @@ FROM screenings s LEFT JOIN a USING (id) WHERE coalesce(a.split, 'train') IN ('t
 
 
 # ------------------------------------------------------------------ preparation
+PREPARED_COLUMNS = ["id", "split", "label", "synthetic", "features"]
+
+
 @dataclass
 class PreparedData:
     prep: tf.FeaturePrep
-    rows: DataFrame  # id, split, label, synthetic, features (real rows of every split, then synthetic)
+    rows: DataFrame  # PREPARED_COLUMNS and person (real rows of every split, then synthetic)
 
     @property
     def dim(self) -> int:
@@ -113,13 +116,14 @@ def prepare_cohort(cohort: DataFrame, seed: int = SEED, rebalance: bool = True,
 
     The statistics always come from all train rows.  ``labelled_rows`` bounds the
     persons whose rows classifiers then learn from: beyond it, a hash of the id
-    decides, and the neighbour search stays as small as the sample.
+    decides, and the neighbour search stays as small as the sample.  ``person`` is a
+    row's id or, for a synthetic row, that of its base: folds keep them together.
     """
     train_raw = cohort.where(F.col("split") == "train")
     prep = tf.fit_feature_prep(train_raw)
     real = cohort.select(
         "id", "split", F.col("TenYearCHD").alias("label"), F.lit(False).alias("synthetic"),
-        tf.prepared_features(prep).alias("features"),
+        tf.prepared_features(prep).alias("features"), F.col("id").alias("person"),
     )
     if labelled_rows:
         n = train_raw.count()
@@ -130,7 +134,7 @@ def prepare_cohort(cohort: DataFrame, seed: int = SEED, rebalance: bool = True,
     complete_train = real.where((F.col("split") == "train") & ~F.exists("features", lambda x: x.isNull()))
     balanced = smote_rows(complete_train.select("id", "label", "features"), len(prep.kept), 5, seed)
     synthetic = balanced.where(F.col("synthetic")).select(
-        "id", F.lit("train").alias("split"), "label", "synthetic", "features"
+        "id", F.lit("train").alias("split"), "label", "synthetic", "features", F.col("base_id").alias("person")
     )
     rows = real.unionByName(synthetic).checkpoint()
     return PreparedData(prep, rows)
@@ -145,7 +149,7 @@ def preprocess_train(spark: SparkSession, data_dir: str, statistics_path: str |
     """
     data = prepare(spark, data_dir)
     save_prep(spark, data.prep, statistics_path or scratch_path(spark, "preparation"))
-    return data.rows
+    return data.rows.select(*PREPARED_COLUMNS)
 
 
 def smote(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:

@@ -62,13 +62,14 @@ def test_naive_bayes_matches_numpy(toy):
     assert got[999] is None
 
 
-def test_exact_knn_matches_brute_force(spark, toy):
+@pytest.mark.parametrize("few", [0, 1000])
+def test_exact_knn_matches_brute_force(spark, toy, few):
     df, x, y = toy
     ok = df.where(F.col("id") != 999)
     q = ok.where(F.col("id") < 60).select(F.col("id").alias("qid"), "features")
     r = ok.select(F.col("id").alias("rid"), "features")
     for metric in ("euclidean", "manhattan"):
-        got = exact_knn(q, r, 5, DIM, metric=metric, exclude_self=True, cell_rows=20).collect()
+        got = exact_knn(q, r, 5, DIM, metric=metric, exclude_self=True, cell_rows=20, few=few).collect()
         by = {}
         for row in got:
             by.setdefault(row["qid"], []).append(row["dist"])
