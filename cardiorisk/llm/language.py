@@ -25,6 +25,13 @@ from cardiorisk.llm.sampling import labelled_sample
 
 LETTERS = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
+
+
+def has_letter(text: str) -> bool:
+    """Whether ``text`` has a letter; signs like a half or a squared are none."""
+    return any(any(map(str.isalpha, run[0])) for run in LETTERS.finditer(text))
+
+
 #: Common characters between words become blanks first: "word," and "word" are then one key.
 COMMON = (string.punctuation + string.digits).encode()
 BLANKS = bytes.maketrans(COMMON, b" " * len(COMMON))
@@ -156,7 +163,7 @@ class LanguageModel:
                 known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
                 self.learn(new)
             for text, tokens in zip(texts[at : at + 500], split, strict=True):
-                if not self.languages or not LETTERS.search(text or ""):
+                if not self.languages or not has_letter(text or ""):
                     names.append(UNKNOWN)
                     best.append(0.0)
                     continue

@@ -2,7 +2,10 @@
 
 Sizes are summed per source; a source's repetition rate is its target over its
 size.  Each document is emitted floor(rate) times, plus once more with
-probability equal to the rate's fraction, drawn from a hash of its key: the
+probability equal to the rate's fraction.  These draws are spread evenly: a source's
+documents stand in order of size, and an extra copy falls due whenever the
+fractions add up to another whole number, from a start that a hash decides.  So the
+words taken miss the target by about one document, in a small source too, and the
 same rows give the same mix on every run and for every partitioning.
 """
 
@@ -11,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardiorisk.llm.numbering import numbered
 from cardiorisk.session import written
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -60,14 +64,20 @@ def with_copies(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_re
     sizes = docs.select("source", word_count(F.col("text")).alias("size")).groupBy("source").agg(F.sum("size").alias("source_size"))
     plan = written(targets(cyclic_weights(sizes, weights), most_repeats), "mix_plan")
     plan = plan.select(F.struct("source", "source_size", "target", "rate").alias("mix"))
+    draw = lambda *of: F.pmod(F.xxhash64(F.lit(seed), *of), F.lit(1 << 52)) / float(1 << 52)
+    # One place in line for each key; only keys and sizes are sorted.
+    one = docs.groupBy("doc_id").agg(F.max(F.struct(word_count(F.col("text")).alias("size"), "source")).alias("one")).select("doc_id", "one.*")
+    line = one.select(F.coalesce(F.concat(F.lit("="), "source"), F.lit("-")).alias("line"), F.col("doc_id").alias("__doc_id"), "size", draw(F.col("doc_id")).alias("draw"))
+    line = numbered(line, "line", ["size", "draw", "__doc_id"], "__place").select("__doc_id", "__place")
     joined = docs.drop("mix").join(plan, docs["source"].eqNullSafe(plan["mix.source"]), "left")
-    draw = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id")), F.lit(1 << 52)) / float(1 << 52)
+    joined = joined.join(line, joined["doc_id"].eqNullSafe(line["__doc_id"]), "left")
     rate = F.col("mix.rate")
-    copies = F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
+    due = lambda place: F.floor(place * (rate - F.floor(rate)) + draw(F.coalesce("mix.source", F.lit(""))))
+    copies = F.floor(rate) + due(F.col("__place") + 1) - due(F.col("__place"))
     return joined.withColumn(
         "mix",
         F.struct(word_count(F.col("text")).alias("size"), F.col("mix.source_size"), F.col("mix.target"), copies.alias("copies")),
-    )
+    ).drop("__doc_id", "__place")
 
 
 def mix_sources(docs: DataFrame, **options) -> DataFrame:

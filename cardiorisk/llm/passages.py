@@ -114,9 +114,14 @@ def repeated_passages(docs: DataFrame, least_words: int = 15) -> DataFrame:
 
     Offsets count characters of the text; ``first_doc_id`` holds the kept copy of
     the span's first whole unit.  Null and empty texts have no units.  Of repeated
-    rows with one doc_id all count as one document: its first copy stays.
+    rows with one doc_id all count as one document: its first copy stays.  Offsets
+    can't tell different texts of one doc_id apart: these take no part.
     """
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
+    digest = F.xxhash64("text")
+    unclear = written(docs.groupBy("doc_id").agg(F.min(digest).alias("a"), F.max(digest).alias("b")).where("a <> b").select("doc_id"), "unclear_documents")
+    if not unclear.isEmpty():
+        docs = docs.join(unclear, "doc_id", "left_anti")
     units = docs.mapInPandas(_units, UNITS)
     first = F.min(F.struct("doc_id", "start", "stop"))
     repeated = written(units.groupBy("digest").agg(first.alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first"), "repeated_units")

@@ -83,10 +83,12 @@ def write_pages(pages: DataFrame, path: str, shared_from: int = 1000, date: str
 class Record:
     """A candidate whose block is being read, piece by piece."""
 
-    def __init__(self, at: int, head: bytes, keep: bool):
+    def __init__(self, at: int, head: bytes, keep: bool, most: int):
         lines = head.decode("utf-8", "replace").split("\r\n")
         self.fields = {k.strip().lower(): v.strip() for k, colon, v in (x.partition(":") for x in lines[1:]) if colon}
         self.left = int(self.fields["content-length"])
+        if not 0 <= self.left <= most:
+            raise ValueError("a length that no record of this file can have")
         self.at, self.next = at, at + len(MAGIC) + len(head) + len(END) + self.left + len(END)
         self.digest, self.size, self.stated = hashlib.sha1(), 0, None
         self.payload = bytearray() if keep else None
@@ -123,7 +125,7 @@ def _parts(batches: Iterator[pa.RecordBatch], keep: bool) -> Iterator[tuple[str,
     """(file, part, None, record) for each candidate once read, (file, part, bytes, None) after each part."""
     key, at, open_records = None, 0, []
     for batch in batches:
-        for file, part, piece in zip(*(batch.column(k).to_pylist() for k in ("file", "part", "piece")), strict=True):
+        for file, part, piece, most in zip(*(batch.column(k).to_pylist() for k in ("file", "part", "piece", "file_size")), strict=True):
             first = (file, part) != key
             if first:
                 if key:
@@ -136,8 +138,8 @@ def _parts(batches: Iterator[pa.RecordBatch], keep: bool) -> Iterator[tuple[str,
                 record.feed(data)
             if not before_magic and piece[1:3] == b"\r\n" and (end := piece.find(END.encode())) > 0:
                 try:
-                    record = Record(at, piece[:end], keep)
-                except (KeyError, ValueError):  # no length, so no record
+                    record = Record(at, piece[:end], keep, most)
+                except (KeyError, ValueError):  # no possible length, so no record
                     record = None
                 if record:
                     record.feed(piece[end + len(END) :])
@@ -178,7 +180,7 @@ class Archive:
     def __init__(self, spark: SparkSession, path: str):
         pieces = spark.read.option("lineSep", MAGIC).text(path)
         place = F.struct(F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("row"))
-        self.pieces = pieces.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("part"), F.col("value").cast("binary").alias("piece"), place.alias("place"))
+        self.pieces = pieces.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("part"), F.col("value").cast("binary").alias("piece"), F.col("_metadata.file_size"), place.alias("place"))
         found = written(self._scan(_candidates, CANDIDATES), "warc_candidates")
         # A payload that holds the magic may go on in the next part of its file; such files are read in one go.
         self.cut = found.where("NOT whole").select("file").distinct()
@@ -193,7 +195,7 @@ class Archive:
             return self.pieces.drop("place").mapInArrow(read, schema)
         apart = self.pieces.join(self.cut, "file", "left_anti").drop("place").mapInArrow(read, schema)
         whole = self.pieces.join(self.cut, "file").repartition("file").sortWithinPartitions("file", "place")
-        return apart.unionByName(whole.select("file", F.lit(0).cast("long").alias("part"), "piece").mapInArrow(read, schema))
+        return apart.unionByName(whole.select("file", F.lit(0).cast("long").alias("part"), "piece", "file_size").mapInArrow(read, schema))
 
     def records(self) -> DataFrame:
         """(file, offset, record_type, record_id, target_uri, refers_to, payload_bytes, payload_digest) of every true record.
