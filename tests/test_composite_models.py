@@ -11,14 +11,16 @@ import math
 
 import pytest
 
-from cardiorisk.plans import models
+from cardiorisk.operators import scoring as sc
+from cardiorisk.plans import models, training_run
+from cardiorisk.sources import bundles, tables
 
 SMALL = {
     "LOGISTIC_GRID": {"C": [1], "l1_ratio": [0]},
     "FOREST_GRID": {"n_estimators": [10], "max_depth": [3], "min_samples_split": [2], "min_samples_leaf": [1]},
     "NEWTON_BOOSTING_GRID": {"max_depth": [2], "learning_rate": [0.3], "n_estimators": [3, 5], "subsample": [1.0], "colsample_bytree": [1.0]},
     "KNN_GRID": {"n_neighbors": [5], "weights": ["uniform"], "metric": ["euclidean"]},
-    "SVC_GRID": {"C": [1]},
+    "SVC_GRID": {"C": [1], "kernel": ["rbf"]},
     "NAIVE_BAYES_GRID": {"var_smoothing": [1e-9]},
     "GRADIENT_BOOSTING_GRID": {"n_estimators": [5], "learning_rate": [0.1], "max_depth": [2], "subsample": [1.0]},
     "ADABOOST_GRID": {"n_estimators": [3, 5], "learning_rate": [1.0]},
@@ -50,12 +52,13 @@ def test_feature_importance(spark, sf0001, small_grids):
     for name, rs in by.items():
         total = sum(r["importance"] for r in rs)
         assert all(r["importance"] >= 0 for r in rs)
-        assert math.isclose(total, 1.0, rel_tol=1e-9) or total == 0.0
+        assert math.isclose(total, 1.0, rel_tol=1e-9)
         assert sorted(r["rank"] for r in rs) == list(range(1, len(rs) + 1))
 
 
-def test_train_risk_models(spark, sf0001, small_grids, tmp_path):
-    report = models.train_risk_models(spark, sf0001, out_dir=str(tmp_path / "run"))
+def test_training_run_and_its_resumption(spark, sf0001, small_grids, tmp_path, monkeypatch):
+    out = str(tmp_path / "run")
+    report = training_run.train_risk_models(spark, sf0001, out_dir=out)
     rows = report.collect()
     assert report.columns == ["Model", "Accuracy", "Precision", "Recall", "F1", "ROC_AUC", "Threshold", "is_best"]
     assert {r["Model"] for r in rows} == set(models.MODEL_NAMES) | {"Stacking"}
@@ -65,8 +68,20 @@ def test_train_risk_models(spark, sf0001, small_grids, tmp_path):
             assert 0.0 <= r[k] <= 1.0
         p, rc = r["Precision"], r["Recall"]
         assert math.isclose(r["F1"], 0.0 if p + rc == 0 else 2 * p * rc / (p + rc), abs_tol=1e-12)
-    for part in ("model_comparison", "bundle/registry", "bundle/features"):
+    best = next(r["Model"] for r in rows if r["is_best"])
+    for part in ("model_comparison", f"dca_{best}", f"cv_{best}"):
         assert (tmp_path / "run" / part).exists()
-    best = max(rows, key=lambda r: (r["ROC_AUC"], ""))["Model"]
-    assert (tmp_path / "run" / f"dca_{best}").exists()
+    path, _ = training_run.Manifest(spark, out).done["bundle"]
+    bundle = bundles.load_bundle(spark, path)
+    assert bundle.model_name == best and bundle.calibrated
+    scored = sc.score(tables.screenings(spark, sf0001), bundle)
+    assert scored.where("chd_probability BETWEEN 0 AND 1").count() > 200
 
+    # Started again, the run makes no model a second time and comes to the same report.
+    def never(*_, **__):
+        raise AssertionError("this step was finished before")
+
+    monkeypatch.setattr(models, "tune_member", never)
+    monkeypatch.setattr(training_run, "prepare_cohort", never)
+    again = training_run.train_risk_models(spark, sf0001, out_dir=out).collect()
+    assert sorted(again) == sorted(rows)
