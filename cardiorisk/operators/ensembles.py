@@ -27,7 +27,7 @@ from cardiorisk.operators.classifiers import rff_map
 from cardiorisk.operators.linear import fit_linear, fourier
 from cardiorisk.operators.neighbors import distances
 from cardiorisk.operators.splits import uniform01
-from cardiorisk.operators.trees import BINS, NODES, Ensemble, Tree, cut_values, grow, leaves, node_table
+from cardiorisk.operators.trees import BINS, NODES, Ensemble, Tree, cut_values, grow, leaves, node_table, passed
 from cardiorisk.operators.tuning import with_folds
 
 FITTING_ROWS = 50_000  # labelled rows that one model is fitted on, at most
@@ -281,7 +281,7 @@ def fit(rows: DataFrame, kind: str, params: dict, seed: int = 42) -> Ensemble:
                 else:
                     grown = [(t, v) for t, v, _ in boosted(sample, everything, params, seed, kind == "newton")]
                 for number, (tree, value) in enumerate(grown, start):
-                    yield node_table(tree, number, value, sample.edges)
+                    yield node_table(tree, number, value, sample.edges, passed(tree, leaves(tree, sample.bins)))
 
     nodes = tasks.mapInPandas(run, NODES).toPandas().sort_values(["tree"], kind="stable")
     everything = np.ones(len(shared.value.label), bool)

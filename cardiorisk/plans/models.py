@@ -10,12 +10,15 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardiorisk.operators import classifiers as clf
 from cardiorisk.operators import ensembles, fitted, tuning
 from cardiorisk.operators.neighbors import near_knn, row_keys
+from cardiorisk.operators.trees import shapley, shapley_baseline
 from cardiorisk.plans.training import PreparedData, nb_scores, prepare
 
 #: Training persons that classifiers learn from, at most.  Preparation statistics cover all of them.
@@ -210,6 +213,39 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
+#: The boosted trees that :func:`explain_boosted_trees` explains.
+EXPLAINED = {"max_depth": 3, "learning_rate": 0.1, "n_estimators": 100}
+
+
+def explain_boosted_trees(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+    """How much each feature moves each test person's log-odds in a boosted-tree model.
+
+    Also writes the features ranked by their mean absolute contribution, as a headed CSV file.
+    """
+    from cardiorisk.plans.evaluation import write_report_csv
+    from cardiorisk.session import scratch_path, written
+
+    data = fitting_data(spark, data_dir)
+    ensemble = fitted.fit_model("XGBoost", EXPLAINED, _train_rows(data)).ensemble
+    ways = ensemble.ways()
+    baseline = ensemble.base + shapley_baseline(ways)
+    shared = spark.sparkContext.broadcast((ensemble, ways))
+
+    @F.pandas_udf("phi array<double>, log_odds double")
+    def explained(features: pd.Series) -> pd.DataFrame:
+        model, own = shared.value
+        x = np.array([list(row) for row in features], dtype=float).reshape(len(features), -1)
+        return pd.DataFrame({"phi": list(shapley(own, x)) if len(x) else [], "log_odds": model.score(x)})
+
+    rows = data.complete().where("split = 'test'").select("id", explained("features").alias("e"))
+    names = F.array(*map(F.lit, data.prep.kept))
+    phis = rows.select("id", "e.log_odds", F.inline(F.arrays_zip(names.alias("feature"), F.col("e.phi").alias("phi"))).alias("feature", "phi"))
+    phis = written(phis.select("id", "feature", "phi", "log_odds", F.lit(baseline).alias("baseline")), "explained_trees")
+    ranked = phis.groupBy("feature").agg(F.avg(F.abs("phi")).alias("mean_abs_phi")).orderBy(F.col("mean_abs_phi").desc(), "feature")
+    write_report_csv(ranked, report_path or scratch_path(spark, "explained_features"))
+    return phis
+
+
 def learning_curve(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
     """Train and validation AUC of the tuned logistic model at eight nested training sizes."""
     from cardiorisk.operators import metrics as mx

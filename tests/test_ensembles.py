@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cardiorisk.operators import ensembles, fitted, tuning
 from cardiorisk.operators import metrics as mx
-from cardiorisk.operators.trees import NEVER, cut_values, grow, leaves
+from cardiorisk.operators.trees import NEVER, cut_values, grow, leaves, shapley, shapley_baseline
 
 DIM = 4
 SETTINGS = {
@@ -172,6 +173,29 @@ def test_importances_sum_to_one(rows):
         assert math.isclose(gains.sum(), 1) and (gains >= 0).all() and gains.argmax() == 0
 
 
+def test_shapley_values_equal_all_orders(rows, points):
+    """Each feature's mean change over all orders in which features become known."""
+    model = fitted.fit_model("XGBoost", {"n_estimators": 4, "max_depth": 3, "learning_rate": 0.5}, rows, 5).ensemble
+    x, taken = points[0][:25], model.nodes["rows"].to_numpy()
+
+    def output(node, row, known):
+        left = model.left[node]
+        if left == node:
+            return model.value[node]
+        if model.feature[node] in known:
+            return output(left + (row[model.feature[node]] > model.threshold[node]), row, known)
+        return sum(taken[child] * output(child, row, known) for child in (left, left + 1)) / taken[node]
+
+    value = lambda row, known: sum(output(root, row, known) for root in model.roots)
+    phi = shapley(model.ways(), x)
+    for row, got in zip(x, phi, strict=True):
+        orders = list(permutations(range(DIM)))
+        want = [np.mean([value(row, o[: o.index(f) + 1]) - value(row, o[: o.index(f)]) for o in orders]) for f in range(DIM)]
+        assert np.allclose(got, want)
+    baseline = shapley_baseline(model.ways())
+    assert math.isclose(baseline, value(x[0], ())) and np.allclose(phi.sum(axis=1) + baseline, model.score(x))
+
+
 def test_sample_is_bounded_and_repeats(rows):
     one, two = (ensembles.take_sample(r, 100, 4) for r in (rows, rows.repartition(3)))
     assert 60 < len(one.label) < 140
