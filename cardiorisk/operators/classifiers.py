@@ -3,9 +3,8 @@
 Each fitter trains on rows ``(label, features array<double>)`` and returns a
 scorer that adds ``prob`` (probability of label 1; null when any feature is
 null).  MLlib does the heavy lifting where its objective matches: logistic
-regression and linear SVM; forests are in :mod:`cardiorisk.operators.forests`.  Probabilities for the SVMs come from
-a sigmoid fitted on out-of-fold margins; the Gaussian-kernel SVM runs on
-random Fourier features (Rahimi and Recht, 2007).
+regression and linear SVM.  Models of every kind that can be stored are in
+:mod:`cardiorisk.operators.fitted`.
 """
 
 from __future__ import annotations
