@@ -2,8 +2,7 @@
 
 Each fitter trains on rows ``(label, features array<double>)`` and returns a
 scorer that adds ``prob`` (probability of label 1; null when any feature is
-null).  MLlib does the heavy lifting where its objective matches: logistic
-regression and linear SVM.  Models of every kind that can be stored are in
+null).  Logistic regression is MLlib's.  Models of every kind that can be stored are in
 :mod:`cardiorisk.operators.fitted`.
 """
 
@@ -13,7 +12,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,14 +75,6 @@ def margin(w: list[float], b: float, features: Column) -> Column:
     return F.aggregate(prods, F.lit(float(b)), lambda acc, v: acc + v)
 
 
-def linear_svm_margins(train: DataFrame, C: float, col: str = "features") -> tuple[list[float], float]:
-    """Weights and intercept minimising C * sum hinge + 0.5 * ||w||^2 (MLlib LinearSVC)."""
-    n = train.count()
-    svc = LinearSVC(featuresCol="__vec", labelCol="label", regParam=1.0 / (C * n), standardization=False, maxIter=100, tol=1e-6)
-    model = svc.fit(_vectorised(train, col))
-    return [float(v) for v in model.coefficients], float(model.intercept)
-
-
 def fit_sigmoid(margins: DataFrame) -> tuple[float, float]:
     """Slope and offset that map margins (label, m) to probabilities.
 
@@ -96,31 +87,6 @@ def fit_sigmoid(margins: DataFrame) -> tuple[float, float]:
     return float(slope), float(offset)
 
 
-def svm_model(train: DataFrame, params: dict, col: str = "features", k: int = 5, seed: int = 42) -> tuple[list[float], float, float, float]:
-    """Linear SVM with a sigmoid fitted on out-of-fold margins: weights, intercept, slope, offset."""
-    from cardiorisk.operators.tuning import with_folds
-
-    rows = train.where(_complete(train))
-    folds = with_folds(rows.select("label", col), k, seed, key=col).checkpoint()
-    margins = None
-    for f in range(k):
-        w, b = linear_svm_margins(folds.where(F.col("fold") != f), params["C"], col)
-        m = folds.where(F.col("fold") == f).select("label", margin(w, b, F.col(col)).alias("m"))
-        margins = m if margins is None else margins.unionByName(m)
-    return *linear_svm_margins(rows, params["C"], col), *fit_sigmoid(margins)
-
-
-def svm_fitter(train: DataFrame, params: dict, col: str = "features", k: int = 5, seed: int = 42):
-    """Linear SVM whose scorer adds calibrated probabilities."""
-    w, b, a, c = svm_model(train, params, col, k, seed)
-
-    def score(df: DataFrame) -> DataFrame:
-        p = F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.lit(a) * margin(w, b, F.col(col)) + F.lit(c))))
-        return df.withColumn("prob", F.when(_complete(df), p))
-
-    return score
-
-
 # ------------------------------------------------------------------ kernel approximation
 def rff_map(dim: int, n_components: int, gamma: float, seed: int = 42) -> tuple[np.ndarray, np.ndarray]:
     rng = np.random.default_rng(seed)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardiorisk.operators import classifiers as clf
+from cardiorisk.operators import fitted
 from cardiorisk.operators import metrics as mx
 from cardiorisk.operators.naive_bayes import fit_gaussian_nb
 from cardiorisk.operators.neighbors import exact_knn, near_knn
@@ -100,10 +101,11 @@ def _auc(df):
     return mx.roc_auc(df.withColumn("g", F.lit(1)), ["g"]).first()["auc"]
 
 
-def test_svm_probabilities_rise_with_margin(toy):
+def test_svm_probabilities_rise_with_margin(spark, toy):
     df, _, _ = toy
-    scorer = clf.svm_fitter(df, {"C": 1.0})
-    out = scorer(df).where(F.col("prob").isNotNull()).select("label", "prob", "features")
+    model = fitted.fit_model("SVC", {"C": 1.0, "kernel": "linear"}, df)
+    assert model.slope > 0
+    out = df.withColumn("prob", model.column(spark, F.col("features"))).where(F.col("prob").isNotNull()).select("label", "prob", "features")
     rows = out.collect()
     assert all(0 <= r["prob"] <= 1 for r in rows)
     assert _auc(out) > 0.75
