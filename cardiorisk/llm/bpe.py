@@ -25,6 +25,9 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from tokenizers import Tokenizer
+from tokenizers.normalizers import Normalizer
+from tokenizers.pre_tokenizers import PreTokenizer
 
 from cardiorisk.llm.memo import Memo
 
@@ -35,6 +38,14 @@ WORD_END = "</w>"
 SLICE = 250  # rows whose tokens are held at once
 
 
+def newest_letters() -> re.Pattern | None:
+    """Finds letters and digits that are younger than Python's Unicode tables."""
+    characters = "".join(map(chr, chain(range(0xD800), range(0xE000, 0x110000))))
+    newest = {ord(c) for c in regex.findall(r"[\p{L}\p{N}]", characters) if unicodedata.category(c) == "Cn"}
+    starts, ends = (sorted(newest - {c + step for c in newest}) for step in (1, -1))
+    return re.compile("[" + "".join(f"{chr(a)}-{chr(b)}" for a, b in zip(starts, ends, strict=True)) + "]") if newest else None
+
+
 def byte_symbols() -> list[str]:
     """The printable character that stands for each byte in byte-level vocabularies."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -67,10 +78,20 @@ class Encoder:
     Inside, a symbol is a number: a byte, a byte that ends a word (256 more), or
     512 plus the rank of the merge that makes it.  The least number among the
     symbols that neighbours could become is then the merge that comes first.
+
+    ``reader``, the library's normalizer and splitter, cuts the few texts with letters younger than Python's Unicode
+    tables: which of them are letters, and their lower case, differ by version.
     """
 
-    def __init__(self, vocab: dict[str, int], merges: list[tuple[str, str]], special: dict[str, int] | None = None, window: int = 256):
-        self.vocab, self.special, self.window = vocab, special or {}, window
+    def __init__(
+        self,
+        vocab: dict[str, int],
+        merges: list[tuple[str, str]],
+        special: dict[str, int] | None = None,
+        window: int = 256,
+        reader: tuple[Normalizer, PreTokenizer] | None = None,
+    ):
+        self.vocab, self.special = vocab, special or {}
         single = byte_symbols()
         names = [*single, *(s + WORD_END for s in single), *(a + b for a, b in merges)]
         number = {name: k for k, name in reversed(list(enumerate(names)))}
@@ -78,9 +99,11 @@ class Encoder:
         self.becomes = {number[a] << 20 | number[b]: 512 + k for k, (a, b) in reversed(list(enumerate(merges)))}
         self.ids = [vocab[name] for name in names]
         self.widths = [len(name.removesuffix(WORD_END)) for name in names]
+        self.window = max(window, *self.widths)  # has room for any token
         self.lookahead = sufficient_lookahead(merges)
+        self.newest, self.reader = newest_letters(), reader
         self.special_parts = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.runs = Memo(self._encode_run, limit=300_000)
+        self.runs = Memo(self._encode_run, limit=300_000, longest=self.window)
 
     @classmethod
     def from_file(cls, path: str) -> Encoder:
@@ -88,7 +111,9 @@ class Encoder:
             told = json.load(f)
         model = told["model"]
         merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
-        return cls(model["vocab"], merges, {x["content"]: x["id"] for x in told["added_tokens"]})
+        library = Tokenizer.from_file(path)
+        special = {x["content"]: x["id"] for x in told["added_tokens"]}
+        return cls(model["vocab"], merges, special, reader=(library.normalizer, library.pre_tokenizer))
 
     def merge(self, symbols: list[int]) -> list[int]:
         """Applies the merges to ``symbols``, earliest first, each from left to right."""
@@ -123,9 +148,9 @@ class Encoder:
             del held[:done]
 
     def _encode_run(self, run: str) -> tuple[int, ...]:
-        symbols = list(run.encode("utf-8", "replace"))
-        symbols[-1] += 256
-        return tuple([self.ids[x] for x in (self.transduce(symbols) if len(symbols) > self.window else self.merge(symbols))])
+        spelled = run.encode("utf-8", "replace")
+        symbols = chain(spelled[:-1], (spelled[-1] + 256,))
+        return tuple([self.ids[x] for x in (self.transduce(symbols) if len(spelled) > self.window else self.merge(list(symbols)))])
 
     def encode(self, text: str) -> list[int]:
         if self.special_parts and "<|" in text:
@@ -135,8 +160,15 @@ class Encoder:
 
     def encode_plain(self, text: str) -> list[int]:
         # Lower case is taken letter by letter: a sigma at a word's end is no exception.
-        text = text.lower() if text.isascii() else unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        return list(chain.from_iterable(map(self.runs.__getitem__, RUNS.findall(text))))
+        if text.isascii():
+            runs = RUNS.findall(text.lower())
+        elif self.reader and self.newest and self.newest.search(text):
+            normalizer, splitter = self.reader
+            text = normalizer.normalize_str(text)
+            runs = [text[a:b] for _, (a, b) in splitter.pre_tokenize_str(text)]
+        else:
+            runs = RUNS.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
+        return list(chain.from_iterable(map(self.runs.__getitem__, runs)))
 
 
 class Decoder:

@@ -201,6 +201,7 @@ def test_encoding_equals_the_library(spark, docs, vocabulary):
     own, theirs = bpe.Encoder.from_file(vocabulary), Tokenizer.from_file(vocabulary)
     rng = random.Random(2)
     texts = ["", "I'LL x<|endoftext|>y  ÉÀ 12", "ΣΑΣ ½ 日本", "".join(rng.choice("aeinrst") for _ in range(3000)), "haha" * 700]
+    texts += [f"a{chr(c)}b1 {chr(c)}" for c in (0x558, 0x58B, 0x88F, 0x1C89, 0xA7CB, 0xA7CE, 0x10940, 0x323B0)]  # young or unassigned
     texts += [r["text"] or "" for r in docs.collect()]
     for text in texts:
         assert own.encode(text) == theirs.encode(text, add_special_tokens=False).ids
@@ -209,6 +210,15 @@ def test_encoding_equals_the_library(spark, docs, vocabulary):
     assert all(r["decoded"] == theirs.decode(r["ids"], skip_special_tokens=False) for r in got.collect())
 
 
+def test_encoding_with_a_token_wider_than_the_window():
+    single = bpe.byte_symbols()
+    merges = [("a", "a"), ("aa", "aa"), ("aaaa", "aaaa")]
+    names = [*single, *(s + bpe.WORD_END for s in single), *(a + b for a, b in merges)]
+    narrow = bpe.Encoder({n: k for k, n in enumerate(names)}, merges, window=2)
+    assert narrow.encode("a" * 81) == [514] * 10 + [256 + ord("a")]
+    assert not narrow.runs  # a run longer than the window isn't kept
+
+
 def test_decoder_takes_ids_one_by_one(vocabulary):
     own = bpe.Encoder.from_file(vocabulary)
     decoder = bpe.Decoder({k: t for t, k in own.vocab.items()}, readable=True)
