@@ -42,21 +42,23 @@ class Pieces:
     """The vocabulary, and the cuts that words allow.
 
     Words of equal length are handled together as a matrix of bytes.  Their
-    substrings are looked up by rolling hash in tables without collisions.
+    substrings, up to the length of the longest piece, are looked up by rolling
+    hash in tables without collisions.
     """
 
     SLOTS, STEP, TURN = 1 << 22, np.uint64(1_099_511_628_211), np.uint64(0x9E3779B97F4A7C15)
 
-    def __init__(self, path: str, longest: int = 12):
+    def __init__(self, path: str):
         with open(path, encoding="utf-8") as f:
             vocab = json.load(f)["model"]["vocab"]
         byte = {s: bytes([b]) for b, s in enumerate(byte_symbols())}
-        spelled = {k: b"".join(byte[c] for c in t.removesuffix(WORD_END)) + STOP * t.endswith(WORD_END) for t, k in vocab.items()}
-        self.size, self.longest = max(vocab.values()) + 1, longest
+        spelled = {k: b"".join(byte[c] for c in t.removesuffix(WORD_END)) for t, k in vocab.items()}
+        # Pieces that hold a blank occur in no word.
+        spelled = {k: spelled[k] + STOP * t.endswith(WORD_END) for t, k in vocab.items() if STOP not in spelled[k]}
+        self.size, self.longest = max(vocab.values()) + 1, max(map(len, spelled.values()))
         self.hashes = np.zeros(self.size + 1, np.uint64)
         for k, t in spelled.items():
-            if len(t) <= longest:
-                self.hashes[k] = self._hashes(np.frombuffer(t, np.uint8))
+            self.hashes[k] = self._hashes(np.frombuffer(t, np.uint8))
         self._fill_tables()
 
     def _fill_tables(self) -> None:
@@ -94,35 +96,49 @@ class Pieces:
             ids[same] = found[same]
         return ids
 
-    def cuts(self, words: list[str]) -> Iterator[tuple[np.ndarray, dict[int, list[tuple[int, np.ndarray]]]]]:
-        """Words of equal length together: their places, and (start, piece ids) by end."""
+    def cuts(self, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Words of equal length together: their places, and the ids of the pieces by [end, bytes - 1, word].
+
+        An end's pieces that would begin before the word are missing ones.
+        """
         by_length = defaultdict(list)
         for place, word in enumerate(words):
             spelled = word.encode("utf-8", "replace") + STOP
             by_length[len(spelled)].append((place, spelled))
         for length, group in by_length.items():
             letters = np.frombuffer(b"".join([w for _, w in group]), np.uint8).reshape(-1, length).T.astype(np.uint64) + np.uint64(1)
-            ends: dict[int, list[tuple[int, np.ndarray]]] = {end: [] for end in range(1, length + 1)}
-            for start in range(length):
-                hashes = np.zeros(len(group), np.uint64)
-                for end in range(start + 1, min(length, start + self.longest) + 1):
-                    hashes = hashes * self.STEP + letters[end - 1]
-                    ends[end].append((start, self._find(hashes)))
-            yield np.array([p for p, _ in group]), ends
-
-
-def forward(ends: dict[int, list[tuple[int, np.ndarray]]], prob: np.ndarray, longest: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """Probability of each word's beginning, over all segmentations, and its logarithmic scale."""
-    width = len(ends[1][0][1])
-    sums, scale = [np.ones((width, prob.shape[1]))], np.zeros((width, prob.shape[1]))
-    for end, starts in ends.items():
-        sums.append(sum(sums[start] * prob[ids] for start, ids in starts))
-        if end % 16 == 0 and end < len(ends) - 1:  # long words would underflow
+            ids = np.full((length + 1, min(length, self.longest), len(group)), self.size, np.int32)
+            hashes = np.zeros_like(letters)  # by start
+            for size in range(1, ids.shape[1] + 1):
+                hashes = hashes[: length - size + 1] * self.STEP + letters[size - 1 :]
+                ids[size:, size - 1] = self._find(hashes.ravel()).reshape(hashes.shape)
+            yield np.array([p for p, _ in group]), ids
+
+
+@np.errstate(divide="ignore", over="ignore")  # a word's end alone can't be cut into pieces
+def forward(ids: np.ndarray, prob: np.ndarray) -> np.ndarray:
+    """Log probability of each word's beginnings, over all segmentations, by [end, word, language]."""
+    logs = np.zeros((len(ids), ids.shape[2], prob.shape[1]))
+    sums, scale = np.ones_like(logs), 0.0
+    for end in range(1, len(ids)):
+        reach = min(end, ids.shape[1])
+        sums[end] = np.einsum("swl,swl->wl", sums[end - reach : end][::-1], prob[ids[end, :reach]])
+        logs[end] = np.log(sums[end]) + scale
+        if end % 16 == 0:
+            # Long words would underflow.  What a piece can bridge is never as unlikely as the bound.
             by = sums[end].copy()
-            scale += np.log(by)
-            for k in range(max(0, end - longest), end + 1):
-                sums[k] = sums[k] / by
-    return sums, scale
+            scale = scale + np.log(by)
+            near = slice(max(0, end - ids.shape[1]), end + 1)
+            sums[near] = np.minimum(sums[near] / by, 1e300)
+    return logs
+
+
+def backward(ids: np.ndarray, prob: np.ndarray) -> np.ndarray:
+    """As ``forward``, for what follows each place of a word."""
+    turned = np.full_like(ids, len(prob) - 1)
+    for size in range(1, ids.shape[1] + 1):
+        turned[size:, size - 1] = ids[size:, size - 1][::-1]
+    return forward(turned, prob)[::-1]
 
 
 class LanguageModel:
@@ -135,9 +151,8 @@ class LanguageModel:
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         out = np.zeros((len(words), len(self.languages)))
-        for places, ends in self.pieces.cuts(words):
-            sums, scale = forward(ends, self.prob, self.pieces.longest)
-            out[places] = np.log(sums[-1]) + scale
+        for places, ids in self.pieces.cuts(words):
+            out[places] = forward(ids, self.prob)[-1]
         return out
 
     def learn(self, tokens: list[bytes]) -> None:
@@ -177,18 +192,14 @@ class LanguageModel:
 def expected_counts(pieces: Pieces, prob: np.ndarray, words: list[str], counts: np.ndarray) -> np.ndarray:
     """How often each piece is used in ``words``, averaged over all segmentations (pieces x languages)."""
     used = np.zeros_like(prob)
-    for places, ends in pieces.cuts(words):
-        sums, _ = forward(ends, prob, 0) if len(ends) < 16 else (None, None)
-        if sums is None:  # rare long words teach little
-            continue
-        rest = {len(ends): 1 / sums[-1]}
-        for end in range(len(ends), 0, -1):
-            for start, ids in ends[end]:
-                part = prob[ids] * rest[end]
-                rest[start] = rest.get(start, 0) + part
-                share = sums[start] * part * counts[places]
-                for lang in range(prob.shape[1]):
-                    used[:, lang] += np.bincount(ids, share[:, lang], minlength=len(prob))
+    for places, ids in pieces.cuts(words):
+        before, after = forward(ids, prob), backward(ids, prob)
+        for end in range(1, len(ids)):
+            reach = min(end, ids.shape[1])
+            rest = before[end - reach : end][::-1] + after[end] - before[-1]
+            share = prob[ids[end, :reach]] * np.exp(np.minimum(rest, 700)) * counts[places]
+            for lang in range(prob.shape[1]):
+                used[:, lang] += np.bincount(ids[end, :reach].ravel(), share[..., lang].ravel(), minlength=len(prob))
     return used
 
 

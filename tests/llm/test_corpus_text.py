@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from cardiorisk.llm import bpe, chat, innersearch, language, mixing, nearcopies, passages, quality, toxicity, warc
@@ -226,6 +228,48 @@ def test_decoder_takes_ids_one_by_one(vocabulary):
     assert "".join(decoder.feed([i]) for i in own.encode(text)) + decoder.end() == text
 
 
+def test_all_segmentations_are_summed(tmp_path):
+    single = bpe.byte_symbols()
+    names = [*single, *(s + bpe.WORD_END for s in single), "ab", "ba", "aba", "bab</w>", "ab" * 9, "ba" * 10 + bpe.WORD_END]
+    (tmp_path / "pieces.json").write_text(json.dumps({"model": {"vocab": {n: k for k, n in enumerate(names)}}}))
+    pieces = language.Pieces(str(tmp_path / "pieces.json"))
+    prob = np.random.default_rng(3).random((len(names) + 1, 2)) / 50
+    prob[-1] = 0
+    spelled = {n.removesuffix(bpe.WORD_END) + " " * n.endswith(bpe.WORD_END): k for k, n in enumerate(names)}
+
+    def segmentations(word: str):
+        """Piece ids of every way to cut ``word``."""
+        if not word:
+            yield ()
+        for size in range(1, len(word) + 1):
+            if (piece := spelled.get(word[:size])) is not None:
+                yield from ((piece, *rest) for rest in segmentations(word[size:]))
+
+    words = ["a", "ab", "abab", "babab", "ab" * 9, "xyz"]
+    likely = np.array([sum(np.prod(prob[list(cut)], axis=0) for cut in segmentations(w + " ")) for w in words])
+    model = language.LanguageModel(pieces, ["xx", "yy"], prob, np.zeros(2))
+    assert np.allclose(model.word_scores(words), np.log(likely))
+    used = np.zeros_like(prob)
+    for w, whole in zip(words, likely, strict=True):
+        for cut in segmentations(w + " "):
+            np.add.at(used, list(cut), np.prod(prob[list(cut)], axis=0) / whole)
+    assert np.allclose(language.expected_counts(pieces, prob, words, np.ones((len(words), 2))), used)
+    # Words of any length count in full: each of their bytes lies in one piece.
+    lengths = np.zeros(len(names) + 1)
+    lengths[list(spelled.values())] = list(map(len, spelled))
+    used = language.expected_counts(pieces, prob, ["ba" * 4000], np.ones((1, 2)))
+    assert np.allclose(lengths @ used, 8001)
+
+
+def test_language_of_long_words(spark, vocabulary):
+    """Both languages are written without blanks between words, so that only words of 40 letters and more tell them apart."""
+    text = lambda seed, parts: "".join(random.Random(seed).choices(parts, k=40))
+    kinds = {"aa": ["слово", "дело", "время"], "bb": ["рука", "жизнь", "день"]}
+    rows = [(i, text(i, parts), lang, "", 1) for i in range(100) for lang, parts in kinds.items()]
+    model = language.fit(spark.createDataFrame(rows, DOCS), vocabulary)
+    assert model.predict([text(k, parts) for k in range(500, 510) for parts in kinds.values()])[0] == ["aa", "bb"] * 10
+
+
 def test_language_of_unseen_texts(spark, vocabulary):
     def text(seed: int, lang: str) -> str:
         rng = random.Random(seed)
