@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardiorisk.functions.stats import norm_ppf
 from cardiorisk.operators.profile import long_values
+from cardiorisk.session import written
 
 POSITIONS = 1 << 16  # positions of one value expanded at once
 
@@ -267,18 +268,22 @@ def outlier_report(df: DataFrame, columns: list[str], k: float = 1.5) -> DataFra
 def _ranked_positions(vals: DataFrame, group_cols: list[str]) -> DataFrame:
     """Expand (group, value) multiplicities into 1-based sorted positions.
 
-    Values are first collapsed to distinct (value, count) pairs; the running
-    count is a window over those distinct values only.  Each distinct value
-    then expands back into its positions, so output size equals input size; a
-    value that most rows share does so in runs of bounded length, dealt to all tasks.
+    Values are first collapsed to distinct (value, count) pairs, which are dealt
+    to tasks by range, so that a column of any length is ranked by many tasks; a
+    small table tells how many rows lie in earlier ranges.  The pairs are written
+    once, because the ranges must not change between the two uses.  Each distinct
+    value then expands back into its positions, so output size equals input size;
+    a value that most rows share does so in runs of bounded length, dealt to all tasks.
     """
-    from pyspark.sql import Window
-
     distinct = vals.groupBy(*group_cols, "value").agg(F.count(F.lit(1)).alias("mult"))
-    w = Window.partitionBy(*group_cols).orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = distinct.withColumn("upto", F.sum("mult").over(w)).withColumn(
-        "n", F.sum("mult").over(Window.partitionBy(*group_cols))
+    dealt = written(distinct.repartitionByRange(*group_cols, "value").withColumn("range", F.spark_partition_id()), "ranked_values")
+    ranges = Window.partitionBy(*group_cols)
+    earlier = F.sum("rows").over(ranges.orderBy("range").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = dealt.groupBy(*group_cols, "range").agg(F.sum("mult").alias("rows")).select(
+        *group_cols, "range", F.coalesce(earlier, F.lit(0)).alias("before"), F.sum("rows").over(ranges).alias("n")
     )
+    inside = Window.partitionBy(*group_cols, "range").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = dealt.withColumn("inside", F.sum("mult").over(inside)).join(offsets, [*group_cols, "range"]).withColumn("upto", F.col("before") + F.col("inside"))
     first = F.col("upto") - F.col("mult") + 1
     runs = cum.select(*group_cols, "value", "n", "upto", F.explode(F.sequence(first, F.col("upto"), F.lit(POSITIONS))).alias("start"))
     tasks = int(vals.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -54,6 +54,19 @@ def test_value_that_most_rows_share_keeps_all_positions(spark):
     assert tuple(got) == (200_000, 200_000, 200_000, 196_001)
 
 
+def test_columns_ranked_by_many_tasks_keep_their_order(spark):
+    rows = spark.range(30_000).select((F.col("id") * 7919 % 30_000).cast("double").alias("x"), (-(F.col("id") % 1000)).cast("double").alias("y"))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # small ranges aren't joined then
+    try:
+        got = distributions.qq_normal(rows.unionByName(spark.createDataFrame([(None, 5.0)], "x double, y double")), ["x", "y"]).toPandas()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    x, y = (got[got["column_name"] == c].sort_values("position") for c in "xy")
+    assert list(x["position"]) == list(range(1, 30_001)) and list(x["observed"]) == list(range(30_000))
+    assert list(y["position"]) == list(range(1, 30_002)) and list(y["observed"]) == [-(999.0 - k // 30) for k in range(30_000)] + [5.0]
+
+
 def test_coded_strings_are_aliases_and_numbers_go_by_value(spark):
     # Made-up bodies.
     bodies = ['{"sex": "1.0"}', '{"sex": 1.0}', '{"sex": " M "}', '{"sex": 2}', '{"sex": "\\ud800"}']
