@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import pickle
 from itertools import permutations
 
 import numpy as np
@@ -200,3 +201,10 @@ def test_sample_is_bounded_and_repeats(rows):
     one, two = (ensembles.take_sample(r, 100, 4) for r in (rows, rows.repartition(3)))
     assert 60 < len(one.label) < 140
     assert np.array_equal(one.x, two.x) and np.array_equal(one.label, two.label)
+
+
+def test_a_deep_forest_is_sent_in_few_bytes(rows):
+    """Millions of nodes go through one process on their way to the tasks that score with them."""
+    forest = fitted.fit_model("RandomForest", {"n_estimators": 10, "max_depth": None}, rows, 5).ensemble
+    sent = len(pickle.dumps(forest))
+    assert sent < 20 * len(forest.left)
