@@ -12,7 +12,7 @@ from cardiorisk.operators import classifiers as clf
 from cardiorisk.operators import fitted
 from cardiorisk.operators import metrics as mx
 from cardiorisk.operators.naive_bayes import fit_gaussian_nb
-from cardiorisk.operators.neighbors import exact_knn, near_knn
+from cardiorisk.operators.neighbors import Blocks, distances, exact_knn, near_knn
 
 DIM = 4
 
@@ -122,3 +122,17 @@ def test_random_fourier_features_approximate_the_kernel(spark):
         for j in range(6):
             exact = math.exp(-gamma * float(((x[i] - x[j]) ** 2).sum()))
             assert abs(float(z[i] @ z[j]) - exact) < 0.06
+
+
+@pytest.mark.parametrize("metric", ["euclidean", "manhattan"])
+def test_blocks_find_the_nearest_rows_and_skip_the_rest(metric, monkeypatch):
+    rng = np.random.default_rng(5)
+    rows = np.round(rng.normal(size=(4000, 3)), 1)  # rounded, so that distances repeat
+    blocks, asked, compared = Blocks(rows), rows[:50] + 0.03, []
+    take = np.take
+    monkeypatch.setattr(np, "take", lambda a, own, **how: compared.append(len(own)) or take(a, own, **how))
+    near, far = blocks.search(asked, 7, metric)
+    every = distances(asked, rows, metric)
+    want = np.argsort(every, axis=1, kind="stable")[:, :7]
+    assert np.array_equal(near, want) and np.array_equal(far, np.take_along_axis(every, want, axis=1))
+    assert sum(compared) < 0.3 * len(asked) * len(blocks.ids)
