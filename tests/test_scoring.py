@@ -197,3 +197,19 @@ def test_utc_month_ignores_session_time_zone(spark):
             assert df.select(utc_month("t")).first()[0] == "2026-01"
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_batch_scoring_parses_each_request_once(spark, sf0001, monkeypatch):
+    parsed = spark.sparkContext.accumulator(0)
+
+    def counted(requests):
+        def count(batches):
+            for batch in batches:
+                parsed.add(len(batch))
+                yield batch
+
+        return parse_requests(requests.mapInPandas(count, requests.schema))
+
+    monkeypatch.setattr(scoring, "parse_requests", counted)
+    scoring.score_requests_batch(spark, sf0001)
+    assert parsed.value == scoring.score_requests(spark, sf0001).select("request_id").distinct().count()
