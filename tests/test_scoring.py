@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from cardiorisk.operators import requests as rq
 from cardiorisk.operators import scoring as sc
 from cardiorisk.plans import scoring
-from cardiorisk.sources import bundles
+from cardiorisk.sources import bundles, requests
 from cardiorisk.sources.requests import parse_body, parse_requests
 from cardiorisk.sources.tables import SCORE_REQUESTS_SCHEMA
 from cardiorisk.streaming import service
@@ -103,6 +104,19 @@ def _requests(spark, rows):
     return spark.createDataFrame(rows, SCORE_REQUESTS_SCHEMA)
 
 
+def test_parsed_records_leave_in_slices():
+    """A task never holds the records of all requests of a batch at once."""
+    n = requests.SLICE + 1
+    bodies = ['[{"age": 41, "sex": "M"}, 5]'] * n
+    batch = pa.RecordBatch.from_pydict({
+        "request_id": list(range(n)), "received_at": pa.array([0] * n, pa.timestamp("us", "UTC")), "site_code": ["a"] * n, "route": ["/predict/batch"] * n, "body": bodies,
+    })
+    slices = list(requests._parse_batches(iter([batch])))
+    assert [part.num_rows for part in slices] == [2 * requests.SLICE, 2]
+    last = slices[1].to_pylist()
+    assert [(r["request_id"], r["record_index"], r["parse_ok"], r["age"], r["sex_folded"]) for r in last] == [(n - 1, 0, True, "41", "m"), (n - 1, 1, False, None, None)]
+
+
 def test_normalize_and_validate(spark):
     import datetime as dt
 
