@@ -183,6 +183,16 @@ def test_stream_matches_batch_for_files_in_any_order(spark, sf0001, tmp_path, or
     assert service.read_scored(spark, out).count() == batch.count()
 
 
+def test_stream_keeps_requests_in_groups(spark, sf0001, tmp_path):
+    """State rows, and steps of Python, do not grow with the number of requests."""
+    log, year = str(tmp_path / "log"), 366 * 86_400
+    scoring.score_requests(spark, sf0001).coalesce(1).write.parquet(log)
+    assert spark.read.parquet(log).select("request_id").distinct().count() > service.GROUPS
+    query = service.start_scoring_service(spark, log, scoring.default_bundle(spark, sf0001), str(tmp_path / "out"), lateness=year, retention=year)
+    query.awaitTermination()
+    assert 0 < sum(s["numRowsTotal"] for s in query.lastProgress["stateOperators"]) <= service.GROUPS
+
+
 def test_threshold_override_and_fallback(spark, sf001):
     b = scoring.default_bundle(spark, sf001)
     assert sc.decision_threshold(b, 0.7) == 0.7
