@@ -136,3 +136,17 @@ def test_blocks_find_the_nearest_rows_and_skip_the_rest(metric, monkeypatch):
     want = np.argsort(every, axis=1, kind="stable")[:, :7]
     assert np.array_equal(near, want) and np.array_equal(far, np.take_along_axis(every, want, axis=1))
     assert sum(compared) < 0.3 * len(asked) * len(blocks.ids)
+
+
+def test_near_queries_share_the_work_and_stay_exact(monkeypatch):
+    rng = np.random.default_rng(8)
+    rows = np.round(rng.normal(size=(3000, 9)), 1) + np.eye(9)[1] * 1e6  # far from 0, where squares are coarse
+    rows[:400] = rows[0]  # many copies
+    blocks, asked, taken = Blocks(rows), rows[:1000], []
+    take = np.take
+    monkeypatch.setattr(np, "take", lambda a, own, **how: taken.append(len(own)) or take(a, own, **how))
+    near, far = blocks.search(asked, 6, "euclidean")
+    every = distances(asked, rows, "euclidean")
+    want = np.argsort(every, axis=1, kind="stable")[:, :6]
+    assert np.array_equal(near, want) and np.array_equal(far, np.take_along_axis(every, want, axis=1))
+    assert len(taken) < len(asked) / 10
