@@ -237,3 +237,27 @@ def test_batch_scoring_parses_each_request_once(spark, sf0001, monkeypatch):
     monkeypatch.setattr(scoring, "parse_requests", counted)
     scoring.score_requests_batch(spark, sf0001)
     assert parsed.value == scoring.score_requests(spark, sf0001).select("request_id").distinct().count()
+
+
+def optimized(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_scoring_computes_each_value_once(spark, sf0001):
+    shown = spark.conf.get("spark.sql.debug.maxToStringFields")
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    try:
+        bundle = scoring.default_bundle(spark, sf0001)
+        plan = optimized(sc.score(scoring.screenings(spark, sf0001), bundle))
+    finally:
+        spark.conf.set("spark.sql.debug.maxToStringFields", shown)
+    # These features read a coded text, once each.
+    assert plan.count("regexp_replace(") == len({"sex_M", "is_smoking_YES", "smoking_intensity"} & set(bundle.features)) > 0
+
+
+def test_the_choice_of_deliveries_shuffles_each_body_once(spark, sf0001):
+    requests = scoring.score_requests(spark, sf0001)
+    picked = rq.earliest_deliveries(requests)
+    assert picked.columns == requests.columns
+    chosen = next(line for line in optimized(picked).splitlines() if "Aggregate" in line)
+    assert chosen.count("body, body#") == 1
