@@ -261,3 +261,9 @@ def test_the_choice_of_deliveries_shuffles_each_body_once(spark, sf0001):
     assert picked.columns == requests.columns
     chosen = next(line for line in optimized(picked).splitlines() if "Aggregate" in line)
     assert chosen.count("body, body#") == 1
+
+
+def test_numbers_leave_as_the_plain_text_they_were_written_with():
+    [record] = parse_body("/predict", '{"age": 5.50e1, "BMI": {"value": [1.0, null]}, "glucose": 80, "glucose": 81.00}')
+    assert (record["age"], record["BMI"], record["glucose"]) == ("5.50e1", '{"value":["1.0",null]}', "81.00")
+    assert type(record["age"]) is str
