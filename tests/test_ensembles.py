@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import pickle
+import tracemalloc
 from itertools import permutations
 
 import numpy as np
@@ -208,3 +209,13 @@ def test_a_deep_forest_is_sent_in_few_bytes(rows):
     forest = fitted.fit_model("RandomForest", {"n_estimators": 10, "max_depth": None}, rows, 5).ensemble
     sent = len(pickle.dumps(forest))
     assert sent < 20 * len(forest.left)
+
+
+def test_growing_a_tree_holds_little_beside_its_rows():
+    rng = np.random.default_rng(5)
+    bins, target = rng.integers(0, 32, (20_000, 16)).astype(np.uint8), rng.normal(size=20_000)
+    tracemalloc.start()
+    grow(bins, target, np.ones(20_000), depth=1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2 * 8 * bins.size
